@@ -47,12 +47,15 @@ def _stripped(c: Column) -> Column:
 # ---------------------------------------------------------------- parsing
 
 
-def parse_visit_lines(lines: DataFrame) -> DataFrame:
-    """line_id, fields, and the eight named raw fields (never NULL)."""
+def parse_visit_lines(lines: DataFrame, *carry: str) -> DataFrame:
+    """line_id, any ``carry`` columns, fields, and the eight named raw fields (never NULL)."""
     fields = F.split(F.coalesce("line", F.lit("")), ",", -1)
-    with_fields = lines.select("line_id", fields.alias("fields"))
+    with_fields = lines.select("line_id", *carry, fields.alias("fields"))
     return with_fields.select(
-        "line_id", "fields", *[_field(F.col("fields"), i).alias(name) for name, i in NAMED_FIELDS.items()]
+        "line_id",
+        *carry,
+        "fields",
+        *[_field(F.col("fields"), i).alias(name) for name, i in NAMED_FIELDS.items()],
     )
 
 
@@ -104,11 +107,28 @@ def pair_counts(labelled: DataFrame) -> DataFrame:
 
 def visitor_stats(labelled: DataFrame, time_col: str = "visit_ts_hm") -> DataFrame:
     """visitor, first_visit, last_visit (non-cancelled, dated records), visits (all records)."""
+    return visitor_stats_with_undated(labelled, time_col).where(F.col("first_visit").isNotNull())
+
+
+def visitor_stats_with_undated(labelled: DataFrame, time_col: str = "visit_ts_hm") -> DataFrame:
+    """Like ``visitor_stats`` but keeps visitors with no dated visit (first and last NULL).
+
+    This is the form to store and merge: a later batch may give such a visitor a date.
+    """
     t = F.when(~F.col("cancelled"), F.col(time_col))
-    return (
-        labelled.groupBy("visitor")
-        .agg(F.min(t).alias("first_visit"), F.max(t).alias("last_visit"), F.count(F.lit(1)).alias("visits"))
-        .where(F.col("first_visit").isNotNull())
+    return labelled.groupBy("visitor").agg(
+        F.min(t).alias("first_visit"), F.max(t).alias("last_visit"), F.count(F.lit(1)).alias("visits")
+    )
+
+
+def combine_visitor_stats(current: DataFrame, delta: DataFrame) -> DataFrame:
+    """Merge stored visitor statistics with a batch's: least first, greatest last, summed visits."""
+    joined = current.alias("a").join(delta.alias("b"), "visitor", "full_outer")
+    return joined.select(
+        "visitor",
+        F.least("a.first_visit", "b.first_visit").alias("first_visit"),
+        F.greatest("a.last_visit", "b.last_visit").alias("last_visit"),
+        (F.coalesce("a.visits", F.lit(0)) + F.coalesce("b.visits", F.lit(0))).cast("bigint").alias("visits"),
     )
 
 
