@@ -13,6 +13,7 @@ graph is shuffled once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,6 +197,7 @@ def page_rank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank of every page id in the graph: page_id, score.
 
@@ -204,9 +206,10 @@ def page_rank(
     method until no score moves by ``tolerance`` or more between rounds.
 
     Each round is one join of the weighted edge list with the current scores, one
-    aggregation by target and one join back to the nodes. Scores are checkpointed
-    to the shared checkpoint folder every round, so the lineage stays one round
-    long and a lost executor costs at most one round.
+    aggregation by target and one join back to the nodes. Scores are kept in the
+    executors' cache between rounds and written to the shared checkpoint folder
+    every ``checkpoint_every`` rounds, so the lineage never grows past that many
+    rounds and a lost executor is recomputed from the last written round.
     """
     spark = parsed.sparkSession
     ensure_checkpoint_dir(spark)
@@ -230,23 +233,44 @@ def page_rank(
     ranks = nodes.select("page_id", "out", F.lit(1.0 / v).alias("score")).checkpoint()
     dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / v
-    for _ in range(max_iterations):
-        contrib = (
-            links.join(ranks.select(F.col("page_id").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("page_id"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("c"))
+    cached: list[DataFrame] = []
+    for i in range(1, max_iterations + 1):
+        # One pass over the scores: every node emits itself (keeping its previous score
+        # and out-degree) and one contribution per outgoing link; grouping by page adds
+        # them up. The scores are referenced once, so the plan grows by one step per round.
+        joined = ranks.join(links, ranks["page_id"] == links["src"], "left")
+        emitted = F.explode(
+            F.array(
+                F.struct(F.col("page_id").alias("id"), F.lit(0.0).alias("c"), F.col("score").alias("prev"), F.col("out").alias("o")),
+                F.struct(
+                    F.col("dst").alias("id"),
+                    (F.col("share") * F.col("score")).alias("c"),
+                    F.lit(None).cast("double").alias("prev"),
+                    F.lit(None).cast("double").alias("o"),
+                ),
+            )
         )
         spread = damping * dangling / v
         new = (
-            ranks.join(contrib, "page_id", "left")
+            joined.select(emitted.alias("e"))
+            .where(F.col("e.id").isNotNull())
+            .groupBy(F.col("e.id").alias("page_id"))
+            .agg(F.sum("e.c").alias("c"), F.max("e.prev").alias("prev"), F.max("e.o").alias("out"))
             .select(
                 "page_id",
                 "out",
-                (F.lit(base + spread) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"),
-                F.col("score").alias("prev"),
+                (F.lit(base + spread) + F.lit(damping) * F.col("c")).alias("score"),
+                "prev",
             )
-            .checkpoint()
         )
+        if i % checkpoint_every == 0:
+            new = new.checkpoint()
+            for df in cached:
+                df.unpersist()
+            cached = []
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(new)
         check = new.agg(
             F.max(F.abs(F.col("score") - F.col("prev"))).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("score"))), F.lit(0.0)).alias("dangling"),
