@@ -4,11 +4,11 @@
 the smallest ``(md5('<seed>:<id>'), id)``. It never routes the input through one task:
 
 1. Hash every row; the first 15 hex digits are a uniform 60-bit key.
-2. Count rows in 4096 key ranges (a partial aggregation; the histogram is tiny).
+2. Count rows in 65536 key ranges (a partial aggregation; the histogram is small).
 3. Walk the histogram to the one range holding the k-th row. Ranges before it are
-   taken whole; if the boundary range is still large, split it into 4096 again.
-4. Once the boundary range is small, find the k-th row there with a top-k
-   (``TakeOrderedAndProject``), and return a plain filter of the input up to it.
+   taken whole; if the boundary range is still large, split it into 65536 again.
+4. Once the boundary range is small, number its rows in hash order and keep the
+   first ones; the result is the whole ranges before it plus those rows.
 
 The input must be deterministic (it is scanned a few times). For one seed, a smaller
 percentage gives a subset of a larger one, and the result does not depend on how the
@@ -17,12 +17,12 @@ input is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY_BITS = 60
-BUCKET_BITS = 12
-# A boundary range with at most this many rows is resolved with one top-k.
+BUCKET_BITS = 16
+# A boundary range with at most this many rows is numbered by one task.
 EXACT_RANGE_ROWS = 200_000
 
 
@@ -70,19 +70,21 @@ def exact_sample(df: DataFrame, percentage: int, seed: int = 42, id_col: str = "
             break
         shift = max(shift - BUCKET_BITS, 0)
         hist = _histogram(in_range, lo, shift)
-    last = (
-        in_range.orderBy("_h", "_id")
-        .limit(need)
-        .agg(F.max(F.struct("_h", "_id")).alias("m"))
-        .collect()[0]["m"]
-    )
     h = sample_hash(seed, id_col)
-    ident = F.col(id_col)
-    return df.where((h < F.lit(last["_h"])) | ((h == F.lit(last["_h"])) & (ident <= F.lit(last["_id"]))))
+    k60 = _key60(h)
+    whole = df.where(k60 < F.lit(lo))
+    order = Window.orderBy(h, F.col(id_col))
+    boundary = (
+        df.where((k60 >= F.lit(lo)) & (k60 < F.lit(hi)))
+        .withColumn("_rn", F.row_number().over(order))
+        .where(F.col("_rn") <= F.lit(need))
+        .drop("_rn")
+    )
+    return whole.unionByName(boundary)
 
 
 def _histogram(keyed: DataFrame, lo: int, shift: int) -> dict[int, int]:
-    """Row counts per sub-range of width 2**shift starting at ``lo`` (at most 4096 rows collected)."""
+    """Row counts per sub-range of width 2**shift starting at ``lo`` (at most 65536 rows collected)."""
     rows = (
         keyed.groupBy(F.shiftright(F.col("_k") - F.lit(lo), shift).alias("b"))
         .agg(F.count(F.lit(1)).alias("c"))

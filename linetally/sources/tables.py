@@ -45,6 +45,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the input. Parsing their lines is the heavy step of every job.
+GROWING_TABLES = ("title_lines", "link_lines", "visit_lines")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks when its scan yields fewer.
+
+    A large input is stored as many splits and comes back unchanged, with no shuffle.
+    A small one stored as a single Parquet row group would otherwise be parsed by one
+    task while the other cores wait. The default is the cluster's parallelism.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    The growing line tables are spread over the cluster's cores when their files
+    have too few splits to keep every core busy.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in GROWING_TABLES else df
