@@ -47,6 +47,8 @@ def top_k_per_group(df: DataFrame, group: str, score: str, key: str, n: int) ->
 
 
 STAT_ORDER = ("Mean", "Sum", "Min", "Max", "Var")
+_D = "decimal(38,0)"
+_LONG_MAX = 2**63 - 1
 
 
 def integer_stats(df: DataFrame, col: str) -> DataFrame:
@@ -55,7 +57,8 @@ def integer_stats(df: DataFrame, col: str) -> DataFrame:
     Mean is ``Sum div n`` and Var is ``sum((c - Mean)^2) div n`` with that floored Mean.
     One aggregation pass: with r = Sum - n*Mean, sum((c - Mean)^2) equals
     sum(c^2) - Mean*(Sum + r), and every term stays within DECIMAL(38, 0) for 64-bit
-    counts whose total fits 64 bits. Empty input gives no rows.
+    counts whose total fits 64 bits. A variance too large for a 64-bit value raises an
+    error rather than wrapping around. Empty input gives no rows.
     """
     c = F.col(col)
     agg = df.agg(
@@ -79,9 +82,19 @@ def integer_stats(df: DataFrame, col: str) -> DataFrame:
         "sum",
         "min",
         "max",
-        F.expr(
-            "cast((sq - cast(mean as decimal(38,0)) * (cast(sum as decimal(38,0)) + r)) div n as bigint)"
-        ).alias("var"),
+        "n",
+        (F.col("sq") - F.col("mean").cast(_D) * (F.col("sum").cast(_D) + F.col("r"))).alias("dev"),
+    ).select(
+        "mean",
+        "sum",
+        "min",
+        "max",
+        F.when(
+            F.col("dev") > F.col("n").cast(_D) * F.lit(_LONG_MAX).cast(_D),
+            F.raise_error(F.lit("the variance of these counts does not fit a 64-bit integer")),
+        )
+        .otherwise(((F.col("dev") - F.pmod("dev", F.col("n").cast(_D))) / F.col("n").cast(_D)).cast("bigint"))
+        .alias("var"),
     )
     return stats.select(
         F.expr(
