@@ -373,19 +373,24 @@ def approx_top_popular_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(_edges(spark, data_dir).select(F.col("dst").alias("page_id")), "page_id", "est_in_degree")
 
 
-def approx_distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimates of distinct page ids and distinct targets: pages, linked_pages."""
-    parsed = _parsed(spark, data_dir)
-    ids = parsed.select(
-        F.explode(F.concat(F.array(F.struct(F.col("src").alias("id"), F.lit(False).alias("t"))),
-                           F.transform("dsts", lambda d: F.struct(d.alias("id"), F.lit(True).alias("t"))))).alias("r")
-    ).select("r.id", "r.t")
+def distinct_page_estimates(parsed: DataFrame) -> DataFrame:
+    """HyperLogLog estimates of distinct page ids and of distinct targets: pages, linked_pages."""
+    roles = F.concat(
+        F.array(F.struct(F.col("src").alias("id"), F.lit(False).alias("t"))),
+        F.transform("dsts", lambda d: F.struct(d.alias("id"), F.lit(True).alias("t"))),
+    )
+    ids = parsed.select(F.explode(roles).alias("r")).select("r.id", "r.t")
     return ids.agg(
         distinct_estimate("id").alias("pages"),
         distinct_estimate(F.when(F.col("t"), F.col("id"))).alias("linked_pages"),
     )
 
 
+def approx_distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct page ids and distinct targets: pages, linked_pages."""
+    return distinct_page_estimates(_parsed(spark, data_dir))
+
+
 def page_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of every page, iterated to a 1e-10 fixed point: page_id, score."""
     return page_rank(_parsed(spark, data_dir))
