@@ -205,9 +205,9 @@ def page_rank(
     self-links count). Dangling nodes spread their score evenly. Iterates the power
     method until no score moves by ``tolerance`` or more between rounds.
 
-    Each round is one join of the weighted edge list with the current scores, one
-    aggregation by target and one join back to the nodes. Scores are kept in the
-    executors' cache between rounds and written to the shared checkpoint folder
+    Each round is one join of the current scores with the weighted edge list, which
+    stays partitioned by source in the executors' cache, and one aggregation by page.
+    Scores are cached between rounds and written to the shared checkpoint folder
     every ``checkpoint_every`` rounds, so the lineage never grows past that many
     rounds and a lost executor is recomputed from the last written round.
     """
@@ -224,11 +224,17 @@ def page_rank(
     v = nodes.count()
     if v == 0:
         return nodes.select("page_id", F.lit(0.0).alias("score"))
-    # Edge weights pre-divided by the source's out-degree, written once and reused each round.
+    # Edge weights pre-divided by the source's out-degree. The list is written once to
+    # the shared folder, then hash-partitioned by source and cached, so every round's
+    # join reads it in place: only the scores and the contributions are shuffled.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = (
         weighted.join(nodes.select(F.col("page_id").alias("src"), "out"), "src")
         .select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
         .checkpoint()
+        .repartition(partitions, "src")
+        .sortWithinPartitions("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ranks = nodes.select("page_id", "out", F.lit(1.0 / v).alias("score")).checkpoint()
     dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
@@ -279,7 +285,10 @@ def page_rank(
         dangling = check["dangling"]
         if check["delta"] < tolerance:
             break
-    return ranks.select("page_id", "score")
+    result = ranks.select("page_id", "score").checkpoint()
+    for df in (*cached, links):
+        df.unpersist()
+    return result
 
 
 # ---------------------------------------------------------------- jobs
