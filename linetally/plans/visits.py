@@ -33,7 +33,7 @@ NAMED_FIELDS = {
 FULL_RECORD_FIELDS = 21
 PAIR_ARROW = " <------- "  # seven hyphens between visitor and visitee
 REPORT_TIME_FORMAT = "MM/dd/yyyy HH:mm"
-REFERENCE_CLOCK_REPORT_FORMAT = "MM/dd/yyyy mm:HH"
+MINUTE_FIRST_REPORT_FORMAT = "MM/dd/yyyy mm:HH"
 
 
 def _field(fields: Column, i: int) -> Column:

@@ -116,7 +116,7 @@ def test_pairs_merge_after_space_removal(parsed):
 def test_visitor_report_under_both_clocks(parsed, clock, fmt, expected):
     stats = V.visitor_stats(V.with_times(V.with_labels(V.sample_records(parsed, 100))), clock)
     if clock == "visit_ts_mh":
-        fmt = V.REFERENCE_CLOCK_REPORT_FORMAT
+        fmt = V.MINUTE_FIRST_REPORT_FORMAT
     assert sorted(r.line for r in V.report_lines(stats, fmt).collect()) == expected
 
 
