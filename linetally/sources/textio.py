@@ -6,10 +6,12 @@ while these formats are written byte for byte.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from linetally.operators.relational import bounded_broadcast
+
 
 def read_lines(spark: SparkSession, path: str, column: str = "text") -> DataFrame:
     """Scan a file or folder of text files, one row per line, with the file it came from."""
@@ -18,6 +20,45 @@ def read_lines(spark: SparkSession, path: str, column: str = "text") -> DataFram
     )
 
 
+# A line ends at \r\n, \r or \n, as Spark's own line reader splits text files.
+LINE_BREAK = r"\r\n|\r|\n"
+
+
+def read_numbered_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
+    """One row per line of the text files under ``path``: line_id, src_file and the line.
+
+    ``line_id`` is the line's position in the whole input, from 1, taking files in
+    name order, so ids are stable across runs and cluster sizes. Each file is read
+    as one value and split into lines, so a single file must fit in a task's memory;
+    many files are read in parallel. Only the per-file line counts (one row per
+    file) meet in one place, to turn counts into offsets.
+    """
+    schema = StructType([StructField("value", StringType(), True)])
+    whole = spark.read.schema(schema).text(path, wholetext=True)
+    stripped = F.regexp_replace(F.col("value"), f"({LINE_BREAK})\\z", "")
+    lines = F.when(F.col("value") == F.lit(""), F.array().cast("array<string>")).otherwise(
+        F.split(stripped, LINE_BREAK, -1)
+    )
+    files = whole.select(F.input_file_name().alias("src_file"), lines.alias("_lines"))
+    sizes = files.select("src_file", F.size("_lines").cast("bigint").alias("_n"))
+    before = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("src_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = files.select("src_file", F.posexplode("_lines").alias("_pos", column)).join(
+        bounded_broadcast(offsets), "src_file"
+    )
+    return numbered.select(
+        (F.col("_offset") + F.col("_pos") + 1).alias("line_id"), "src_file", F.col(column)
+    )
+
+
+def read_whole_file(spark: SparkSession, path: str) -> str:
+    """The whole content of one small text file (a delimiter set, for example)."""
+    rows = spark.read.text(path, wholetext=True).limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected exactly one file at {path}, found {len(rows)}")
+    return rows[0]["value"]
+
+
 def read_count_file(spark: SparkSession, path: str, key_type: str = "string") -> DataFrame:
     """Read ``key<TAB>count`` lines back: split at the first tab, parse the count as a 64-bit integer."""
     schema = StructType([StructField("value", StringType(), True)])
