@@ -7,9 +7,10 @@ true removes its key from the published table. Because each batch writes (and on
 replay, rewrites) only its own folder, publishing is exactly-once even though
 ``foreachBatch`` is at-least-once.
 
-``compact`` writes the current table as a snapshot ``root/snapshots/upto=<n>/``;
-later reads start from the newest snapshot and prune older change folders by
-partition, so reads stay proportional to the table rather than to its history.
+``compact`` writes the current table as a snapshot ``root/snapshots/upto=<n>/``,
+and ``write`` does so by itself every ``compact_every`` batches; later reads start
+from the newest snapshot and prune older change folders by partition, so reads
+stay proportional to the table rather than to its history.
 """
 
 from __future__ import annotations
@@ -31,11 +32,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+# A snapshot is written after every this many batches, so reading the table never
+# has to merge more than this many change folders.
+COMPACT_EVERY = 100
+
+
 class ChangeLog:
-    def __init__(self, root: str, keys: list[str], value_cols: list[str]):
+    def __init__(
+        self, root: str, keys: list[str], value_cols: list[str], compact_every: int | None = COMPACT_EVERY
+    ):
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.value_cols = list(value_cols)
+        self.compact_every = compact_every
 
     @property
     def changes_dir(self) -> str:
@@ -51,6 +60,8 @@ class ChangeLog:
         out.select(*self.keys, *self.value_cols, DELETED).write.mode("overwrite").parquet(
             f"{self.changes_dir}/batch_id={batch_id}"
         )
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(changed.sparkSession, upto=batch_id)
 
     def _versions(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """All rows that may be current, each tagged with the batch id it is valid from."""
@@ -102,12 +113,16 @@ class ChangeLog:
         versions = self._versions(spark)
         return None if versions is None else versions.agg(F.max("batch_id")).first()[0]
 
-    def compact(self, spark: SparkSession) -> int | None:
-        """Snapshot the current table (deleted keys included) up to the latest published batch."""
-        upto = self.latest_batch(spark)
+    def compact(self, spark: SparkSession, upto: int | None = None) -> int | None:
+        """Snapshot the table (deleted keys included) as of batch ``upto``, by default the latest.
+
+        Rewriting the snapshot of a batch that is replayed gives the same files, so
+        compaction inside a micro-batch stays exactly-once.
+        """
+        if upto is None:
+            upto = self.latest_batch(spark)
         if upto is None:
             return None
-        self.current(spark, with_deleted=True).write.mode("overwrite").parquet(
-            f"{self.snapshots_dir}/upto={upto}"
-        )
+        table = self.current(spark, with_deleted=True, before=upto + 1)
+        table.write.mode("overwrite").parquet(f"{self.snapshots_dir}/upto={upto}")
         return upto

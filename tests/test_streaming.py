@@ -14,6 +14,7 @@ from linetally.plans import titles as T
 from linetally.plans import visits as V
 from linetally.sources.versioned import VersionedTable, add_counts
 from linetally.streaming import jobs as S
+from linetally.streaming.changelog import ChangeLog
 
 DELIMITERS = " \t,.;?!-_:[]@(){}*/" + LINE_ENDS
 
@@ -150,3 +151,19 @@ def test_versioned_merge_skips_merged_files(spark, scratch_dir):
     assert table.version() == 1
     assert rows(table.current()) == [("fox", 1), ("red", 3), ("sea", 1)]
     assert rows(table.current()) == rows(T.count_words(old.unionByName(new), stop, DELIMITERS))
+
+
+def test_change_log_snapshots_itself_and_replays_idempotently(spark, scratch_dir):
+    log = ChangeLog(f"{scratch_dir}/log", ["k"], ["v"], compact_every=2)
+    batches = [
+        [("a", 1, False), ("b", 1, False)],
+        [("a", 2, False)],
+        [("b", None, True), ("c", 5, False)],
+    ]
+    for i, rows_ in enumerate(batches):
+        log.write(spark.createDataFrame(rows_, "k string, v bigint, _deleted boolean"), i)
+    # Batch 1 was replayed after a failure: the same rows again.
+    log.write(spark.createDataFrame(batches[1], "k string, v bigint, _deleted boolean"), 1)
+    assert os.path.isdir(f"{scratch_dir}/log/snapshots/upto=1")
+    assert rows(log.current(spark)) == [("a", 2), ("c", 5)]
+    assert rows(log.current(spark, before=2)) == [("a", 2), ("b", 1)]
