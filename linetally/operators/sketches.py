@@ -8,8 +8,12 @@ A key dropped by a partition has at most ``error * T_p`` rows there, so summing
 ``true <= est <= true + error * T``. Keys with ``est > support * T`` are returned:
 every key above ``support * T`` appears, and none below ``(support - error) * T``.
 
-``distinct_estimate`` is HyperLogLog++ (``approx_count_distinct``) at 0.5% relative
-standard deviation, so a 2% error is four standard deviations away.
+``distinct_estimate`` is a HyperLogLog sketch (``hll_sketch_agg``) with 2**14
+buckets: relative standard error about 1.04 / sqrt(2**14) = 0.81%, so a 2% error is
+about 2.5 standard errors away (roughly 98.6% confidence). Each task keeps one
+fixed-size sketch, so only sketches are shuffled, never the distinct values; the
+sketch aggregate also updates several times faster than ``approx_count_distinct``
+at the same precision.
 """
 
 from __future__ import annotations
@@ -21,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-DISTINCT_RSD = 0.005
+# log2 of the number of HyperLogLog buckets.
+DISTINCT_LG_K = 14
 
 
 def _local_counts(error_num: int, error_den: int):
@@ -75,4 +80,4 @@ def heavy_hitters(
 def distinct_estimate(col: str | Column) -> Column:
     """Approximate count of distinct non-NULL values; 0 for no values."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.approx_count_distinct(c, DISTINCT_RSD).cast("bigint")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, DISTINCT_LG_K)).cast("bigint")
