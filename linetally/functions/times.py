@@ -18,21 +18,29 @@ HOUR_MINUTE = "hour_minute"  # A is the hour, B the minute
 MINUTE_HOUR = "minute_hour"  # A is the minute, B the hour (the swapped reading)
 
 
+# The same pattern, made to match every value once from its start: a matching value is
+# rewritten to "month,day,year,a,b" and any other value to ",,,,", in one regex pass.
+_REWRITE_PATTERN = r"\A(?:(\d{1,2})/(\d{1,2})/(\d{4})(\d{1,2}):(\d{1,2}))?(?s:.*)"
+_REWRITE_AS = "$1,$2,$3,$4,$5"
+
+
 def lenient_visit_times(raw: Column) -> tuple[Column, Column]:
     """Return (hour-first timestamp, minute-first timestamp) as TIMESTAMP_NTZ, NULL when unparseable."""
     s = F.replace(F.coalesce(raw, F.lit("")), F.lit(" "), F.lit(""))
-    ok = s.rlike(VISIT_TIME_PATTERN)
+    parts = F.split(F.regexp_replace(s, _REWRITE_PATTERN, _REWRITE_AS), ",", -1)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(s, VISIT_TIME_PATTERN, i).cast("int")
+        return F.get(parts, i).try_cast("int")
 
-    month, day, year, a, b = (part(i) for i in range(1, 6))
+    # Every part of an unparseable value is NULL, so both results are NULL without a
+    # CASE around them (which would keep Spark from computing the parts only once).
+    month, day, year, a, b = (part(i) for i in range(5))
     base = F.try_make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     months_days = F.make_interval(F.lit(0), month - 1, F.lit(0), day - 1)
     start = base + months_days
     hm = start + F.make_dt_interval(F.lit(0), a, b)
     mh = start + F.make_dt_interval(F.lit(0), b, a)
-    return F.when(ok, hm), F.when(ok, mh)
+    return hm, mh
 
 
 def visit_time(raw: Column, clock: str = HOUR_MINUTE) -> Column:

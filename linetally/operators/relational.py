@@ -20,6 +20,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` to ``df`` as values computed once per row.
+
+    A filter on a computed column is folded back into the column's expression, and
+    the filter evaluates every copy (filters get no common-subexpression
+    elimination); it is also moved toward the scan, ahead of any repartitioning
+    meant to spread the work. Passing the values through a one-element generator
+    makes them plain values to later operators: each is computed once, where the
+    rows already are.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def check_top_n(n: int) -> None:
     if not isinstance(n, int) or isinstance(n, bool) or n < 1:
         raise ValueError(f"N must be an integer of at least 1, not {n!r}")

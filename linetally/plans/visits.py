@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.times import HOUR_MINUTE, MINUTE_HOUR, lenient_visit_times
-from linetally.operators.relational import check_top_n, repeats_per_group, top_k
+from linetally.operators.relational import check_top_n, computed_once, repeats_per_group, top_k
 from linetally.operators.sampling import bernoulli_sample, check_percentage, exact_sample
 from linetally.operators.sketches import distinct_estimate, heavy_hitters
 from linetally.sources.tables import read_table
@@ -50,7 +50,7 @@ def _stripped(c: Column) -> Column:
 def parse_visit_lines(lines: DataFrame, *carry: str) -> DataFrame:
     """line_id, any ``carry`` columns, fields, and the eight named raw fields (never NULL)."""
     fields = F.split(F.coalesce("line", F.lit("")), ",", -1)
-    with_fields = lines.select("line_id", *carry, fields.alias("fields"))
+    with_fields = computed_once(lines.select("line_id", *carry, "line"), {"fields": fields})
     return with_fields.select(
         "line_id",
         *carry,
@@ -82,7 +82,7 @@ def with_labels(records: DataFrame) -> DataFrame:
 def with_times(records: DataFrame) -> DataFrame:
     """Adds visit_ts_hm and visit_ts_mh, the two clock readings of the visit time."""
     hm, mh = lenient_visit_times(F.col("visit_time"))
-    return records.withColumns({"visit_ts_hm": hm, "visit_ts_mh": mh})
+    return computed_once(records, {"visit_ts_hm": hm, "visit_ts_mh": mh})
 
 
 def stripped_record(fields: str = "fields") -> Column:
@@ -207,7 +207,7 @@ def late_visit_lines(lines: DataFrame, lateness_days: int = 30) -> DataFrame:
     """Rows received more than ``lateness_days`` after their appointment."""
     vt = _field(F.split(F.coalesce("line", F.lit("")), ",", -1), NAMED_FIELDS["visit_time"])
     hm, _ = lenient_visit_times(vt)
-    with_ts = lines.select("line_id", "batch_file", hm.alias("visit_ts_hm"), "ingest_ts")
+    with_ts = computed_once(lines, {"visit_ts_hm": hm}).select("line_id", "batch_file", "visit_ts_hm", "ingest_ts")
     late = with_ts.where(
         F.col("visit_ts_hm").isNotNull()
         & (F.col("ingest_ts") > F.col("visit_ts_hm") + F.make_interval(days=F.lit(lateness_days)))
