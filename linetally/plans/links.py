@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.ids import INT64_TOKEN, is_int64_token
-from linetally.operators.relational import bounded_broadcast, check_top_n, count_smaller, top_k
+from linetally.operators.relational import bounded_broadcast, check_top_n, computed_once, count_smaller, top_k
 from linetally.operators.sketches import distinct_estimate, heavy_hitters
 from linetally.session import ensure_checkpoint_dir
 from linetally.sources.tables import read_table
@@ -35,22 +35,25 @@ BLANK, VALID, MALFORMED = "blank", "valid", "malformed"
 def classify_link_lines(lines: DataFrame) -> DataFrame:
     """line_id, line, tokens, status (blank, valid or malformed)."""
     tokens = F.filter(F.split(F.coalesce("line", F.lit("")), LINK_SEPARATORS, -1), lambda t: t != F.lit(""))
-    with_tokens = lines.select("line_id", "line", tokens.alias("tokens"))
+    with_tokens = computed_once(lines.select("line_id", "line"), {"tokens": tokens})
     status = (
         F.when(F.size("tokens") == 0, F.lit(BLANK))
         .when(F.forall("tokens", is_int64_token), F.lit(VALID))
         .otherwise(F.lit(MALFORMED))
     )
-    return with_tokens.withColumn("status", status)
+    return computed_once(with_tokens, {"status": status})
 
 
 def parse_link_lines(lines: DataFrame) -> DataFrame:
     """Valid lines as line_id, src, dsts (array of 64-bit ids, possibly empty)."""
     valid = classify_link_lines(lines).where(F.col("status") == VALID)
+    # Every token of a valid line is a 64-bit id. The casts are still NULL-safe because
+    # Spark may test filters it derives from these columns before the status filter.
+    targets = F.slice("tokens", 2, F.greatest(F.size("tokens") - 1, F.lit(0)))
     return valid.select(
         "line_id",
-        F.get("tokens", 0).cast("bigint").alias("src"),
-        F.transform(F.slice("tokens", 2, F.size("tokens") - 1), lambda t: t.cast("bigint")).alias("dsts"),
+        F.get("tokens", 0).try_cast("bigint").alias("src"),
+        F.transform(targets, lambda t: t.try_cast("bigint")).alias("dsts"),
     )
 
 
