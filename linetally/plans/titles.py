@@ -80,10 +80,15 @@ def kept_words(lines: DataFrame, stop_words: DataFrame, delimiters: str, *cols:
 
 
 def count_words(lines: DataFrame, stop_words: DataFrame, delimiters: str) -> DataFrame:
-    """word, count: occurrences of every non-stop word."""
-    return kept_words(lines, stop_words, delimiters).groupBy("word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    """word, count: occurrences of every non-stop word.
+
+    Whether a word is a stop word depends on the word alone, so every word is counted
+    first and stop words are removed from the counts: the stop-word test runs once
+    per distinct word instead of once per token.
+    """
+    tokens = lines.select(F.explode(split_tokens(F.col("text"), delimiters)).alias("token"))
+    counts = tokens.groupBy(F.lower("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    return drop_stop_words(counts, stop_words)
 
 
 def word_line_frequency(lines: DataFrame, stop_words: DataFrame, delimiters: str) -> DataFrame:
