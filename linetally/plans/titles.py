@@ -79,31 +79,32 @@ def kept_words(lines: DataFrame, stop_words: DataFrame, delimiters: str, *cols:
     return drop_stop_words(words, stop_words)
 
 
-def count_words(lines: DataFrame, stop_words: DataFrame, delimiters: str) -> DataFrame:
-    """word, count: occurrences of every non-stop word.
+def count_words_by(lines: DataFrame, stop_words: DataFrame, delimiters: str, *keys: str) -> DataFrame:
+    """keys..., word, count: occurrences of every non-stop word per value of ``keys``.
 
     Whether a word is a stop word depends on the word alone, so every word is counted
     first and stop words are removed from the counts: the stop-word test runs once
-    per distinct word instead of once per token.
+    per counted row instead of once per token.
     """
-    tokens = lines.select(F.explode(split_tokens(F.col("text"), delimiters)).alias("token"))
-    counts = tokens.groupBy(F.lower("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    tokens = lines.select(*keys, F.explode(split_tokens(F.col("text"), delimiters)).alias("token"))
+    counts = tokens.groupBy(*keys, F.lower("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
     return drop_stop_words(counts, stop_words)
 
 
+def count_words(lines: DataFrame, stop_words: DataFrame, delimiters: str) -> DataFrame:
+    """word, count: occurrences of every non-stop word."""
+    return count_words_by(lines, stop_words, delimiters)
+
+
 def word_line_frequency(lines: DataFrame, stop_words: DataFrame, delimiters: str) -> DataFrame:
     """word, lines (distinct lines containing it), count (occurrences).
 
-    Counted in two aggregations: per (word, line) first, whose partial aggregation
+    Counted in two aggregations: per (line, word) first, whose partial aggregation
     collapses a line's repeats inside the task that read it, then per word.
     """
-    per_line = (
-        kept_words(lines, stop_words, delimiters, "line_id")
-        .groupBy("word", "line_id")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    per_line = count_words_by(lines, stop_words, delimiters, "line_id")
     return per_line.groupBy("word").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("_c").cast("bigint").alias("count")
+        F.count(F.lit(1)).alias("lines"), F.sum("count").cast("bigint").alias("count")
     )
 
 
@@ -201,9 +202,7 @@ def top_titles_per_file(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     """The ``n`` most frequent non-stop words of every title file: src_file, word, count."""
     check_top_n(n)
     lines, stop, delims = _inputs(spark, data_dir)
-    counts = kept_words(lines, stop, delims, "src_file").groupBy("src_file", "word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    counts = count_words_by(lines, stop, delims, "src_file")
     return top_k_per_group(counts, "src_file", "count", "word", n)
 
 
