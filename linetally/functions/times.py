@@ -20,7 +20,7 @@ MINUTE_HOUR = "minute_hour"  # A is the minute, B the hour (the swapped reading)
 
 # The same pattern, made to match every value once from its start: a matching value is
 # rewritten to "month,day,year,a,b" and any other value to ",,,,", in one regex pass.
-_REWRITE_PATTERN = r"\A(?:(\d{1,2})/(\d{1,2})/(\d{4})(\d{1,2}):(\d{1,2}))?(?s:.*)"
+_REWRITE_PATTERN = r"\A(?:" + VISIT_TIME_PATTERN.removeprefix("^") + r")?(?s:.*)"
 _REWRITE_AS = "$1,$2,$3,$4,$5"
 
 
