@@ -16,7 +16,7 @@ from linetally.operators.relational import bounded_broadcast
 def read_lines(spark: SparkSession, path: str, column: str = "text") -> DataFrame:
     """Scan a file or folder of text files, one row per line, with the file it came from."""
     return spark.read.text(path).select(
-        F.input_file_name().alias("src_file"), F.col("value").alias(column)
+        F.col("_metadata.file_path").alias("src_file"), F.col("value").alias(column)
     )
 
 
@@ -39,7 +39,7 @@ def read_numbered_lines(spark: SparkSession, path: str, column: str = "line") ->
     lines = F.when(F.col("value") == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, LINE_BREAK, -1)
     )
-    files = whole.select(F.input_file_name().alias("src_file"), lines.alias("_lines"))
+    files = whole.select(F.col("_metadata.file_path").alias("src_file"), lines.alias("_lines"))
     sizes = files.select("src_file", F.size("_lines").cast("bigint").alias("_n"))
     before = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("src_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

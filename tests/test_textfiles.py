@@ -120,3 +120,11 @@ def test_visit_jobs_from_files(spark, scratch_dir):
     ]
     with pytest.raises(ValueError):
         J.percentage_sample_files(spark, visits, f"{scratch_dir}/bad", percentage=101)
+
+
+def test_plain_line_reader_keeps_the_file_name(spark, scratch_dir):
+    from linetally.sources.textio import read_lines
+
+    write(f"{scratch_dir}/in/x.txt", "a b\n\nc\n")
+    got = sorted((os.path.basename(r.src_file), r.text) for r in read_lines(spark, f"{scratch_dir}/in").collect())
+    assert got == [("x.txt", ""), ("x.txt", "a b"), ("x.txt", "c")]
