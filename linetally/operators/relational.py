@@ -20,6 +20,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+# Lookup lists at or below this many entries may be written into an expression.
+INLINE_LIST_LIMIT = 10_000
+
+
+def small_values(df: DataFrame, col: str, max_rows: int = INLINE_LIST_LIMIT) -> list | None:
+    """The values of ``col`` when ``df`` has at most ``max_rows`` rows, else None.
+
+    At most ``max_rows + 1`` rows reach the driver, so a large table is detected
+    without being collected.
+    """
+    rows = df.select(col).limit(max_rows + 1).collect()
+    return None if len(rows) > max_rows else [r[0] for r in rows]
+
+
 def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add ``columns`` to ``df`` as values computed once per row.
 

@@ -18,6 +18,7 @@ from linetally.operators.relational import (
     check_top_n,
     integer_stats,
     repeats_per_group,
+    small_values,
     stat_ordinal,
     top_k,
     top_k_per_group,
@@ -109,36 +110,49 @@ def word_line_frequency(lines: DataFrame, stop_words: DataFrame, delimiters: str
 
 
 def title_line_quality(lines: DataFrame, stop_words: DataFrame, delimiters: str) -> DataFrame:
-    """Per src_file: lines, null_lines, wordless_lines, stop_only_lines, repeat_lines."""
+    """Per src_file: lines, null_lines, wordless_lines, stop_only_lines, repeat_lines.
+
+    With a stop-word list of proven small size, each line's tokens are tested in
+    place and all counts but the repeats come from one aggregation; a larger list is
+    joined per token instead.
+    """
     toks = split_tokens(F.col("text"), delimiters)
-    base = lines.select("line_id", "src_file", "text", F.size(toks).alias("_n")).groupBy("src_file").agg(
+    entries = small_values(stop_word_list(stop_words), "word")
+    counted = [
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("text").isNull()).alias("null_lines"),
         F.count_if(F.col("_n") == 0).alias("wordless_lines"),
-    )
-    stop = bounded_broadcast(stop_word_list(stop_words).select(F.col("word").alias("_stop")))
-    exploded = lines.select("src_file", "line_id", F.explode(toks).alias("token"))
-    flagged = exploded.join(stop, java_trim(F.lower("token")) == stop["_stop"], "left").select(
-        "src_file", "line_id", F.col("_stop").isNull().alias("_kept")
-    )
-    stop_only = (
-        flagged.groupBy("src_file", "line_id")
-        .agg(F.bool_or("_kept").alias("_any"))
-        .groupBy("src_file")
-        .agg(F.count_if(~F.col("_any")).alias("stop_only_lines"))
-    )
-    repeats = repeats_per_group(lines, "src_file", "text", "line_id")
-    return (
-        base.join(stop_only, "src_file", "left")
-        .join(repeats, "src_file", "left")
-        .select(
-            "src_file",
-            "lines",
-            "null_lines",
-            "wordless_lines",
-            F.coalesce("stop_only_lines", F.lit(0)).cast("bigint").alias("stop_only_lines"),
-            F.coalesce("repeat_lines", F.lit(0)).cast("bigint").alias("repeat_lines"),
+    ]
+    per_line = lines.select("line_id", "src_file", "text", F.size(toks).alias("_n"), toks.alias("_toks"))
+    if entries is not None:
+        if entries:
+            kept = F.exists("_toks", lambda t: ~java_trim(F.lower(t)).isin(entries))
+        else:
+            kept = F.col("_n") > 0
+        counted.append(F.count_if((F.col("_n") > 0) & ~kept).alias("stop_only_lines"))
+        base = per_line.groupBy("src_file").agg(*counted)
+    else:
+        base = per_line.groupBy("src_file").agg(*counted)
+        stop = bounded_broadcast(stop_word_list(stop_words).select(F.col("word").alias("_stop")))
+        exploded = lines.select("src_file", "line_id", F.explode(toks).alias("token"))
+        flagged = exploded.join(stop, java_trim(F.lower("token")) == stop["_stop"], "left").select(
+            "src_file", "line_id", F.col("_stop").isNull().alias("_kept")
         )
+        stop_only = (
+            flagged.groupBy("src_file", "line_id")
+            .agg(F.bool_or("_kept").alias("_any"))
+            .groupBy("src_file")
+            .agg(F.count_if(~F.col("_any")).alias("stop_only_lines"))
+        )
+        base = base.join(stop_only, "src_file", "left")
+    repeats = repeats_per_group(lines, "src_file", "text", "line_id")
+    return base.join(repeats, "src_file", "left").select(
+        "src_file",
+        "lines",
+        "null_lines",
+        "wordless_lines",
+        F.coalesce("stop_only_lines", F.lit(0)).cast("bigint").alias("stop_only_lines"),
+        F.coalesce("repeat_lines", F.lit(0)).cast("bigint").alias("repeat_lines"),
     )
 
 

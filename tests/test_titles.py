@@ -167,3 +167,16 @@ def test_top_n_must_be_positive(spark):
     for bad in (0, -1, 2.5, True):
         with pytest.raises(ValueError):
             top_k(counts, "count", "word", bad)
+
+
+def test_line_quality_join_path_matches_inline_path(spark, monkeypatch):
+    texts = [None, "", "the a", "red fox", "red fox", "-- --", "The A an", "of"]
+    lines = lines_df(spark, texts)
+    inline = rows(T.title_line_quality(lines, stop_df(spark), DEFAULT_DELIMITERS))
+    # Pretend the stop-word list is too large to write into the expression.
+    monkeypatch.setattr(T, "small_values", lambda df, col: None)
+    joined = rows(T.title_line_quality(lines, stop_df(spark), DEFAULT_DELIMITERS))
+    assert inline == joined == [("titles.txt", 8, 1, 3, 3, 1)]
+    empty_stop = spark.createDataFrame([], "line_no bigint, word string")
+    monkeypatch.undo()
+    assert rows(T.title_line_quality(lines, empty_stop, DEFAULT_DELIMITERS)) == [("titles.txt", 8, 1, 3, 0, 1)]
