@@ -10,6 +10,11 @@ stops (``availableNow``); pass False to keep the query running.
 The ``(spark, data_dir)`` functions run a stream over one input table from start
 to finish in a fresh folder of the shared checkpoint folder, and return the
 published table.
+
+State grows with the number of keys (words, pages, visitors, pairs, host-days), not
+with the input. For key counts beyond executor memory, run the session with the
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``).
 """
 
 from __future__ import annotations
