@@ -23,14 +23,17 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from linetally.session import ensure_checkpoint_dir
 
 # log2 of the number of HyperLogLog buckets.
 DISTINCT_LG_K = 14
 
 
 def _local_counts(error_num: int, error_den: int):
-    """Per-partition key counts above ``error`` times the partition's row count."""
+    """Per-partition key counts above ``error`` times the partition's row count, plus
+    one row (``is_total``) holding the partition's row count."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
@@ -43,7 +46,10 @@ def _local_counts(error_num: int, error_den: int):
         if counts is not None and len(counts):
             kept = counts[counts * error_den > total * error_num]
             if len(kept):
-                yield pd.DataFrame({"key": kept.index.to_numpy(), "local": kept.to_numpy(dtype="int64")})
+                yield pd.DataFrame(
+                    {"key": kept.index.to_numpy(), "local": kept.to_numpy(dtype="int64"), "is_total": False}
+                )
+        yield pd.DataFrame({"key": [None], "local": [total], "is_total": [True]})
 
     return run
 
@@ -58,18 +64,28 @@ def heavy_hitters(
     """Keys of ``df[key]`` whose count exceeds ``support`` of all rows, with bounded over-estimates.
 
     ``support`` and ``error`` are exact fractions (numerator, denominator). NULL keys
-    count towards the total but are never returned.
+    count towards the total but are never returned. The input is read once: the
+    per-partition summaries, which also carry each partition's row count, are
+    checkpointed to the shared folder (they hold at most ``1 / error`` keys per
+    partition) and both the total and the estimates are taken from them.
     """
     s_num, s_den = support
     e_num, e_den = error
     if not (0 < e_num * s_den < s_num * e_den):
         raise ValueError("error must be positive and below support")
     out_schema = StructType(
-        [StructField("key", df.schema[key].dataType, True), StructField("local", LongType())]
+        [
+            StructField("key", df.schema[key].dataType, True),
+            StructField("local", LongType()),
+            StructField("is_total", BooleanType()),
+        ]
+    )
+    ensure_checkpoint_dir(df.sparkSession)
+    summaries = (
+        df.select(F.col(key).alias("key")).mapInPandas(_local_counts(e_num, e_den), out_schema).checkpoint()
     )
-    summaries = df.select(F.col(key).alias("key")).mapInPandas(_local_counts(e_num, e_den), out_schema)
-    total = df.count()
-    per_key = summaries.groupBy("key").agg(F.sum("local").alias("lower"))
+    total = summaries.where(F.col("is_total")).agg(F.coalesce(F.sum("local"), F.lit(0))).first()[0]
+    per_key = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("local").alias("lower"))
     slack = total * e_num // e_den
     est = F.col("lower") + F.lit(slack)
     return per_key.where(est * F.lit(s_den) > F.lit(total * s_num)).select(
