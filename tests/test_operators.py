@@ -70,3 +70,16 @@ def test_bounded_broadcast_checks_the_size(spark, capsys):
     facts.join(bounded_broadcast(small, max_rows=20), "k").explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
     assert bounded_broadcast(big, max_rows=20) is big
+
+
+def test_heavy_hitters_count_nulls_in_the_total_and_handle_empty_input(spark):
+    from linetally.operators.sketches import heavy_hitters
+
+    # 600 NULL keys, 300 of "a", 100 of "b": "b" is 10% of 1000 rows.
+    data = [(None,)] * 600 + [("a",)] * 300 + [("b",)] * 100
+    df = spark.createDataFrame(data, "k string").repartition(3)
+    got = dict(tuple(r) for r in heavy_hitters(df, "k", "est", support=(1, 20), error=(1, 40)).collect())
+    assert set(got) == {"a", "b"}
+    assert 300 <= got["a"] <= 300 + 1000 // 40 and 100 <= got["b"] <= 100 + 1000 // 40
+    empty = spark.createDataFrame([], "k string")
+    assert heavy_hitters(empty, "k", "est").count() == 0
