@@ -20,6 +20,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     ensure_checkpoint_dir(links.sparkSession)
     given = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
+    given = given.distinct().checkpoint()
     alone = given.where("a = b").select(F.col("a").alias("node"))
     now = given.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
     now, mark = _settled(now)
