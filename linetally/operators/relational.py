@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Side tables at or below this many rows are broadcast to every task.
+# Side tables at or below this many rows and bytes are broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 100_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Broadcast ``df`` only after checking that it is small in rows and in bytes.
 
     The check reads at most ``max_rows + 1`` rows. A larger side table is returned
     unchanged, so the join falls back to a shuffle join (with AQE skew handling).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width.cast("bigint"))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 # Lookup lists at or below this many entries may be written into an expression.
@@ -155,14 +158,15 @@ def repeats_per_group(df: DataFrame, group: str, value: str, order: str) -> Data
     First collapse to one row per (value, group) with partial aggregation, so a value
     repeated millions of times costs one row per map task. Then the first occurrence
     of each value is found among those few rows, and every other row is a repeat.
+    Values are compared by their 16-byte MD5, so long texts are not exchanged.
     NULL values are never repeats.
     """
     per = (
         df.where(F.col(value).isNotNull())
-        .groupBy(value, group)
+        .groupBy(F.unhex(F.md5(value)).alias("_digest"), group)
         .agg(F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_first"))
     )
-    w = Window.partitionBy(value)
+    w = Window.partitionBy("_digest")
     flagged = per.select(
         group,
         (F.col("_rows") - F.when(F.col("_first") == F.min("_first").over(w), 1).otherwise(0)).alias(

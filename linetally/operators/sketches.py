@@ -1,9 +1,9 @@
 """One-pass approximate summaries with stated error bounds.
 
 ``heavy_hitters`` finds the frequent keys of a column without shuffling every
-distinct key. Each input partition counts its own keys and forwards only keys
-whose local count exceeds ``error`` times the partition's row count ``T_p``.
-A key dropped by a partition has at most ``error * T_p`` rows there, so summing the forwarded counts underestimates a key by at most
+distinct key. Each input partition counts its own keys in bounded memory and forwards
+only the frequent ones. A key loses at most ``error`` times the partition's row count
+there, so summing the forwarded counts underestimates a key by at most
 ``floor(error * T)``. Adding that bound back gives an estimate ``est`` with
 ``true <= est <= true + error * T``. Keys with ``est > support * T`` are returned:
 every key above ``support * T`` appears, and none below ``(support - error) * T``.
@@ -18,11 +18,13 @@ at the same precision.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from linetally.session import ensure_checkpoint_dir
@@ -31,25 +33,36 @@ from linetally.session import ensure_checkpoint_dir
 DISTINCT_LG_K = 14
 
 
-def _local_counts(error_num: int, error_den: int):
-    """Per-partition key counts above ``error`` times the partition's row count, plus
-    one row (``is_total``) holding the partition's row count."""
+def _local_counts(error_num: int, error_den: int, key_type: pa.DataType):
+    """Per-partition counts of the keys above half of ``error`` times the partition's row count,
+    plus one row (``is_total``) holding the partition's row count.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
+    At most a few times ``2 / error`` keys are held at once. Beyond that, the count of the
+    first key too many is taken off every key and those without a rest are dropped, which
+    costs a key no more than the other half of ``error`` altogether.
+    """
+    room = math.ceil(2 * error_den / error_num)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict = {}
         total = 0
         for batch in batches:
-            keys = batch["key"]
-            total += len(keys)
-            vc = keys.value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is not None and len(counts):
-            kept = counts[counts * error_den > total * error_num]
-            if len(kept):
-                yield pd.DataFrame(
-                    {"key": kept.index.to_numpy(), "local": kept.to_numpy(dtype="int64"), "is_total": False}
-                )
-        yield pd.DataFrame({"key": [None], "local": [total], "is_total": [True]})
+            total += len(batch)
+            values, sizes = batch.column(0).drop_null().value_counts().flatten()
+            for key, size in zip(values.to_pylist(), sizes.to_pylist(), strict=True):
+                counts[key] = counts.get(key, 0) + size
+            if len(counts) > 4 * room:
+                off = sorted(counts.values(), reverse=True)[room]
+                counts = {key: n - off for key, n in counts.items() if n > off}
+        kept = {key: n for key, n in counts.items() if 2 * n * error_den > total * error_num}
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([*kept, None], key_type),
+                pa.array([*kept.values(), total], pa.int64()),
+                pa.array([False] * len(kept) + [True]),
+            ],
+            ["key", "local", "is_total"],
+        )
 
     return run
 
@@ -82,7 +95,9 @@ def heavy_hitters(
     )
     ensure_checkpoint_dir(df.sparkSession)
     summaries = (
-        df.select(F.col(key).alias("key")).mapInPandas(_local_counts(e_num, e_den), out_schema).checkpoint()
+        df.select(F.col(key).alias("key"))
+        .mapInArrow(_local_counts(e_num, e_den, to_arrow_type(out_schema["key"].dataType)), out_schema)
+        .checkpoint()
     )
     total = summaries.where(F.col("is_total")).agg(F.coalesce(F.sum("local"), F.lit(0))).first()[0]
     per_key = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("local").alias("lower"))
@@ -96,4 +111,6 @@ def heavy_hitters(
 def distinct_estimate(col: str | Column) -> Column:
     """Approximate count of distinct non-NULL values; 0 for no values."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, DISTINCT_LG_K)).cast("bigint")
+    # The sketch skips empty strings, so every value gets a mark in front.
+    marked = F.concat(F.lit("="), c.cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, DISTINCT_LG_K)).cast("bigint")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.ids import INT64_TOKEN, is_int64_token
+from linetally.operators.components import connected_components
 from linetally.operators.relational import bounded_broadcast, check_top_n, computed_once, count_smaller, top_k
 from linetally.operators.sketches import distinct_estimate, heavy_hitters
 from linetally.session import ensure_checkpoint_dir
@@ -151,7 +152,12 @@ def popularity_league(edges: DataFrame, league: DataFrame) -> DataFrame:
 def link_graph_summary(lines: DataFrame) -> DataFrame:
     """One validation row over the adjacency input (see the column list)."""
     classified = classify_link_lines(lines)
+    valid = F.col("status") == VALID
+    source = F.get("tokens", 0).try_cast("bigint")
+    to_itself = F.size(F.filter("tokens", lambda t: t.try_cast("bigint") == source)) - 1
     line_stats = classified.agg(
+        F.sum(F.when(valid, F.size("tokens") - 1)).alias("edges"),
+        F.sum(F.when(valid, to_itself)).alias("self_links"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("status") == BLANK).alias("blank_lines"),
         F.count_if(F.col("status") == MALFORMED).alias("malformed_lines"),
@@ -165,17 +171,12 @@ def link_graph_summary(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("is_source") & (F.col("in_degree") == 0)).alias("orphans"),
     )
     edges = link_edges(parsed)
-    edge_stats = edges.agg(
-        F.count(F.lit(1)).alias("edges"), F.count_if(F.col("src") == F.col("dst")).alias("self_links")
-    )
     pair_stats = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c")).agg(
         F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("repeat_edges")
     )
-    # Four one-row aggregates, stacked and folded into one row without a join.
-    stacked = (
-        line_stats.unionByName(page_stats, allowMissingColumns=True)
-        .unionByName(edge_stats, allowMissingColumns=True)
-        .unionByName(pair_stats, allowMissingColumns=True)
+    # Three one-row aggregates, stacked and folded into one row without a join.
+    stacked = line_stats.unionByName(page_stats, allowMissingColumns=True).unionByName(
+        pair_stats, allowMissingColumns=True
     )
     cols = [
         "lines",
@@ -206,7 +207,8 @@ def page_rank(
 
     Nodes are all ids on valid lines; each link is an edge (repeats weigh more,
     self-links count). Dangling nodes spread their score evenly. Iterates the power
-    method until no score moves by ``tolerance`` or more between rounds.
+    method until no score moves by ``tolerance`` or more between rounds, and fails if
+    that is not reached in ``max_iterations`` rounds.
 
     Each round is one join of the current scores with the weighted edge list, which
     stays partitioned by source in the executors' cache, and one aggregation by page.
@@ -288,12 +290,35 @@ def page_rank(
         dangling = check["dangling"]
         if check["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged to {tolerance} in {max_iterations} rounds")
     result = ranks.select("page_id", "score").checkpoint()
     for df in (*cached, links):
         df.unpersist()
     return result
 
 
+def page_rank_top(scores: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` highest scores, pages of equal rank by falling id: score, page_id.
+
+    Equal scores may differ in their last digits after many sums, so nine digits decide.
+    """
+    check_top_n(n)
+    return scores.orderBy(F.round(F.log("score"), 9).desc(), F.col("page_id").desc()).limit(n).select("score", "page_id")
+
+
+# ---------------------------------------------------------------- components
+
+
+def page_components(parsed: DataFrame) -> DataFrame:
+    """page_id, component_id (the smallest page that links lead to either way) and the component's pages."""
+    ends = F.concat(F.array("src"), F.col("dsts"))
+    links = parsed.select("src", F.explode(ends).alias("dst"))  # every source also meets itself
+    found = connected_components(links, "src", "dst")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("pages"))
+    return found.join(sizes, "component").select(F.col("node").alias("page_id"), F.col("component").alias("component_id"), "pages")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -408,6 +433,23 @@ def page_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_rank(_parsed(spark, data_dir))
 
 
+def page_rank_top_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` pages with the highest PageRank: score, page_id."""
+    check_top_n(n)
+    return page_rank_top(page_rank_job(spark, data_dir), n)
+
+
+def page_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate groups of connected pages: page_id, component_id, pages."""
+    return page_components(_parsed(spark, data_dir))
+
+
+def write_page_ranks(top: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Write ``score<TAB>page_id`` lines, highest first."""
+    order = [F.round(F.log("score"), 9).desc(), F.col("page_id").desc()]
+    write_tsv(top, path, ["score", "page_id"], order_by=order, overwrite=overwrite)
+
+
 def write_orphans(orphans: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write orphan page ids one per line in ascending order."""
     write_tsv(orphans, path, ["page_id"], order_by=[F.col("page_id")], overwrite=overwrite)

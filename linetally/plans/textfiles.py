@@ -3,8 +3,9 @@
 These take the paths of the original line-oriented files (title files, a stop-word
 file, a delimiter file, adjacency files, a league file, visit exports) instead of
 Parquet tables, and write the text outputs. Each output folder must not exist
-unless ``overwrite`` is given. Lines are numbered by their position in the input
-(files in name order), which is the id the visit sampler hashes.
+unless ``overwrite`` is given. Files may have any size. Where an id is needed (visit
+sampling, rejected lines), lines are numbered by their position in the input, files
+in name order.
 """
 
 from __future__ import annotations
@@ -19,44 +20,69 @@ from linetally.operators.sampling import check_percentage
 from linetally.plans import links as L
 from linetally.plans import titles as T
 from linetally.plans import visits as V
-from linetally.sources.textio import read_numbered_lines, read_whole_file
+from linetally.sources.textio import read_lines, read_numbered_lines, read_whole_file
 
 
-def _title_inputs(spark: SparkSession, titles: str, stop_words: str, delimiters: str):
-    lines = read_numbered_lines(spark, titles, "text")
-    stop = read_numbered_lines(spark, stop_words, "word").select(F.col("line_id").alias("line_no"), "word")
-    return lines, stop, read_whole_file(spark, delimiters) + LINE_ENDS
+def count_title_words(
+    spark: SparkSession, titles: str, stop_words: str | None = None, delimiters: str | None = None
+) -> DataFrame:
+    """word, count over the text files under ``titles``, of any number and size.
+
+    Without a stop-word or delimiter file the built-in ones apply.
+    """
+    if stop_words:
+        stop = read_lines(spark, stop_words, "word")
+    else:
+        stop = spark.createDataFrame([(w,) for w in T.DEFAULT_STOP_WORDS], "word string")
+    separators = read_whole_file(spark, delimiters) if delimiters else T.DEFAULT_DELIMITERS
+    return T.count_words(read_lines(spark, titles, "text"), stop, separators + LINE_ENDS)
 
 
 def title_count_files(
-    spark: SparkSession, titles: str, stop_words: str, delimiters: str, out: str, overwrite: bool = False
+    spark: SparkSession,
+    titles: str,
+    out: str,
+    stop_words: str | None = None,
+    delimiters: str | None = None,
+    overwrite: bool = False,
 ) -> None:
     """Write ``word<TAB>count`` for every non-stop word, in word order."""
-    lines, stop, delims = _title_inputs(spark, titles, stop_words, delimiters)
-    T.write_word_counts(T.count_words(lines, stop, delims), out, overwrite)
+    T.write_word_counts(count_title_words(spark, titles, stop_words, delimiters), out, overwrite)
 
 
 def top_titles_files(
-    spark: SparkSession, titles: str, stop_words: str, delimiters: str, out: str, n: int = 10, overwrite: bool = False
+    spark: SparkSession,
+    titles: str,
+    out: str,
+    stop_words: str | None = None,
+    delimiters: str | None = None,
+    n: int = 10,
+    overwrite: bool = False,
 ) -> None:
     """Write the ``n`` most frequent words as ``word<TAB>count``, most frequent first."""
     check_top_n(n)
-    lines, stop, delims = _title_inputs(spark, titles, stop_words, delimiters)
-    T.write_top_words(top_k(T.count_words(lines, stop, delims), "count", "word", n), out, overwrite)
+    counts = count_title_words(spark, titles, stop_words, delimiters)
+    T.write_top_words(top_k(counts, "count", "word", n), out, overwrite)
 
 
 def top_title_statistics_files(
-    spark: SparkSession, titles: str, stop_words: str, delimiters: str, out: str, n: int = 10, overwrite: bool = False
+    spark: SparkSession,
+    titles: str,
+    out: str,
+    stop_words: str | None = None,
+    delimiters: str | None = None,
+    n: int = 10,
+    overwrite: bool = False,
 ) -> None:
     """Write Mean, Sum, Min, Max and Var of the ``n`` largest counts as ``stat<TAB>value``."""
     check_top_n(n)
-    lines, stop, delims = _title_inputs(spark, titles, stop_words, delimiters)
-    top = top_k(T.count_words(lines, stop, delims), "count", "word", n)
+    top = top_k(count_title_words(spark, titles, stop_words, delimiters), "count", "word", n)
     T.write_stats(integer_stats(top, "count"), out, overwrite)
 
 
 def _link_lines(spark: SparkSession, adjacency: str) -> DataFrame:
-    return read_numbered_lines(spark, adjacency, "line")
+    """Adjacency lines with an id that is unique but says nothing about their place."""
+    return read_lines(spark, adjacency, "line").withColumn("line_id", F.monotonically_increasing_id())
 
 
 def orphan_pages_files(
@@ -66,7 +92,7 @@ def orphan_pages_files(
     lines = _link_lines(spark, adjacency)
     L.write_orphans(L.orphan_pages(L.parse_link_lines(lines)), out, overwrite)
     if rejects:
-        L.write_rejects(L.link_line_rejects(lines), rejects, overwrite)
+        L.write_rejects(L.link_line_rejects(read_numbered_lines(spark, adjacency, "line")), rejects, overwrite)
 
 
 def top_popular_links_files(
@@ -83,7 +109,7 @@ def popularity_league_files(
 ) -> None:
     """Write ``page_id<TAB>rank`` for every linked league page, by page id."""
     edges = L.link_edges(L.parse_link_lines(_link_lines(spark, adjacency)))
-    members = L.league_pages(read_numbered_lines(spark, league, "line"))
+    members = L.league_pages(read_lines(spark, league, "line"))
     L.write_league(L.popularity_league(edges, members), out, overwrite)
 
 
@@ -130,9 +156,6 @@ def visitor_statistics_files(
     ``MM/dd/yyyy mm:HH``, the same field order the times were read in.
     """
     check_percentage(percentage)
-    time_col, fmt = {
-        HOUR_MINUTE: ("visit_ts_hm", V.REPORT_TIME_FORMAT),
-        MINUTE_HOUR: ("visit_ts_mh", V.MINUTE_FIRST_REPORT_FORMAT),
-    }[clock]
+    time_col = {HOUR_MINUTE: "visit_ts_hm", MINUTE_HOUR: "visit_ts_mh"}[clock]
     sample = V.sample_records(_visits(spark, visits), percentage, seed)
-    V.write_report(V.visitor_stats(V.with_times(V.with_labels(sample)), time_col), out, fmt, overwrite)
+    V.write_report(V.visitor_stats(V.with_times(V.with_labels(sample)), time_col), out, clock, overwrite)

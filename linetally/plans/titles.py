@@ -16,6 +16,7 @@ from linetally.functions.text import LINE_ENDS, java_trim, split_tokens
 from linetally.operators.relational import (
     bounded_broadcast,
     check_top_n,
+    computed_once,
     integer_stats,
     repeats_per_group,
     small_values,
@@ -25,11 +26,15 @@ from linetally.operators.relational import (
 )
 from linetally.operators.sketches import distinct_estimate, heavy_hitters
 from linetally.sources.tables import read_table
-from linetally.session import new_work_dir
+from linetally.session import ensure_checkpoint_dir, new_work_dir
 from linetally.sources.textio import read_count_file, write_tsv
 
 DEFAULT_DELIMITER_FILE = 1
 
+# What separates and what is left out when no delimiter or stop-word file is given.
+DEFAULT_DELIMITERS = " \t,.;?!-_:[]@(){}*/"
+DEFAULT_STOP_WORDS = ["the", "a", "an", "and", "of", "to", "in", "am", "is", "are", "at", "not"]
+
 
 # ---------------------------------------------------------------- side files
 
@@ -100,13 +105,44 @@ def count_words(lines: DataFrame, stop_words: DataFrame, delimiters: str) -> Dat
 def word_line_frequency(lines: DataFrame, stop_words: DataFrame, delimiters: str) -> DataFrame:
     """word, lines (distinct lines containing it), count (occurrences).
 
-    Counted in two aggregations: per (line, word) first, whose partial aggregation
-    collapses a line's repeats inside the task that read it, then per word.
+    A line is one row, so its distinct words are found within the row: every line emits
+    each occurrence and each distinct word once, and one aggregation by word adds up both.
     """
-    per_line = count_words_by(lines, stop_words, delimiters, "line_id")
-    return per_line.groupBy("word").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("count").cast("bigint").alias("count")
+    words = F.transform(split_tokens(F.col("text"), delimiters), lambda t: F.lower(t))
+    per_line = computed_once(lines.select("text"), {"words": words})
+
+    def marked(values, line: int):
+        return F.transform(values, lambda w: F.struct(w.alias("word"), F.lit(line).alias("line")))
+
+    tokens = per_line.select(F.explode(F.concat(marked(F.col("words"), 0), marked(F.array_distinct("words"), 1))).alias("t"))
+    counts = tokens.groupBy("t.word").agg(
+        F.count_if(F.col("t.line") == 1).alias("lines"), F.count_if(F.col("t.line") == 0).alias("count")
     )
+    return drop_stop_words(counts, stop_words)
+
+
+def title_word_pairs(lines: DataFrame, stop_words: DataFrame, delimiters: str) -> DataFrame:
+    """first_word, second_word, count, lift of words that stand side by side in a line.
+
+    Pairs are counted first and those with a stop word dropped afterwards. Lift compares
+    the count with what the two words' frequencies in pairs would give by chance.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    words = F.transform(split_tokens(F.col("text"), delimiters), lambda t: F.lower(t))
+    per_line = computed_once(lines.select("text"), {"words": words}).where(F.size("words") > 1)
+    pair = F.transform(
+        F.sequence(F.lit(0), F.size("words") - 2),
+        lambda i: F.struct(F.get("words", i).alias("first_word"), F.get("words", i + 1).alias("second_word")),
+    )
+    counts = per_line.select(F.explode(pair).alias("p")).groupBy("p.first_word", "p.second_word").agg(F.count(F.lit(1)).alias("count"))
+    for side in ("first_word", "second_word"):
+        counts = drop_stop_words(counts, stop_words, side)
+    counts = counts.checkpoint()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    for side in ("first_word", "second_word"):
+        counts = counts.join(counts.groupBy(side).agg(F.sum("count").alias(f"_{side}")), side)
+    lift = F.col("count") * F.lit(float(total)) / (F.col("_first_word").cast("double") * F.col("_second_word"))
+    return counts.select("first_word", "second_word", "count", lift.alias("lift"))
 
 
 def title_line_quality(lines: DataFrame, stop_words: DataFrame, delimiters: str) -> DataFrame:
@@ -189,6 +225,11 @@ def all_word_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return integer_stats(title_count(spark, data_dir), "count")
 
 
+def title_word_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words and how much more often than by chance they meet."""
+    return title_word_pairs(*_inputs(spark, data_dir))
+
+
 def title_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token occurrence before stop words are removed: line_id, pos, word."""
     lines = read_table(spark, data_dir, "title_lines")

@@ -9,7 +9,7 @@ stripping. The analyses work on fields with every space deleted, so ``DE LEON``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.times import HOUR_MINUTE, MINUTE_HOUR, lenient_visit_times
@@ -32,8 +32,6 @@ NAMED_FIELDS = {
 }
 FULL_RECORD_FIELDS = 21
 PAIR_ARROW = " <------- "  # seven hyphens between visitor and visitee
-REPORT_TIME_FORMAT = "MM/dd/yyyy HH:mm"
-MINUTE_FIRST_REPORT_FORMAT = "MM/dd/yyyy mm:HH"
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -132,14 +130,19 @@ def combine_visitor_stats(current: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def report_lines(stats: DataFrame, time_format: str = REPORT_TIME_FORMAT) -> DataFrame:
+def report_time(time: str, clock: str = HOUR_MINUTE) -> Column:
+    """``MM/dd/yyyy HH:mm``, or ``MM/dd/yyyy mm:HH`` when the clock is read minutes first.
+
+    Built from the parts of the zoneless time, so the session's time zone has no say in it.
+    """
+    hour_minute = [F.hour(time), F.minute(time)]
+    parts = [F.month(time), F.day(time), F.year(time), *(hour_minute if clock == HOUR_MINUTE else hour_minute[::-1])]
+    return F.when(F.col(time).isNotNull(), F.format_string("%02d/%02d/%04d %02d:%02d", *parts))
+
+
+def report_lines(stats: DataFrame, clock: str = HOUR_MINUTE) -> DataFrame:
     """visitor<TAB>first<TAB>last<TAB>visits as one string column ``line``."""
-    line = tsv_line(
-        "visitor",
-        F.date_format("first_visit", time_format),
-        F.date_format("last_visit", time_format),
-        "visits",
-    )
+    line = tsv_line("visitor", report_time("first_visit", clock), report_time("last_visit", clock), "visits")
     return stats.select(line.alias("line"))
 
 
@@ -212,9 +215,8 @@ def late_visit_lines(lines: DataFrame, lateness_days: int = 30) -> DataFrame:
         F.col("visit_ts_hm").isNotNull()
         & (F.col("ingest_ts") > F.col("visit_ts_hm") + F.make_interval(days=F.lit(lateness_days)))
     )
-    return late.withColumn(
-        "days_late", F.timestamp_diff("DAY", F.col("visit_ts_hm"), F.col("ingest_ts")).cast("bigint")
-    )
+    # Subtracting zoneless times leaves out clock changes.
+    return late.withColumn("days_late", F.expr("extract(DAY FROM ingest_ts - visit_ts_hm)").cast("bigint"))
 
 
 def daily_visits_by_host(labelled_timed: DataFrame) -> DataFrame:
@@ -229,6 +231,24 @@ def daily_visits_by_host(labelled_timed: DataFrame) -> DataFrame:
     )
 
 
+def visitor_cohorts(labelled_timed: DataFrame) -> DataFrame:
+    """cohort_month, months_since, visitors, cohort_size over non-cancelled dated records.
+
+    A visitor's cohort is the month of the first visit. Each visitor is reduced to the
+    distinct months of visits before anything else, so frequent visitors weigh no more.
+    """
+    kept = labelled_timed.where(~F.col("cancelled") & F.col("visit_ts_hm").isNotNull())
+    months = kept.select("visitor", F.trunc(F.to_date("visit_ts_hm"), "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("visitor"))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counts = (
+        months.withColumn("cohort_month", first).groupBy("cohort_month", since.cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("visitors"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -323,6 +343,11 @@ def daily_visits_by_host_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_visits_by_host(with_times(_labels_all(spark, data_dir)))
 
 
+def visitor_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitors of each month's newcomers come back in later months."""
+    return visitor_cohorts(with_times(_labels_all(spark, data_dir)))
+
+
 def visit_line_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation counts per export batch, taken before sampling."""
     return visit_line_quality(read_table(spark, data_dir, "visit_lines"))
@@ -372,7 +397,7 @@ def write_pairs(top: DataFrame, path: str, overwrite: bool = False) -> None:
     write_tsv(top, path, ["pair", "count"], order_by=[F.col("count").desc(), F.col("pair").desc()], overwrite=overwrite)
 
 
-def write_report(stats: DataFrame, path: str, time_format: str = REPORT_TIME_FORMAT, overwrite: bool = False) -> None:
+def write_report(stats: DataFrame, path: str, clock: str = HOUR_MINUTE, overwrite: bool = False) -> None:
     """Write the visitor report ordered by visitor."""
-    lines = report_lines(stats.orderBy("visitor"), time_format)
+    lines = report_lines(stats.orderBy("visitor"), clock)
     write_lines(lines.select(F.col("line").alias("value")), path, overwrite)

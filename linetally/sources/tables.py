@@ -50,14 +50,14 @@ GROWING_TABLES = ("title_lines", "link_lines", "visit_lines")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` tasks when its scan yields fewer.
+    """Round-robin ``df`` over ``min_partitions`` tasks when its scan yields less than half of them.
 
     A large input is stored as many splits and comes back unchanged, with no shuffle.
     A small one stored as a single Parquet row group would otherwise be parsed by one
     task while the other cores wait. The default is the cluster's parallelism.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    if 2 * df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
 

@@ -20,34 +20,27 @@ def read_lines(spark: SparkSession, path: str, column: str = "text") -> DataFram
     )
 
 
-# A line ends at \r\n, \r or \n, as Spark's own line reader splits text files.
-LINE_BREAK = r"\r\n|\r|\n"
-
-
 def read_numbered_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """One row per line of the text files under ``path``: line_id, src_file and the line.
 
-    ``line_id`` is the line's position in the whole input, from 1, taking files in
-    name order, so ids are stable across runs and cluster sizes. Each file is read
-    as one value and split into lines, so a single file must fit in a task's memory;
-    many files are read in parallel. Only the per-file line counts (one row per
-    file) meet in one place, to turn counts into offsets.
+    ``line_id`` is the line's position in the whole input, from 1, taking files in name
+    order, so ids are stable across runs and however the files are split for reading. Each
+    block of a file numbers its own lines; a first pass counts the lines of every block,
+    and only those counts (one row per block) meet in one place to become offsets.
     """
-    schema = StructType([StructField("value", StringType(), True)])
-    whole = spark.read.schema(schema).text(path, wholetext=True)
-    stripped = F.regexp_replace(F.col("value"), f"({LINE_BREAK})\\z", "")
-    lines = F.when(F.col("value") == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(stripped, LINE_BREAK, -1)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias(column),
     )
-    files = whole.select(F.col("_metadata.file_path").alias("src_file"), lines.alias("_lines"))
-    sizes = files.select("src_file", F.size("_lines").cast("bigint").alias("_n"))
-    before = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("src_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = files.select("src_file", F.posexplode("_lines").alias("_pos", column)).join(
-        bounded_broadcast(offsets), "src_file"
+    blocks = lines.groupBy("src_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    before = Window.orderBy("src_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "src_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset")
     )
-    return numbered.select(
-        (F.col("_offset") + F.col("_pos") + 1).alias("line_id"), "src_file", F.col(column)
+    return lines.join(bounded_broadcast(offsets), ["src_file", "_block"]).select(
+        (F.col("_offset") + F.col("_at") + 1).alias("line_id"), "src_file", F.col(column)
     )
 
 

@@ -71,10 +71,18 @@ def _start(
     output_mode: str = "update",
     trigger_once: bool = True,
 ) -> StreamingQuery:
+    def publish_once(changed: DataFrame, batch_id: int) -> None:
+        # Publishing reads the changed rows several times; the batch itself runs once.
+        changed = changed.persist()
+        try:
+            publish(changed, batch_id)
+        finally:
+            changed.unpersist()
+
     writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{root}/checkpoint/{name}")
-        .foreachBatch(publish)
+        .foreachBatch(publish_once)
     )
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -105,7 +113,7 @@ def run_title_count_stream(
     stop_words: DataFrame,
     delimiters: str,
     root: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> ChangeLog:
     """Keep word counts current while title files arrive in ``source``."""
@@ -124,7 +132,7 @@ def run_top_titles_stream(
     delimiters: str,
     root: str,
     n: int = 10,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> ChangeLog:
     """Keep word counts current and republish the full top ``n`` after every batch.
@@ -174,7 +182,7 @@ def run_in_degree_stream(
     spark: SparkSession,
     source: StreamSource,
     root: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> ChangeLog:
     """Keep page in-degrees current; malformed lines are appended to ``root/rejects``."""
@@ -202,7 +210,7 @@ def run_orphan_pages_stream(
     spark: SparkSession,
     source: StreamSource,
     root: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> ChangeLog:
     """Keep the orphan set current: a page enters when it heads a line, leaves once linked."""
@@ -244,7 +252,7 @@ def run_visitor_statistics_stream(
     spark: SparkSession,
     source: StreamSource,
     root: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> ChangeLog:
     """Keep first visit, last visit and record count per visitor current (no sampling)."""
@@ -263,7 +271,7 @@ def run_visit_pair_counts_stream(
     spark: SparkSession,
     source: StreamSource,
     root: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> ChangeLog:
     """Keep visitor/visitee pair counts current."""
@@ -283,7 +291,7 @@ def run_daily_visits_stream(
     source: StreamSource,
     root: str,
     late_after_days: int = LATE_AFTER_DAYS,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> ChangeLog:
     """Daily non-cancelled visits per host from a live feed, dropping records that arrive too late.
@@ -322,7 +330,8 @@ def daily_visits_late(log: ChangeLog, spark: SparkSession) -> DataFrame:
 def daily_visits_final(log: ChangeLog, spark: SparkSession, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """visitee, day, visits, final: a day is final once the feed has moved past its deadline."""
     current = log.current(spark)
-    seen = current.agg(F.max("last_arrival")).first()[0]
+    # As text, the time passes through the driver without meeting a time zone.
+    seen = current.agg(F.max("last_arrival").cast("string")).first()[0]
     counted = current.where(~F.col("late")).select("visitee", "day", "visits")
     deadline = F.to_timestamp_ntz(F.date_add(F.col("day"), late_after_days + 1))
     final = F.lit(False) if seen is None else F.lit(seen).cast("timestamp_ntz") > deadline

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linetally.operators.relational import count_smaller, top_k
+from linetally.operators.sketches import distinct_estimate, heavy_hitters
 from linetally.plans import links as L
 
 EXAMPLE = ["1: 2 3 3", "2: 3 4", "3: 4", "5: 5", "6:", "7: 2 9", "", "1: 4"]
@@ -131,6 +132,37 @@ def test_page_rank_matches_power_iteration(spark, parsed):
         assert abs(got[p] - s) < 1e-8
 
 
+def test_page_rank_that_does_not_converge_fails(parsed):
+    with pytest.raises(RuntimeError, match="not converged"):
+        L.page_rank(parsed, max_iterations=2)
+
+
+def test_top_pages_by_rank_put_the_greater_of_equals_first(spark):
+    scores = spark.createDataFrame([(1, 0.2), (2, 0.2 + 1e-16), (3, 0.5), (4, 0.1)], "page_id long, score double")
+    assert [r.page_id for r in L.page_rank_top(scores, 3).collect()] == [3, 2, 1]
+
+
+def test_components_join_links_either_way(spark):
+    parsed = L.parse_link_lines(link_lines(spark, ["5: 2", "-1: 2", "7:", "8: 8 9", "x: 7 8"]))
+    assert rows(L.page_components(parsed)) == [(-1, -1, 3), (2, -1, 3), (5, -1, 3), (7, 7, 1), (8, 8, 2), (9, 8, 2)]
+
+
+def test_edges_keep_their_positions(spark):
+    parsed = L.parse_link_lines(link_lines(spark, ["4: 007 -2  7"]))
+    assert rows(L.link_edges(parsed).select("pos", "src", "dst")) == [(0, 4, 7), (1, 4, -2), (2, 4, 7)]
+
+
+def test_frequent_large_ids_stay_exact_beside_nulls(spark):
+    ids = [2**60 + 1] * 700 + [None] * 200 + list(range(100_000, 150_000, 1)) * 1
+    found = heavy_hitters(spark.createDataFrame([(i,) for i in ids], "id long"), "id", "n", support=(1, 100), error=(1, 200)).collect()
+    assert [r.id for r in found] == [2**60 + 1] and 700 <= found[0].n <= 700 + len(ids) // 200
+
+
+def test_distinct_estimate_counts_the_empty_string(spark):
+    df = spark.createDataFrame([("",), ("a",), (None,), ("",)], "w string")
+    assert df.agg(distinct_estimate("w")).first()[0] == 2
+
+
 def test_page_rank_of_no_pages_is_empty(spark):
     assert L.page_rank(L.parse_link_lines(link_lines(spark, ["", "x"]))).count() == 0
 

@@ -45,3 +45,9 @@ def test_scan_reads_only_needed_columns(spark, data_root, capsys):
     assert "ReadSchema: struct<line:string>" in text
     text = plan_text(visits.duplicate_visit_lines_job(spark, f"{data_root}/sf0.001"), capsys)
     assert "PushedFilters: [IsNotNull(line)]" in text
+
+
+def test_word_line_frequency_exchanges_words_only(spark, data_root, capsys):
+    text = plan_text(titles.word_line_frequency_job(spark, f"{data_root}/sf0.001"), capsys)
+    # One exchange of words, and one for the distinct stop words.
+    assert text.count("hashpartitioning") == 2 and "hashpartitioning(line_id" not in text

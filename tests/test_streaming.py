@@ -81,12 +81,22 @@ def test_orphans_leave_when_linked(spark, scratch_dir):
     assert rows(degrees.current(spark)) == rows(whole) == [(2, 1), (3, 2)]
 
 
+def test_a_backlog_of_files_is_one_batch(spark, scratch_dir):
+    for i in range(12):
+        drop_file(spark, f"{scratch_dir}/in", f"f{i}", [(i, "a", "common")], TITLE_SCHEMA)
+    stop = spark.createDataFrame([("the",)], "word string")
+    source = S.StreamSource(f"{scratch_dir}/in", "*.parquet")
+    log = S.run_title_count_stream(spark, source, stop, DELIMITERS, f"{scratch_dir}/s")
+    assert log.latest_batch(spark) == 0 and rows(log.current(spark)) == [("common", 12)]
+
+
 def test_change_log_compaction_keeps_the_table(spark, scratch_dir):
     inbox = f"{scratch_dir}/in"
     stop = spark.createDataFrame([(1, "the")], "line_no bigint, word string")
     for i in range(3):
         drop_file(spark, inbox, f"f{i}", [(i, "a", f"w{i} common")], TITLE_SCHEMA)
-    log = S.run_title_count_stream(spark, S.StreamSource(inbox, "*.parquet"), stop, DELIMITERS, f"{scratch_dir}/s")
+    source = S.StreamSource(inbox, "*.parquet")
+    log = S.run_title_count_stream(spark, source, stop, DELIMITERS, f"{scratch_dir}/s", max_files_per_trigger=1)
     before = rows(log.current(spark))
     assert log.compact(spark) == 2
     assert rows(log.current(spark)) == before == [("common", 3), ("w0", 1), ("w1", 1), ("w2", 1)]

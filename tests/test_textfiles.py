@@ -48,22 +48,52 @@ def title_files(scratch_dir):
 
 
 def test_title_jobs_from_files(spark, scratch_dir, title_files):
-    J.title_count_files(spark, *title_files, f"{scratch_dir}/count")
+    titles, stop, delimiters = title_files
+    J.title_count_files(spark, titles, f"{scratch_dir}/count", stop, delimiters)
     assert output_lines(f"{scratch_dir}/count") == [
         "end\t1", "film\t1", "fox\t4", "ocean's\t1", "red\t3", "sea\t2", "tale\t1"
     ]
-    J.top_titles_files(spark, *title_files, f"{scratch_dir}/top", n=4)
+    J.top_titles_files(spark, titles, f"{scratch_dir}/top", stop, delimiters, n=4)
     assert output_lines(f"{scratch_dir}/top") == ["fox\t4", "red\t3", "sea\t2", "tale\t1"]
-    J.top_title_statistics_files(spark, *title_files, f"{scratch_dir}/stats", n=7)
+    J.top_title_statistics_files(spark, titles, f"{scratch_dir}/stats", stop, delimiters, n=7)
     assert output_lines(f"{scratch_dir}/stats") == ["Mean\t1", "Sum\t13", "Min\t1", "Max\t4", "Var\t2"]
     with pytest.raises(Exception):
-        J.title_count_files(spark, *title_files, f"{scratch_dir}/count")
-    J.title_count_files(spark, *title_files, f"{scratch_dir}/count", overwrite=True)
+        J.title_count_files(spark, titles, f"{scratch_dir}/count", stop, delimiters)
+    J.title_count_files(spark, titles, f"{scratch_dir}/count", stop, delimiters, overwrite=True)
     with pytest.raises(ValueError):
-        J.top_titles_files(spark, *title_files, f"{scratch_dir}/never", n=0)
+        J.top_titles_files(spark, titles, f"{scratch_dir}/never", stop, delimiters, n=0)
     assert not os.path.exists(f"{scratch_dir}/never")
 
 
+def test_built_in_stop_words_and_delimiters(spark, scratch_dir, title_files):
+    J.title_count_files(spark, title_files[0], f"{scratch_dir}/count")
+    assert output_lines(f"{scratch_dir}/count") == [
+        "end\t1", "film\t1", "fox\t4", "ocean's\t1", "red\t3", "sea\t2", "tale\t1"
+    ]
+    J.top_titles_files(spark, title_files[0], f"{scratch_dir}/top", n=1)
+    assert output_lines(f"{scratch_dir}/top") == ["fox\t4"]
+    J.top_title_statistics_files(spark, title_files[0], f"{scratch_dir}/stats", n=2)
+    assert output_lines(f"{scratch_dir}/stats")[:2] == ["Mean\t3", "Sum\t7"]
+
+
+def test_a_file_read_in_many_splits_gives_the_same_lines(spark, scratch_dir):
+    lines = [f"{i} " + "x" * (i * 37 % 90) for i in range(400)]
+    write(f"{scratch_dir}/in/b.txt", "\n".join(lines[150:]) + "\n")
+    write(f"{scratch_dir}/in/a.txt", "\r\n".join(lines[:150]))
+    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        numbered = read_numbered_lines(spark, f"{scratch_dir}/in")
+        assert numbered.select("line").rdd.getNumPartitions() > 1
+        assert [(r.line_id, r.line) for r in numbered.orderBy("line_id").collect()] == list(enumerate(lines, 1))
+        assert J.count_title_words(spark, f"{scratch_dir}/in").where("count = 1").count() >= 400
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_link_jobs_from_files(spark, scratch_dir):
     write(f"{scratch_dir}/links/a.txt", "1: 2 3 3\n2: 3 4\n3: 4\n5: 5\n")
     write(f"{scratch_dir}/links/b.txt", "6:\n7: 2 9\n\n1: 4\n8: x\n")

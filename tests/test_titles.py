@@ -8,10 +8,8 @@ from linetally.operators.relational import integer_stats, top_k
 from linetally.plans import titles as T
 from linetally.sources.textio import read_count_file
 
-# The default delimiter set: space, tab and these punctuation characters.
-DEFAULT_DELIMITERS = " \t,.;?!-_:[]@(){}*/" + LINE_ENDS
-# The default stop words.
-DEFAULT_STOP_WORDS = ["the", "a", "an", "and", "of", "to", "in", "am", "is", "are", "at", "not"]
+DEFAULT_DELIMITERS = T.DEFAULT_DELIMITERS + LINE_ENDS
+DEFAULT_STOP_WORDS = T.DEFAULT_STOP_WORDS
 
 EXAMPLE = [
     "The_Red_Fox",
@@ -180,3 +178,15 @@ def test_line_quality_join_path_matches_inline_path(spark, monkeypatch):
     empty_stop = spark.createDataFrame([], "line_no bigint, word string")
     monkeypatch.undo()
     assert rows(T.title_line_quality(lines, empty_stop, DEFAULT_DELIMITERS)) == [("titles.txt", 8, 1, 3, 0, 1)]
+
+
+def test_stop_word_entries_are_kept_as_written(spark):
+    lines = spark.createDataFrame([(1, "The"), (2, "of "), (3, "of "), (4, ""), (5, None)], "line_no long, word string")
+    assert sorted(r.word for r in T.stop_word_list(lines).collect()) == ["", "The", "of "]
+
+
+def test_neighbouring_words_and_their_lift(spark):
+    lines = spark.createDataFrame([(1, "red fox the red fox"), (2, "Red sea"), (3, "fox"), (4, None)], "line_id long, text string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    got = sorted(tuple(r) for r in T.title_word_pairs(lines, stop, DEFAULT_DELIMITERS).collect())
+    assert got == [("red", "fox", 2, 1.0), ("red", "sea", 1, 1.0)]

@@ -101,23 +101,52 @@ def test_pairs_merge_after_space_removal(parsed):
 
 
 @pytest.mark.parametrize(
-    "clock, fmt, expected",
+    "column, clock, expected",
     [
-        ("visit_ts_hm", V.REPORT_TIME_FORMAT, [
+        ("visit_ts_hm", "hour_minute", [
             "DELEON ANA M\t10/05/2009 09:15\t10/05/2009 14:05\t4",
             "KIM JO \t10/05/2009 14:30\t10/05/2009 14:30\t1",
         ]),
-        ("visit_ts_mh", V.REPORT_TIME_FORMAT, [
+        ("visit_ts_mh", "minute_hour", [
             "DELEON ANA M\t10/05/2009 14:05\t10/05/2009 09:15\t4",
             "KIM JO \t10/06/2009 14:06\t10/06/2009 14:06\t1",
         ]),
     ],
 )
-def test_visitor_report_under_both_clocks(parsed, clock, fmt, expected):
-    stats = V.visitor_stats(V.with_times(V.with_labels(V.sample_records(parsed, 100))), clock)
-    if clock == "visit_ts_mh":
-        fmt = V.MINUTE_FIRST_REPORT_FORMAT
-    assert sorted(r.line for r in V.report_lines(stats, fmt).collect()) == expected
+def test_visitor_report_under_both_clocks(parsed, column, clock, expected):
+    stats = V.visitor_stats(V.with_times(V.with_labels(V.sample_records(parsed, 100))), column)
+    assert sorted(r.line for r in V.report_lines(stats, clock).collect()) == expected
+
+
+@pytest.fixture()
+def new_york(spark):
+    """A session zone in which 2009-03-08 02:30 never happened."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_times_do_not_depend_on_the_session_zone(spark, new_york):
+    stats = spark.sql("select 'A' visitor, timestamp_ntz'2009-03-08 02:30:00' first_visit, timestamp_ntz'2009-03-08 02:45:00' last_visit, 2L visits")
+    assert V.report_lines(stats).first().line == "A\t03/08/2009 02:30\t03/08/2009 02:45\t2"
+    line = record_line(["KIM", "JO", "", "Y", "3/8/2009 2:30", "", "HOST", "ONE"])
+    arrived = spark.sql("select 1L line_id, 'b' batch_file, timestamp_ntz'2009-04-17 02:45:00' ingest_ts").withColumn("line", F.lit(line))
+    assert [r.days_late for r in V.late_visit_lines(arrived).collect()] == [40]
+
+
+def test_hosts_by_records_and_cancellations(spark, scratch_dir):
+    visit_lines(spark, [record_line(r) for r in EXAMPLE]).write.parquet(f"{scratch_dir}/visit_lines.parquet")
+    assert [tuple(r) for r in V.top_visitees(spark, scratch_dir).collect()] == [("HOST TWO", 3), ("HOST ONE", 3)]
+    assert sorted(tuple(r) for r in V.host_cancellations(spark, scratch_dir).collect()) == [("HOST ONE", 3, 0), ("HOST TWO", 3, 2)]
+
+
+def test_cohorts_follow_the_first_visit(spark):
+    visits = [("a", "2009-01-31"), ("a", "2009-02-01"), ("a", "2009-02-09"), ("b", "2009-01-02"), ("b", "2010-01-01"), ("c", "2009-02-03"), ("d", None)]
+    rows = spark.createDataFrame([(*v, False) for v in visits] + [("c", "2008-01-01", True)], "visitor string, day string, cancelled boolean")
+    got = V.visitor_cohorts(rows.withColumn("visit_ts_hm", F.col("day").cast("timestamp_ntz")))
+    assert sorted((str(r.cohort_month), *r[1:]) for r in got.collect()) == [
+        ("2009-01-01", 0, 2, 2), ("2009-01-01", 1, 1, 2), ("2009-01-01", 12, 1, 2), ("2009-02-01", 0, 1, 1)
+    ]
 
 
 @pytest.mark.parametrize(
