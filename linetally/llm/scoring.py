@@ -1,92 +1,128 @@
 """Scoring documents by how much better a target model predicts them than a background model.
 
-Two word-pair models are counted in one pass over all documents: one from the target
-documents, one from everything. They share a vocabulary, in which each word and each
-pair of neighbouring words has a numbered slot given by its hash. And they are matched: the
+Both models are word-pair models in which the word before speaks through its class: the
+probability of a word is that of its class after the class before, times its share of
+its class. A word's class follows from its ending, so the pairs of classes form a table of
+fixed size that every task can hold. The words themselves are one shared vocabulary that
+grows with the corpus: their counts stay in a distributed table, and each block of
+documents fetches the counts of just the words that occur in it.
+
+One model counts the target documents, the other everything. They are matched: the
 background counts are thinned to the target's number of words, as if so many words had
-been drawn from all documents, so neither model knows more rare pairs by its size alone.
-A document's score is the mean difference of the two losses per word;
-the lower, the more it resembles the target.
-
-The models have a fixed size (``WORD_SLOTS`` and ``PAIR_SLOTS``), whatever the corpus holds,
-and reach every task as a whole. Their counts come from all documents.
+been drawn from all documents, so neither model knows more rare words by its size alone.
+A document's score is the mean difference of the two losses per word; the lower, the
+more it resembles the target.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.llm.tables import SPACE
 from linetally.operators.relational import bounded_broadcast
 
-WORD_SLOTS = 1 << 18
-PAIR_SLOTS = 1 << 20
+# Classes of words; class 0 stands for the beginning of a text.
+CLASSES = 256
+ENDING = 3  # bytes of a word that decide its class
+
+MARKS = b".,;:!?()\"'"
 
-# How many words' worth of belief the single-word model lends to a pair's probability.
+# How many words' worth of belief a class's overall frequency lends to its probability after another.
 SMOOTHING = 50.0
 
-START = 0x9E3779B97F4A7C15  # stands for the word before a text's first one
+# Words of a block, on average: the documents that one task scores at a time.
+BLOCK_WORDS = 2_500_000
 
 
-def word_hashes(text: str) -> np.ndarray:
+def word_class(word: bytes) -> int:
     import xxhash
 
-    words = text.encode().lower().split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return 1 + xxhash.xxh64_intdigest(word[-ENDING:]) % (CLASSES - 1)
 
 
-def slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its own slot, that of the word before it, and that of the pair."""
-    before = np.concatenate([[np.uint64(START)], hashes[:-1]]) if len(hashes) else hashes
-    pairs = (before * np.uint64(0xC2B2AE3D27D4EB4F) ^ hashes) * np.uint64(0x165667B19E3779F9)
-    pair_bits = np.uint64(64 - (PAIR_SLOTS.bit_length() - 1))
-    cut = np.uint64(WORD_SLOTS - 1)
-    return (hashes & cut).astype(np.int64), (before & cut).astype(np.int64), (pairs >> pair_bits).astype(np.int64)
+class _Numbers(dict):
+    """The number of each word met so far; marks around a word don't count."""
 
+    def __init__(self):
+        super().__init__()
+        self.distinct: dict[bytes, int] = {}
 
-@dataclass
-class PairModel:
-    """Counts of words and pairs, and the loss they give each word after the one before it.
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = self.distinct.setdefault(word.strip(MARKS) or word, len(self.distinct))
+        return number
 
-    ``share`` is the part of the counted occurrences that the model keeps.
-    """
 
-    words: np.ndarray
-    contexts: np.ndarray
-    pairs: np.ndarray
-    share: float
+class Words:
+    """The words of several texts, one after another.
 
-    def __post_init__(self):
-        self.total = float(self.words.sum(dtype=np.float64)) * self.share
+    ``word`` numbers each one among the ``distinct`` words, ``text`` tells its text, and
+    ``own`` and ``before`` are its class and that of the word before it.
+    """
 
-    def mean_loss(self, place: tuple[np.ndarray, np.ndarray, np.ndarray], counted: bool) -> float:
-        """The mean loss over a document's words; what it ``counted`` itself is taken out first.
+    def __init__(self, texts: list[str | None]):
+        numbers, parts = _Numbers(), [np.zeros(0, np.int64)]
+        for text in texts:
+            words = (text or "").encode().lower().split()
+            parts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+        self.lengths = np.array([len(part) for part in parts[1:]], np.int64)
+        self.word, self.distinct = np.concatenate(parts), list(numbers.distinct)
+        self.text = np.repeat(np.arange(len(texts)), self.lengths)
+        self.own = np.fromiter(map(word_class, self.distinct), np.int64, len(self.distinct))[self.word]
+        self.before = np.concatenate([[0], self.own[:-1]])[: len(self.own)]
+        self.before[(np.cumsum(self.lengths) - self.lengths)[self.lengths > 0]] = 0
+        self.pair = self.before * CLASSES + self.own
+
+    def hashes(self) -> np.ndarray:
+        import xxhash
+
+        return np.fromiter(map(xxhash.xxh64_intdigest, self.distinct), np.uint64, len(self.distinct)).view(np.int64)
+
+    def within_text(self, values: np.ndarray) -> np.ndarray:
+        """For each word, how many words of its text have the same value."""
+        keys = self.text * (int(values.max(initial=0)) + 1) + values
+        _, where, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        return counts[where]
+
+
+def thinned(counts: np.ndarray, keys: np.ndarray, share: float) -> np.ndarray:
+    """``share`` of the counts in whole numbers, rounded up or down by a fixed draw for each key."""
+    draw = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) / 2.0**24
+    return np.floor(counts * share + draw)
 
-        Otherwise rare words would speak for every model that has seen the document.
-        """
-        word, before, pair = (
-            thinned(table[slot] - counted * _occurrences(slot), slot, self.share)
-            for table, slot in zip((self.words, self.contexts, self.pairs), place, strict=True)
-        )
-        alone = (word + 1) / (max(self.total - self.share * counted * len(word), 0) + len(self.words))
-        return float(-np.log((pair + SMOOTHING * alone) / (before + SMOOTHING)).mean())
 
+@dataclass
+class ClassModel:
+    """How often each class follows each other one, and the ``share`` of all counts that the model keeps.
 
-def thinned(counts: np.ndarray, slot: np.ndarray, share: float) -> np.ndarray:
-    """``share`` of the counts in whole numbers, rounded up or down by a fixed draw for each slot."""
-    draw = (slot.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) / 2.0**24
-    return np.floor(counts * share + draw)
+    ``vocabulary`` is the number of distinct words that both models share.
+    """
 
+    pairs: np.ndarray
+    share: float
+    vocabulary: int
+
+    def losses(self, words: Words, counts: np.ndarray, keys: np.ndarray, own: dict[str, np.ndarray], counted: np.ndarray) -> np.ndarray:
+        """The loss of each word. ``counts`` has how often the model saw each distinct word.
 
-def _occurrences(slot: np.ndarray) -> np.ndarray:
-    """For each entry, how many entries are equal to it."""
-    _, where, counts = np.unique(slot, return_inverse=True, return_counts=True)
-    return counts[where]
+        What a ``counted`` text itself contributed (``own``) is taken out first. Otherwise
+        rare words would speak for every model that has seen the document.
+        """
+        table = self.pairs.reshape(CLASSES, CLASSES)
+        pair = self.share * (self.pairs[words.pair] - counted * own["pair"])
+        before = self.share * (table.sum(axis=1)[words.before] - counted * own["before"])
+        alike = self.share * (table.sum(axis=0)[words.own] - counted * own["own"])
+        total = self.share * (self.pairs.sum() - counted * words.lengths[words.text])
+        word = thinned(counts[words.word] - counted * own["word"], keys[words.word], self.share)
+        of_class = (pair + SMOOTHING * (alike + 1) / (total + CLASSES)) / (before + SMOOTHING)
+        in_class = (word + 1) / ((np.maximum(alike, word) + 1) * (1 + self.vocabulary / max(self.share * self.pairs.sum(), 1)))
+        return -np.log(of_class * in_class)
 
 
 def _with_targets(docs: DataFrame, targets: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -98,43 +134,37 @@ def _with_targets(docs: DataFrame, targets: DataFrame, id_col: str, text_col: st
     )
 
 
-def count_words(marked: DataFrame) -> DataFrame:
-    """``slot, everything, target``: how often each slot occurs in all documents and in the chosen ones.
+def matched_models(marked: DataFrame) -> tuple[ClassModel, ClassModel]:
+    """The target and the background model, their class pairs counted over all documents.
 
-    Slots of words come first, then those of words that stand before another, then pairs.
-    Each task adds up its own documents before anything is exchanged.
+    Each task adds up its own documents, so at most ``CLASSES`` squared rows leave it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2 * WORD_SLOTS + PAIR_SLOTS), np.int64)
+        counts = np.zeros((2, CLASSES * CLASSES), np.int64)
         for batch in batches:
-            for text, chosen in zip(batch.column(0), batch.column(1), strict=True):
-                word, before, pair = slots(word_hashes(text.as_py() or ""))
-                for place in (word, WORD_SLOTS + before, 2 * WORD_SLOTS + pair):
-                    for row in (0, 1) if chosen.as_py() else (0,):
-                        np.add.at(counts[row], place, 1)
+            words, chosen = Words(batch.column(0).to_pylist()), np.array(batch.column(1).to_pylist(), bool)
+            counts[0] += np.bincount(words.pair, minlength=CLASSES * CLASSES)
+            counts[1] += np.bincount(words.pair[chosen[words.text]], minlength=CLASSES * CLASSES)
         used = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array(counts[0][used]), pa.array(counts[1][used])], ["slot", "everything", "target"]
-        )
-
-    counted = marked.select("text", "chosen").mapInArrow(run, "slot int, everything long, target long")
-    return counted.groupBy("slot").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target"))
-
-
-def matched_models(counts: DataFrame) -> tuple[PairModel, PairModel]:
-    """The target and the background model from the rows of ``count_words``, of which there are only so many."""
-    table, tables = counts.toArrow(), []
-    for column in ("target", "everything"):
-        whole = np.zeros(2 * WORD_SLOTS + PAIR_SLOTS, np.float32)
-        whole[table.column("slot").to_numpy()] = table.column(column).to_numpy()
-        tables.append(whole)
-    size, every = (float(t[:WORD_SLOTS].sum(dtype=np.float64)) for t in tables)
-    target, background = (
-        PairModel(*np.split(t, [WORD_SLOTS, 2 * WORD_SLOTS]), share)
-        for t, share in zip(tables, (1.0, size / every if every else 1.0), strict=True)
-    )
-    return target, background
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *counts[:, used])], ["pair", "everything", "target"])
+
+    counted = marked.select("text", "chosen").mapInArrow(run, "pair long, everything long, target long")
+    table = counted.groupBy("pair").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target")).toArrow()
+    every, target = np.zeros((2, CLASSES * CLASSES))
+    every[table["pair"].to_numpy()], target[table["pair"].to_numpy()] = table["everything"].to_numpy(), table["target"].to_numpy()
+    words = marked.select(F.explode(F.split(F.lower("text"), SPACE + "+")).alias("word"))
+    vocabulary = words.agg(F.approx_count_distinct(F.btrim("word", F.lit(MARKS.decode())))).first()[0]
+    return ClassModel(target, 1.0, vocabulary), ClassModel(every, target.sum() / max(every.sum(), 1), vocabulary)
+
+
+def _count_block(block: pa.Table) -> pa.Table:
+    """How often each word occurs in a block's documents, and in its target documents."""
+    words, chosen = Words(block["text"].to_pylist()), np.array(block["chosen"].to_pylist(), bool)
+    n = len(words.distinct)
+    every, target = np.bincount(words.word, minlength=n), np.bincount(words.word[chosen[words.text]], minlength=n)
+    part = pa.array(np.full(n, block["block"][0].as_py(), np.int64))
+    return pa.table({"block": part, "word": words.hashes(), "everything": every, "target": target})
 
 
 def score_documents(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,27 +172,31 @@ def score_documents(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id",
 
     ``targets`` lists the ids of the target documents. Losses are means per word, in nats; a
     text without words, or null, has none. A document's own words don't count towards the
-    models that score it. With no target documents all losses are equal.
+    models that score it. With no target documents the target model knows no word, and
+    neither does the background model, thinned to match: all differences are 0.
     """
     marked = _with_targets(docs, targets, id_col, text_col)
-    target, background = matched_models(count_words(marked))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, first, second = [], [], []
-            for text, chosen in zip(batch.column(1), batch.column(2), strict=True):
-                place = slots(word_hashes(text.as_py() or ""))
-                n = len(place[0])
-                counts.append(n)
-                first.append(target.mean_loss(place, chosen.as_py()) if n else None)
-                second.append(background.mean_loss(place, True) if n else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(first, pa.float64()), pa.array(second, pa.float64())],
-                ["doc_id", "n_words", "target_loss", "background_loss"],
-            )
+    target, background = matched_models(marked)
+    blocks = math.ceil(background.pairs.sum() / BLOCK_WORDS) or 1
+    dealt = marked.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    counted = dealt.groupBy("block").applyInArrow(_count_block, "block long, word long, everything long, target long")
+    same = Window.partitionBy("word")
+    known = counted.select("block", "word", *[F.sum(c).over(same).alias(c) for c in ("everything", "target")])
+
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+        words, chosen = Words(block["text"].to_pylist()), np.array(block["chosen"].to_pylist(), bool)
+        keys, order = words.hashes(), np.argsort(counts["word"].to_numpy())
+        places = order[np.searchsorted(counts["word"].to_numpy(), keys, sorter=order)]
+        own = {name: words.within_text(getattr(words, name)) for name in ("word", "pair", "before", "own")}
+        empty, means = words.lengths == 0, []
+        for model, column, seen in ((target, "target", chosen[words.text]), (background, "everything", True)):
+            losses = model.losses(words, counts[column].to_numpy()[places], keys, own, np.asarray(seen, np.int64))
+            sums = np.bincount(words.text, losses, len(block))
+            means.append(pa.array(sums / np.maximum(words.lengths, 1), mask=empty))
+        return pa.table({"doc_id": block["doc_id"], "n_words": words.lengths, "target_loss": means[0], "background_loss": means[1]})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = marked.mapInArrow(
-        run, f"doc_id {kind}, n_words long, target_loss double, background_loss double"
+    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, n_words long, target_loss double, background_loss double"
     )
     return scored.withColumn("loss_difference", F.col("target_loss") - F.col("background_loss"))

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from linetally.llm.scoring import SMOOTHING, WORD_SLOTS, score_documents, thinned
+from linetally.llm.scoring import CLASSES, SMOOTHING, score_documents, thinned, word_class
 from linetally.llm.tables import read_corpus
 
 
@@ -13,17 +13,20 @@ def plain_losses(texts, counted):
     """Mean loss of each text by the texts numbered ``counted``, its own words left out."""
     def counts(text):
         here = text.split()
-        return Counter(here), Counter([None, *here[:-1]]), Counter(zip([None, *here], here, strict=False))
+        classes = [word_class(w.encode()) for w in here]
+        before = [0, *classes[:-1]]
+        return Counter(here), Counter(classes), Counter(before), Counter(zip(before, classes, strict=True))
 
-    model = [sum((counts(texts[i])[k] for i in counted), Counter()) for k in range(3)]
-    out = []
+    model = [sum((counts(texts[i])[k] for i in counted), Counter()) for k in range(4)]
+    vocabulary, size, out = len({w for t in texts for w in t.split()}), model[0].total(), []
     for i, text in enumerate(texts):
-        own = counts(text)
-        words, before, pairs = (m - o if i in counted else m for m, o in zip(model, own, strict=True))
-        total = 0
-        for v, w in own[2].elements():
-            alone = (words[w] + 1) / (words.total() + WORD_SLOTS)
-            total -= math.log((pairs[v, w] + SMOOTHING * alone) / (before[v] + SMOOTHING))
+        words, classes, before, pairs = (m - o if i in counted else m for m, o in zip(model, counts(text), strict=True))
+        total, last = 0, 0
+        for w in text.split():
+            c = word_class(w.encode())
+            of_class = (pairs[last, c] + SMOOTHING * (classes[c] + 1) / (words.total() + CLASSES)) / (before[last] + SMOOTHING)
+            total -= math.log(of_class * (words[w] + 1) / ((classes[c] + 1) * (1 + vocabulary / size)))
+            last = c
         out.append(total / len(text.split()))
     return out
 
