@@ -38,7 +38,7 @@ MARKS = b".,;:!?()\"'"
 SMOOTHING = 50.0
 
 # Words of a block, on average: the documents that one task scores at a time.
-BLOCK_WORDS = 2_500_000
+BLOCK_WORDS = 1_000_000
 
 
 def word_class(word: bytes) -> int:
@@ -142,7 +142,7 @@ def matched_models(marked: DataFrame) -> tuple[ClassModel, ClassModel]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, CLASSES * CLASSES), np.int64)
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, len(whole), 1000)):
             words, chosen = Words(batch.column(0).to_pylist()), np.array(batch.column(1).to_pylist(), bool)
             counts[0] += np.bincount(words.pair, minlength=CLASSES * CLASSES)
             counts[1] += np.bincount(words.pair[chosen[words.text]], minlength=CLASSES * CLASSES)
