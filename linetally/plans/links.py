@@ -319,6 +319,29 @@ def page_components(parsed: DataFrame) -> DataFrame:
     return found.join(sizes, "component").select(F.col("node").alias("page_id"), F.col("component").alias("component_id"), "pages")
 
 
+def click_distance(parsed: DataFrame, league: DataFrame) -> DataFrame:
+    """``page_id, clicks``: the fewest links that lead from any league page to each page.
+
+    League pages of the graph have 0 clicks; pages that no path reaches have no row. Each
+    round follows the links of the pages found in the round before, so every link is
+    followed once. What a round finds is checkpointed to the shared folder.
+    """
+    ensure_checkpoint_dir(parsed.sparkSession)
+    links = link_edges(parsed).where("src != dst").select("src", "dst").distinct().checkpoint()
+    start = page_roles(parsed).select("page_id").join(league, "page_id", "left_semi")
+    found = start.distinct().withColumn("clicks", F.lit(0).cast("bigint")).checkpoint()
+    reached, clicks = found, 0
+    while not found.isEmpty():
+        clicks += 1
+        near = links.join(found.select(F.col("page_id").alias("src")), "src", "left_semi")
+        fresh = near.select(F.col("dst").alias("page_id")).distinct().join(reached, "page_id", "left_anti")
+        found = fresh.withColumn("clicks", F.lit(clicks).cast("bigint")).checkpoint()
+        reached = reached.union(found)
+        if clicks % 20 == 0:  # long paths would make a long plan
+            reached = reached.checkpoint()
+    return reached
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -444,6 +467,11 @@ def page_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_components(_parsed(spark, data_dir))
 
 
+def league_click_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clicks each page is away from the nearest league page: page_id, clicks."""
+    return click_distance(_parsed(spark, data_dir), _league(spark, data_dir))
+
+
 def write_page_ranks(top: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write ``score<TAB>page_id`` lines, highest first."""
     order = [F.round(F.log("score"), 9).desc(), F.col("page_id").desc()]
