@@ -93,6 +93,17 @@ def _histogram(keyed: DataFrame, lo: int, shift: int) -> dict[int, int]:
     return {r["b"]: r["c"] for r in rows}
 
 
+def in_fixed_share(percentage: int, seed: int = 42, id_col: str = "line_id") -> Column:
+    """Whether a row belongs to a sample of about ``percentage`` percent, by its own id alone.
+
+    No total is needed, so the choice can be made while rows still arrive; a smaller
+    percentage gives a subset.
+    """
+    check_percentage(percentage)
+    drawn = F.conv(F.substring(sample_hash(seed, id_col), 1, 8), 16, 10).cast("bigint")
+    return drawn * 100 < F.lit(percentage * 2**32)
+
+
 def bernoulli_sample(df: DataFrame, percentage: int, seed: int = 42, id_col: str = "line_id") -> DataFrame:
     """Keep each row independently with probability ``percentage / 100``, in one filter pass.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.ids import INT64_TOKEN, is_int64_token
 from linetally.operators.components import connected_components
-from linetally.operators.relational import bounded_broadcast, check_top_n, computed_once, count_smaller, top_k
+from linetally.operators.relational import bounded_broadcast, check_top_n, computed_once, count_smaller, top_k, top_k_per_group
 from linetally.operators.sketches import distinct_estimate, heavy_hitters
 from linetally.session import ensure_checkpoint_dir
 from linetally.sources.tables import read_table
@@ -146,6 +146,28 @@ def popularity_league(edges: DataFrame, league: DataFrame) -> DataFrame:
     return count_smaller(deg, "page_id", "in_degree", "rank")
 
 
+def related_pages(edges: DataFrame, league: DataFrame, n: int = 10) -> DataFrame:
+    """For each league page, the ``n`` pages whose sets of linking pages are most like its own.
+
+    page_id, related_id, shared (pages that link to both) and similarity (shared, divided by
+    the pages that link to either). Equal similarities go to the greater related_id. Only
+    links into the league are paired with the other links of their source, and the pairs
+    are counted before they are exchanged.
+    """
+    check_top_n(n)
+    links = edges.select("src", "dst").distinct()
+    linking = links.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    into_league = league_edges(links, league).select("src", F.col("dst").alias("page_id"))
+    both = into_league.join(links.withColumnRenamed("dst", "related_id"), "src").where("page_id != related_id")
+    shared = both.groupBy("page_id", "related_id").agg(F.count(F.lit(1)).alias("shared"))
+    sized = shared.join(linking.select(F.col("dst").alias("related_id"), F.col("n").alias("_theirs")), "related_id").join(
+        league_edges(linking, league).select(F.col("dst").alias("page_id"), F.col("n").alias("_own")), "page_id"
+    )
+    similarity = F.col("shared") / (F.col("_own") + F.col("_theirs") - F.col("shared"))
+    scored = sized.select("page_id", "related_id", "shared", similarity.alias("similarity"))
+    return top_k_per_group(scored, "page_id", "similarity", "related_id", n)
+
+
 # ---------------------------------------------------------------- summary
 
 
@@ -467,6 +489,12 @@ def page_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_components(_parsed(spark, data_dir))
 
 
+def league_related_pages(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each league page, the ``n`` pages most often linked by the same sources."""
+    check_top_n(n)
+    return related_pages(_edges(spark, data_dir), _league(spark, data_dir), n)
+
+
 def league_click_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each page is away from the nearest league page: page_id, clicks."""
     return click_distance(_parsed(spark, data_dir), _league(spark, data_dir))

@@ -32,7 +32,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from linetally.operators.relational import check_top_n
+from linetally.operators.relational import check_top_n, count_smaller
+from linetally.operators.sampling import check_percentage, in_fixed_share
 from linetally.plans import links as L
 from linetally.plans import titles as T
 from linetally.plans import visits as V
@@ -230,6 +231,41 @@ def run_orphan_pages_stream(
     return log
 
 
+LEAGUE_RANK_SCHEMA = StructType([StructField("page_id", LongType()), StructField("rank", LongType())])
+
+
+def run_league_rank_stream(
+    spark: SparkSession,
+    source: StreamSource,
+    league: DataFrame,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    trigger_once: bool = True,
+) -> ChangeLog:
+    """Keep the ranks of linked league pages current while adjacency lines arrive.
+
+    A page's rank also changes when others overtake it, so every batch ranks the whole
+    league anew from its stored in-degrees, at most one row a league page, and publishes
+    the ranks that moved. Malformed lines are appended to ``root/rejects``.
+    """
+    lines = _read_stream(spark, source, "link_lines", max_files_per_trigger)
+    linked = L.in_degree(L.league_edges(L.link_edges(L.parse_link_lines(lines)), league))
+    degrees = ChangeLog(f"{root}/league_in_degree", ["page_id"], ["in_degree"])
+    ranks = ChangeLog(f"{root}/league_ranks", ["page_id"], ["rank"])
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        degrees.write(changed, batch_id)
+        ranked = count_smaller(degrees.current(spark, before=batch_id + 1), "page_id", "in_degree")
+        # The ranks published before this batch (a replayed batch sees the same ones).
+        published = ranks.current(spark, LEAGUE_RANK_SCHEMA, before=batch_id)
+        ranks.write(ranked.join(published, ["page_id", "rank"], "left_anti"), batch_id)
+
+    q1 = _start(linked, root, "league_ranks", publish, trigger_once=trigger_once)
+    q2 = _start_rejects(L.link_line_rejects(lines), root, trigger_once)
+    _await([q1, q2], trigger_once)
+    return ranks
+
+
 # ---------------------------------------------------------------- visits
 
 VISITOR_STATS_SCHEMA = StructType(
@@ -267,6 +303,49 @@ def run_visitor_statistics_stream(
     return log
 
 
+SAMPLED_STATS = ["first_visit", "last_visit", "visits", "sampled_first", "sampled_last", "sampled_visits"]
+SAMPLED_STATS_SCHEMA = StructType(
+    [
+        *VISITOR_STATS_SCHEMA.fields,
+        StructField("sampled_first", TimestampNTZType()),
+        StructField("sampled_last", TimestampNTZType()),
+        StructField("sampled_visits", LongType()),
+    ]
+)
+
+
+def run_sampled_statistics_stream(
+    spark: SparkSession,
+    source: StreamSource,
+    root: str,
+    percentage: int = 90,
+    seed: int = 42,
+    max_files_per_trigger: int | None = None,
+    trigger_once: bool = True,
+) -> ChangeLog:
+    """Keep each visitor's statistics current, over all records and over a repeatable sample of them.
+
+    A root keeps the percentage and seed that it was started with: records counted
+    earlier are not drawn again.
+    """
+    check_percentage(percentage)
+    records = _visit_records(spark, source, max_files_per_trigger)
+    t = F.when(~F.col("cancelled"), F.col("visit_ts_hm"))
+    sampled = F.col("sampled")
+    stats = records.withColumn("sampled", in_fixed_share(percentage, seed)).groupBy("visitor").agg(
+        F.min(t).alias("first_visit"),
+        F.max(t).alias("last_visit"),
+        F.count(F.lit(1)).alias("visits"),
+        F.min(F.when(sampled, t)).alias("sampled_first"),
+        F.max(F.when(sampled, t)).alias("sampled_last"),
+        F.count_if(sampled).alias("sampled_visits"),
+    )
+    log = ChangeLog(f"{root}/sampled_stats", ["visitor"], SAMPLED_STATS)
+    q = _start(stats, root, "sampled_stats", lambda df, bid: log.write(df, bid), trigger_once=trigger_once)
+    _await([q], trigger_once)
+    return log
+
+
 def run_visit_pair_counts_stream(
     spark: SparkSession,
     source: StreamSource,
@@ -374,6 +453,14 @@ def orphan_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.current(spark, StructType([StructField("page_id", LongType())]))
 
 
+def league_rank_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League ranks maintained by a stream over the adjacency lines: page_id, rank."""
+    root = new_work_dir(spark, "league-rank-stream")
+    league = L.league_pages(read_table(spark, data_dir, "league_lines"))
+    log = run_league_rank_stream(spark, StreamSource.table(data_dir, "link_lines"), league, root)
+    return log.current(spark, LEAGUE_RANK_SCHEMA)
+
+
 def visitor_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-visitor statistics maintained by a stream over the visit lines."""
     root = new_work_dir(spark, "visitor-statistics-stream")
@@ -381,6 +468,16 @@ def visitor_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.current(spark, VISITOR_STATS_SCHEMA).where(F.col("first_visit").isNotNull())
 
 
+def visitor_statistics_sampled_stream(
+    spark: SparkSession, data_dir: str, percentage: int = 90, seed: int = 42
+) -> DataFrame:
+    """Visitor statistics from a stream over the visit lines, with those of a repeatable sample beside them."""
+    check_percentage(percentage)
+    root = new_work_dir(spark, "sampled-statistics-stream")
+    log = run_sampled_statistics_stream(spark, StreamSource.table(data_dir, "visit_lines"), root, percentage, seed)
+    return log.current(spark, SAMPLED_STATS_SCHEMA).where(F.col("first_visit").isNotNull())
+
+
 def visit_pair_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counts maintained by a stream over the visit lines: pair, count."""
     root = new_work_dir(spark, "visit-pair-counts-stream")

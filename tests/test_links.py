@@ -200,3 +200,23 @@ def test_distinct_page_estimate_within_two_percent(spark):
 def test_distinct_estimates_of_an_empty_graph_are_zero(spark):
     est = L.distinct_page_estimates(L.parse_link_lines(link_lines(spark, [""]))).collect()[0]
     assert (est.pages, est.linked_pages) == (0, 0)
+
+
+def test_related_pages(spark):
+    lines = ["1: 10 10 20 30", "2: 10 20", "3: 10 40", "4: 30", "10: 10", "5: 50"]
+    parsed = L.parse_link_lines(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"))
+    league = spark.createDataFrame([(10,), (50,), (99,)], "page_id long")
+    # Pages 1, 2, 3 and 10 link to page 10.
+    found = {tuple(r) for r in L.related_pages(L.link_edges(parsed), league).collect()}
+    assert found == {(10, 20, 2, 0.5), (10, 40, 1, 0.25), (10, 30, 1, 0.2)}
+    best = L.related_pages(L.link_edges(parsed), league, 1).collect()
+    assert [tuple(r) for r in best] == [(10, 20, 2, 0.5)]
+    with pytest.raises(ValueError, match="N must be"):
+        L.league_related_pages(spark, "no such folder", 0)
+
+
+def test_related_pages_ties_go_to_the_greater_page(spark):
+    parsed = L.parse_link_lines(spark.createDataFrame([(1, "1: 5 6 7 -8"), (2, "2: 5 6 7 -8")], "line_id long, line string"))
+    league = spark.createDataFrame([(5,)], "page_id long")
+    found = L.related_pages(L.link_edges(parsed), league, 2).collect()
+    assert {r.related_id for r in found} == {6, 7}

@@ -1,10 +1,12 @@
 """Streaming jobs: files arriving in a folder keep the published tables equal to a batch run."""
 
 import datetime as dt
+import hashlib
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -177,3 +179,41 @@ def test_change_log_snapshots_itself_and_replays_idempotently(spark, scratch_dir
     assert os.path.isdir(f"{scratch_dir}/log/snapshots/upto=1")
     assert rows(log.current(spark)) == [("a", 2), ("c", 5)]
     assert rows(log.current(spark, before=2)) == [("a", 2), ("b", 1)]
+
+
+def test_league_ranks_move_when_others_overtake(spark, scratch_dir):
+    inbox, root = f"{scratch_dir}/in", f"{scratch_dir}/state"
+    league = spark.createDataFrame([(1,), (2,), (3,), (9,)], "page_id long")
+    source = S.StreamSource(inbox)
+    drop_file(spark, inbox, "f1", [(1, "7: 1 1 2 8"), (2, "bad: x")], LINK_SCHEMA)
+    log = S.run_league_rank_stream(spark, source, league, root)
+    assert rows(log.current(spark)) == [(1, 1), (2, 0)]
+    # Only pages 2 and 3 gain links, yet page 1 falls from the top; the first file isn't counted again.
+    drop_file(spark, inbox, "f2", [(3, "8: 2 2 3 3 3 3")], LINK_SCHEMA)
+    log = S.run_league_rank_stream(spark, source, league, root)
+    assert rows(log.current(spark)) == [(1, 0), (2, 1), (3, 2)]
+    # A batch without league links leaves the ranks alone.
+    drop_file(spark, inbox, "f3", [(4, "8: 100")], LINK_SCHEMA)
+    assert rows(S.run_league_rank_stream(spark, source, league, root).current(spark)) == [(1, 0), (2, 1), (3, 2)]
+    assert rows(spark.read.parquet(f"{root}/rejects")) == [(2, "bad: x")]
+
+
+def test_sampled_statistics_beside_those_of_all_records(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    whole = {r.visitor: tuple(r)[1:] for r in V.visitor_statistics_all(spark, folder).collect()}
+    found = {p: S.visitor_statistics_sampled_stream(spark, folder, p).collect() for p in (0, 30, 100)}
+    for rows_ in found.values():
+        assert {r.visitor: (r.first_visit, r.last_visit, r.visits) for r in rows_} == whole
+    assert {tuple(r)[4:] for r in found[0]} == {(None, None, 0)}
+    assert all(tuple(r)[1:4] == tuple(r)[4:] for r in found[100])
+    # Draw the sample again, row by row.
+    drawn = {}
+    for r in V.visit_labels(spark, folder).collect():
+        if int(hashlib.md5(f"42:{r.line_id}".encode()).hexdigest()[:8], 16) * 100 < 30 * 2**32:
+            drawn[r.visitor] = drawn.get(r.visitor, 0) + 1
+    assert {r.visitor: r.sampled_visits for r in found[30]} == {v: drawn.get(v, 0) for v in whole}
+
+
+def test_sampled_statistics_reject_bad_percentages(spark):
+    with pytest.raises(ValueError, match="percentage"):
+        S.visitor_statistics_sampled_stream(spark, "no such folder", 101)
