@@ -217,6 +217,9 @@ def link_graph_summary(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- PageRank
 
+# A page's outgoing links are kept in parts of about this many.
+LINKS_PER_PART = 1_000_000
+
 
 def page_rank(
     parsed: DataFrame,
@@ -224,6 +227,7 @@ def page_rank(
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
     checkpoint_every: int = 10,
+    links_per_part: int = LINKS_PER_PART,
 ) -> DataFrame:
     """PageRank of every page id in the graph: page_id, score.
 
@@ -234,6 +238,8 @@ def page_rank(
 
     Each round is one join of the current scores with the weighted edge list, which
     stays partitioned by source in the executors' cache, and one aggregation by page.
+    The links of a source with more than ``links_per_part`` are split into parts that lie
+    in different partitions, and its score is sent to each of them.
     Scores are cached between rounds and written to the shared checkpoint folder
     every ``checkpoint_every`` rounds, so the lineage never grows past that many
     rounds and a lost executor is recomputed from the last written round.
@@ -248,19 +254,22 @@ def page_rank(
         "page_id", F.coalesce("out", F.lit(0.0)).alias("out")
     )
     nodes = nodes.checkpoint()
-    v = nodes.count()
+    v, most = nodes.agg(F.count(F.lit(1)), F.max("out")).first()
     if v == 0:
         return nodes.select("page_id", F.lit(0.0).alias("score"))
     # Edge weights pre-divided by the source's out-degree. The list is written once to
-    # the shared folder, then hash-partitioned by source and cached, so every round's
+    # the shared folder, then hash-partitioned by source and part and cached, so every round's
     # join reads it in place: only the scores and the contributions are shuffled.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.greatest(F.ceil(F.col("out") / links_per_part), F.lit(1)).cast("int")
+    # Without such a source, the scores lie where the join needs them and aren't sent at all.
+    keys = ["src", "part"] if most > links_per_part else ["src"]
     links = (
         weighted.join(nodes.select(F.col("page_id").alias("src"), "out"), "src")
-        .select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
+        .select("src", F.pmod(F.hash("dst"), parts).alias("part"), "dst", (F.col("w") / F.col("out")).alias("share"))
         .checkpoint()
-        .repartition(partitions, "src")
-        .sortWithinPartitions("src")
+        .repartition(partitions, *keys)
+        .sortWithinPartitions(*keys)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ranks = nodes.select("page_id", "out", F.lit(1.0 / v).alias("score")).checkpoint()
@@ -271,10 +280,13 @@ def page_rank(
         # One pass over the scores: every node emits itself (keeping its previous score
         # and out-degree) and one contribution per outgoing link; grouping by page adds
         # them up. The scores are referenced once, so the plan grows by one step per round.
-        joined = ranks.join(links, ranks["page_id"] == links["src"], "left")
+        sent = ranks.withColumnRenamed("page_id", "src")
+        if "part" in keys:
+            sent = sent.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        joined = sent.join(links, keys, "left")
         emitted = F.explode(
             F.array(
-                F.struct(F.col("page_id").alias("id"), F.lit(0.0).alias("c"), F.col("score").alias("prev"), F.col("out").alias("o")),
+                F.struct(F.col("src").alias("id"), F.lit(0.0).alias("c"), F.col("score").alias("prev"), F.col("out").alias("o")),
                 F.struct(
                     F.col("dst").alias("id"),
                     (F.col("share") * F.col("score")).alias("c"),

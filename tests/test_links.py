@@ -121,11 +121,12 @@ def brute_force_page_rank(edges, nodes, d=0.85, tol=1e-12):
         r = nxt
 
 
-def test_page_rank_matches_power_iteration(spark, parsed):
+@pytest.mark.parametrize("links_per_part", [L.LINKS_PER_PART, 1])
+def test_page_rank_matches_power_iteration(spark, parsed, links_per_part):
     edges = [(r.src, r.dst) for r in L.link_edges(parsed).collect()]
     nodes = {p for e in edges for p in e} | {r.src for r in parsed.collect()}
     expected = brute_force_page_rank(edges, nodes)
-    got = {r.page_id: r.score for r in L.page_rank(parsed, checkpoint_every=3).collect()}
+    got = {r.page_id: r.score for r in L.page_rank(parsed, checkpoint_every=3, links_per_part=links_per_part).collect()}
     assert set(got) == set(expected)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for p, s in expected.items():
