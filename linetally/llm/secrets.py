@@ -118,7 +118,7 @@ def find_secrets(text: str, hard_to_guess: float = HARD_TO_GUESS) -> list[tuple[
             value = m[1].rstrip(".,;:!?)")
             start, end = m.start(1), m.start(1) + len(value)
             # An ordinary word after "token" or "key" is prose; a secret mixes kinds of characters.
-            if len(value) < 6 or value.isalpha() or any(a < end and start < b for a, b in known):
+            if len(value) < 6 or value.isalpha() or any(a <= start and end <= b for a, b in known):
                 continue
             cost = guess_cost(value)
             if cost >= hard_to_guess:

@@ -30,6 +30,13 @@ def test_passwords_by_guess_cost():
     assert guess_cost("") == 0 and guess_cost("x9$Kq!vT2z") > 10 > guess_cost("Summer2010aaaa")
 
 
+def test_values_that_go_on_behind_a_known_form():
+    assert kinds("password: Summer9$Kq!vT2zR") == [("assign", "password: Summer9"), ("password", "Summer9$Kq!vT2zR")]
+    assert redacted("password: Summer9$Kq!vT2zR, then") == "password: [SECRET], then"
+    assert redacted(f"pwd: $q!{HEX}#Zr end") == "pwd: [SECRET] end"
+    assert kinds("password: Summer9Kq.vT2zR") == [("assign", "password: Summer9Kq.vT2zR")]
+
+
 def test_cost_is_the_least_over_all_segmentations():
     for value in ["aaab", "pass12", "the1and", "qwe2010", "zz1999z"]:
         best = math.inf
