@@ -27,12 +27,14 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 SHORTEST_ASSIGNED, SHORTEST_ACCESS_KEY = 6, 20
 
-# Words that announce a credential, what may join them to it, and the value.
+# Words that announce a credential, and what may join them to it. What follows the word is only
+# looked at, so that the search goes on right behind it: "secret passphrase: ..." has two such words.
 CREDENTIAL = re.compile(
     r"""(?<![A-Za-z])(?:pwd|pass(?:word|wd|phrase|code)?|credentials?|bearer|secret|token|private_?key|access_?key|api_?key)"""
-    r"""["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?([^\s"'<>]{6,})""",
+    r"""(?=["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?([^\s"'<>]{6}))""",
     re.ASCII | re.IGNORECASE,
 )
+CREDENTIAL_VALUE = re.compile(r"""[^\s"'<>]+""", re.ASCII)
 CREDENTIAL_HINTS = ("pwd", "pass", "credential", "bearer", "secret", "token", "key")
 
 # A value is a secret from this many guesses on, as a power of ten.
@@ -114,15 +116,21 @@ def find_secrets(text: str, hard_to_guess: float = HARD_TO_GUESS) -> list[tuple[
     known = [(start, end) for start, _, end, _ in found]
     out = [(start, KINDS[kind], end, value, guess_cost(text[value:end])) for start, kind, end, value in found]
     if any(word in lower for word in CREDENTIAL_HINTS):
+        reached = 0
         for m in CREDENTIAL.finditer(text):
-            value = m[1].rstrip(".,;:!?)")
-            start, end = m.start(1), m.start(1) + len(value)
+            start = m.start(1)
+            # No names inside a secret, and no value that is itself the name of the next one.
+            if m.start() < reached or CREDENTIAL.match(text, start):
+                continue
+            value = CREDENTIAL_VALUE.match(text, start)[0].rstrip(".,;:!?)")
+            end = start + len(value)
             # An ordinary word after "token" or "key" is prose; a secret mixes kinds of characters.
             if len(value) < 6 or value.isalpha() or any(a <= start and end <= b for a, b in known):
                 continue
             cost = guess_cost(value)
             if cost >= hard_to_guess:
                 out.append((start, "password", end, start, cost))
+                reached = end
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 
 

@@ -37,6 +37,13 @@ def test_values_that_go_on_behind_a_known_form():
     assert kinds("password: Summer9Kq.vT2zR") == [("assign", "password: Summer9Kq.vT2zR")]
 
 
+def test_several_names_before_one_value():
+    for names in ["secret passphrase: ", "bearer token: ", "secret token is ", "credentials: pwd=", "The secret access_key = '"]:
+        assert kinds(f"{names}x9$Kq!vT2zR") == [("password", "x9$Kq!vT2zR")], names
+    assert kinds("pwd: x9$Kq!pwd:vT2zR$w") == [("password", "x9$Kq!pwd:vT2zR$w")]
+    assert len(kinds("pass=" * 50_000)) <= 1  # a long run of names is passed over quickly
+
+
 def test_cost_is_the_least_over_all_segmentations():
     for value in ["aaab", "pass12", "the1and", "qwe2010", "zz1999z"]:
         best = math.inf
