@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.llm.words import WORDS
+
 # The kinds of span, in the order in which they are listed at the same place.
 KINDS = ("assign", "access", "hex", "password")
 
@@ -30,24 +32,25 @@ SHORTEST_ASSIGNED, SHORTEST_ACCESS_KEY = 6, 20
 # Words that announce a credential, and what may join them to it. What follows the word is only
 # looked at, so that the search goes on right behind it: "secret passphrase: ..." has two such words.
 CREDENTIAL = re.compile(
-    r"""(?<![A-Za-z])(?:pwd|pass(?:word|wd|phrase|code)?|credentials?|bearer|secret|token|private_?key|access_?key|api_?key)"""
+    r"""(?<![A-Za-z])(?:pwd|pass(?:word|wd|phrase|code)?|credentials?|(?:authorization["']?\x20*[:=]\x20*["']?)?bearer|secret|token|private_?key|access_?key|api_?key)"""
     r"""(?=["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?([^\s"'<>]{6}))""",
     re.ASCII | re.IGNORECASE,
 )
+ASSIGNMENT = re.compile("[:=]")
 CREDENTIAL_VALUE = re.compile(r"""[^\s"'<>]+""", re.ASCII)
 CREDENTIAL_HINTS = ("pwd", "pass", "credential", "bearer", "secret", "token", "key")
 
 # A value is a secret from this many guesses on, as a power of ten.
 HARD_TO_GUESS = 10.0
 
-# Words that passwords are commonly built from, the most common first.
+# Words that passwords are commonly built from, the most common first; all other words come after them.
 COMMON_WORDS = """password welcome admin login master dragon monkey letmein sunshine princess football baseball
 shadow superman batman michael jordan hello freedom whatever trust love secret summer winter spring autumn
 default changeme test guest root user qwerty access hunter killer soccer hockey ranger buster tiger thomas
 robert pepper ginger cookie flower computer internet server system orange purple yellow silver golden
 the and you that this with from have your for are not all""".split()
-WORD_COST = {w: math.log10(rank + 2) for rank, w in enumerate(COMMON_WORDS)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+WORD_COST = {w: math.log10(rank + 2) for rank, w in enumerate(dict.fromkeys(COMMON_WORDS + WORDS))}
+LONGEST_WORD = max(map(len, WORD_COST))
 
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 NEXT_KEYS = {pair for row in KEYBOARD_ROWS for pair in [*zip(row, row[1:], strict=False), *zip(row[1:], row, strict=False)]}
@@ -124,8 +127,9 @@ def find_secrets(text: str, hard_to_guess: float = HARD_TO_GUESS) -> list[tuple[
                 continue
             value = CREDENTIAL_VALUE.match(text, start)[0].rstrip(".,;:!?)")
             end = start + len(value)
-            # An ordinary word after "token" or "key" is prose; a secret mixes kinds of characters.
-            if len(value) < 6 or value.isalpha() or any(a <= start and end <= b for a, b in known):
+            # Without a colon or equals sign, letters alone after "token" or "secret" are prose.
+            prose = value.isalpha() and not ASSIGNMENT.search(text, m.start(), start)
+            if len(value) < 6 or prose or any(a <= start and end <= b for a, b in known):
                 continue
             cost = guess_cost(value)
             if cost >= hard_to_guess:

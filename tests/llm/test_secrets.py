@@ -44,6 +44,14 @@ def test_several_names_before_one_value():
     assert len(kinds("pass=" * 50_000)) <= 1  # a long run of names is passed over quickly
 
 
+def test_letters_alone():
+    letters = "kqzvxwjhbnmtrplf"
+    for name in ["pwd=", "passphrase: ", "Authorization: Bearer ", '"authorization": "bearer ', "bearer: "]:
+        assert kinds(name + letters) == [("password", letters)], name
+    for prose in ["pwd: international", "passphrase: required", "Bearer: authentication", "the secret is unbelievably", "a token kqzvxwjhbnmtrplf"]:
+        assert kinds(prose) == [], prose
+
+
 def test_cost_is_the_least_over_all_segmentations():
     for value in ["aaab", "pass12", "the1and", "qwe2010", "zz1999z"]:
         best = math.inf
