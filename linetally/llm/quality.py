@@ -1,19 +1,23 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Word, symbol, line and repetition counts of each document give a few measures, and a
-document is rejected when a measure exceeds its cutoff. A cutoff is used only if the
-labelled documents prove it safe: for each stratum, rule and candidate cutoff, an exact
-binomial test asks how likely so few rejections among the good documents would be if
-the true share of wrongly rejected ones were above the limit. All tests together err
-with probability ``RISK`` at most (Bonferroni), the limit is divided among the rules, and
-each rule takes the strictest cutoff that passes. A stratum with too few labels to prove
-anything gets no cutoffs and so loses no documents by them.
+document is rejected when a measure exceeds its cutoff. Cutoffs are used only if the
+labelled documents prove them safe together. In each stratum they are tightened in a fixed
+order, one rule at a time, from lenient to strict. At each step an exact binomial test asks
+how likely so few rejections among the good documents, by any rule, would be if the true
+share of wrongly rejected ones were above the limit. The first step that fails ends the
+stratum's tests, so its steps need not share the risk of an error; only the strata divide
+``RISK`` (Bonferroni). A stratum with too few labels to prove anything gets no cutoffs and
+so loses no documents by them; with four strata, some 220 good labels are enough.
 
 Everything here is built-in Spark expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +30,17 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 # Largest share of a stratum's good documents that all rules together may reject, and the
-# probability that some certified cutoff breaks its part of it.
+# probability that the certified cutoffs of some stratum break it.
 FALSE_REJECTIONS = 0.02
 RISK = 0.05
 
-# Measures (per 1000 words or lines) and their candidate cutoffs, from lenient to strict.
+# Measures (per 1000 words or lines) and their candidate cutoffs, from lenient to strict. The rules
+# are tightened in this order; repetition comes last, as good texts have it the most.
 CUTOFFS = {
     "symbols": [500, 300, 200, 100, 50, 20],
+    "word_length": [15_000, 12_000, 10_000, 9_000, 8_000, 7_000],
     "repeated_words": [290, 250, 200, 150, 100, 50],
     "repeated_lines": [500, 400, 300, 200, 100, 50],
-    "word_length": [15_000, 12_000, 10_000, 9_000, 8_000, 7_000],
 }
 
 
@@ -134,16 +139,19 @@ def certified_cutoffs(
 
     ``good`` holds the counts of documents labelled good.
     """
-    rules = measures()
-    limit = false_rejections / len(rules)
-    candidates = [(rule, c) for rule, cutoffs in CUTOFFS.items() for c in cutoffs]
-    over = [F.count_if(rules[rule] > c).alias(f"{rule}_{c}") for rule, c in candidates]
-    counted = good.groupBy(F.col(stratum_col).alias("stratum")).agg(F.count(F.lit(1)).alias("n"), *over)
-    tests = counted.withColumn("tests", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))) * len(candidates))
+    rules, current, steps = measures(), {}, {}
+    for level in zip(*CUTOFFS.values(), strict=True):
+        for rule, cutoff in zip(CUTOFFS, level, strict=True):
+            current[rule] = rules[rule] > cutoff
+            steps[rule, cutoff] = reduce(or_, current.values())
+    rejected = [F.count_if(by_any).alias(f"{rule}_{c}") for (rule, c), by_any in steps.items()]
+    counted = good.groupBy(F.col(stratum_col).alias("stratum")).agg(F.count(F.lit(1)).alias("n"), *rejected)
+    tests = counted.withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))))
     chosen = []
     for rule, cutoffs in CUTOFFS.items():
+        # Each step rejects all that the steps before it do, so none passes after the first failure.
         safe = [
-            F.when(at_most_probability(F.col(f"{rule}_{c}"), F.col("n"), limit) <= F.lit(risk) / F.col("tests"), F.lit(c))
+            F.when(at_most_probability(F.col(f"{rule}_{c}"), F.col("n"), false_rejections) <= F.lit(risk) / F.col("strata"), F.lit(c))
             for c in cutoffs
         ]
         chosen.append(F.least(*safe).alias(f"{rule}_cutoff"))

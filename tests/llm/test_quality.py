@@ -47,13 +47,26 @@ SCHEMA = "doc_id long, stratum string, n_words long, word_chars long, n_symbols
 
 
 def test_cutoffs_need_proof(spark):
-    # 6000 good documents, 40 of them with symbols; and a stratum with too few to prove anything.
+    # 6000 good documents, 40 of them with symbols, well below the limit; and a stratum with too few to prove anything.
     good = [row(i, "a", 15 if i < 40 else 0) for i in range(6000)] + [row(i, "b", 0) for i in range(30)]
     got = {r.stratum: r for r in certified_cutoffs(spark.createDataFrame(good, SCHEMA)).collect()}
-    assert got["a"].symbols_cutoff == 200 and got["a"].repeated_lines_cutoff == 50
+    assert got["a"].symbols_cutoff == 20 and got["a"].repeated_lines_cutoff == 50
     assert got["b"].symbols_cutoff is None and got["b"].word_length_cutoff is None
 
 
+def test_rules_share_one_limit(spark):
+    # In "a" 2.3% have symbols; in "b" 0.9% have symbols and other 0.9% repeated lines, too many together for a proof.
+    good = [row(i, "a", 15 if i < 140 else 0) for i in range(6000)]
+    good += [(*row(i, "b", 15 if i < 54 else 0)[:6], 2 if 54 <= i < 108 else 0, 0) for i in range(6000)]
+    # With four strata, 220 good documents prove that none of them is rejected; 210 do not.
+    good += [row(i, "c", 0) for i in range(220)] + [row(i, "d", 0) for i in range(210)]
+    got = {r.stratum: r for r in certified_cutoffs(spark.createDataFrame(good, SCHEMA)).collect()}
+    assert (got["a"].symbols_cutoff, got["a"].repeated_lines_cutoff) == (200, 300)
+    assert (got["b"].symbols_cutoff, got["b"].repeated_lines_cutoff) == (50, 200)
+    assert (got["c"].symbols_cutoff, got["c"].repeated_lines_cutoff) == (20, 50)
+    assert got["d"].symbols_cutoff is None and got["d"].repeated_lines_cutoff is None
+
+
 def test_judgement_and_odd_rows(spark):
     prose = " ".join(f"w{i}" for i in range(40))
     rows = [(i, f"{prose} {i}", "a") for i in range(2500)]
