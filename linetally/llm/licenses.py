@@ -32,11 +32,25 @@ TEMPLATES = {
         compliance with the license""",
     "gpl-notice": """<2> is free software you can redistribute it and or modify it under the terms of the gnu [<1>] general
         public license as published by the free software foundation""",
-    "gpl-statement": "is licensed under the [gnu] [lesser] general public license [version <2>]",
-    "mit-statement": "is licensed under the [terms of the] mit license",
-    "apache-statement": "is licensed under the apache license [version <2>]",
+    "gpl-statement": "[is] licensed under the [gnu] [lesser] general public license [version <2>]",
+    "mit-statement": "[is] licensed under the [terms of the] mit license",
+    "apache-statement": "[is] licensed under the apache license [version <2>]",
+    "agpl-statement": "[is] licensed under the [gnu] affero general public license [version <2>]",
+    "bsd-statement": """[is] licensed under the [terms of the] [new] [modified] [revised] [simplified] [2 clause] [3 clause] bsd
+        [2 clause] [3 clause] license""",
+    "isc-statement": "[is] licensed under the [terms of the] isc license",
+    "mpl-statement": "[is] licensed under the [terms of the] mozilla public license [version <2>]",
+    "epl-statement": "[is] licensed under the [terms of the] eclipse public license [version <2>]",
 }
 
+# The Creative Commons family, by short name, full name or address, in words with a space before each.
+CREATIVE_COMMONS = re.compile(
+    rb"((?: is)? licensed under(?: an?| the)?)?(?: (?:cc|creative commons|creativecommons org licenses)"
+    rb" (?:by|attribution)( nc| non ?commercial)?(?:( sa| share ?alike)|( nd| no ?deriv(?:ative)?s))?"
+    rb"|( cc0| cc zero| creative commons zero| creativecommons org publicdomain zero))"
+    rb"(?:(?: international| unported| generic)?(?: public)?(?: licen[sc]e)?(?: version| v)? v?([1-4]) ([05]))?(?= )"
+)
+
 # Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -102,12 +116,35 @@ def phrase_places(joined: bytes, phrase: bytes) -> Iterator[int]:
         passed, at = at, joined.find(wanted, at + 1)
 
 
+def creative_commons(joined: bytes) -> Iterator[tuple[str, bool, int, int]]:
+    """The places of Creative Commons licences in ``joined``, labelled like "cc-by-nc-4.0"."""
+    if b" cc" not in joined and b" creative" not in joined:
+        return
+    passed = number = 0
+    for m in CREATIVE_COMMONS.finditer(joined):
+        statement, nc, sa, nd, zero, major, minor = m.groups()
+        if m[0] == b" cc by" and not statement:
+            continue  # may be about a copied letter
+        label = "cc0" if zero else "cc-by" + "-nc" * bool(nc) + "-sa" * bool(sa) + "-nd" * bool(nd)
+        if major:
+            label += f"-{major.decode()}.{minor.decode()}"
+        number += joined.count(b" ", passed, m.start())
+        passed = m.start()
+        yield label, False, number, m[0].count(b" ")
+
+
 @lru_cache(1)
 def _compiled() -> list[tuple[str, bytes, Template]]:
     made = {label: Template(markup) for label, markup in TEMPLATES.items()}
     return [(label, b" ".join(t.anchor), t) for label, t in made.items()]
 
 
+def _within(place: tuple[str, bool, int, int], other: tuple[str, bool, int, int]) -> bool:
+    """Whether ``place`` is part of a longer wording, as a short statement is of a notice."""
+    (_, _, first, words), (_, by_name, start, length) = place, other
+    return not by_name and words < length and start <= first and first + words <= start + length
+
+
 def find_licenses(text: str) -> tuple[int, list[tuple[str, bool, int, int]]]:
     """The number of words and all places as (label, by name, first word, words)."""
     words = words_of(text)
@@ -115,6 +152,7 @@ def find_licenses(text: str) -> tuple[int, list[tuple[str, bool, int, int]]]:
     for name, label in NAMES.items():
         phrase = name.encode()
         found += [(label, True, at, phrase.count(b" ") + 1) for at in phrase_places(joined, phrase)]
+    found += creative_commons(joined)
     for label, phrase, template in _compiled():
         for at in phrase_places(joined, phrase):
             for start in range(max(0, at - template.lead), at + 1):
@@ -122,6 +160,7 @@ def find_licenses(text: str) -> tuple[int, list[tuple[str, bool, int, int]]]:
                 if end is not None:
                     found.append((label, False, start, end - start))
                     break
+    found = [p for p in found if p[1] or not any(_within(p, q) for q in found)]
     return len(words), sorted(found, key=lambda p: (p[2], p[0]))
 
 

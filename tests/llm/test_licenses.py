@@ -24,6 +24,23 @@ def test_template_markup():
         assert template.match(words_of(text), 0) == end, text
 
 
+def test_short_statements():
+    for text, places in [
+        ("Licensed under CC BY-NC 4.0.", [("cc-by-nc-4.0", 0, 7)]),
+        ("x is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", [("cc-by-sa-3.0", 1, 10)]),
+        ("see https://creativecommons.org/licenses/by-nc-nd/2.5/ or CC0", [("cc-by-nc-nd-2.5", 2, 8), ("cc0", 11, 1)]),
+        ("Creative Commons Attribution-NonCommercial-NoDerivatives International Public License, Version 4.0", [("cc-by-nc-nd-4.0", 0, 11)]),
+        ("cc by mail, CC BY", []),
+        ("Licensed under CC BY", [("cc-by", 0, 4)]),
+        ("Licensed under the Apache License, Version 2.0.", [("apache-statement", 0, 8)]),
+        ("Licensed under the BSD 3-Clause License", [("bsd-statement", 0, 7)]),
+        ("It is licensed under the Mozilla Public License", [("mpl-statement", 1, 7)]),
+    ]:
+        assert [(label, at, n) for label, by_name, at, n in find_licenses(text)[1] if not by_name] == places, text
+    notice = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    assert [p[0] for p in find_licenses(notice)[1]] == ["apache-notice", "apache"]
+
+
 def test_wordings_and_odd_rows(spark):
     grant = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
     free = "X. Frob is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
