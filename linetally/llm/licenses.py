@@ -19,15 +19,45 @@ from pyspark.sql import functions as F
 
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Wordings of common licences and notices, by label.
+_MIT_OPENING = """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+    documentation files [the software] to deal in the software without restriction including without limitation the rights to
+    use copy modify merge publish distribute [sublicense] and or sell copies of the software"""
+_ISC_OPENING = """permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby
+    granted provided that the above copyright notice and this permission notice appear in all copies"""
+_BSD_OPENING = """redistribution and use in source and binary forms with or without modification are permitted provided that the
+    following conditions are met"""
+_BSD_CONDITIONS = """[1] [a] redistributions of source code must retain the above copyright notice this list of conditions and the
+    following disclaimer [2] [b] redistributions in binary form must reproduce the above copyright notice this list of conditions
+    and the following disclaimer in the documentation and or other materials provided with the distribution"""
+_BSD_DISCLAIMER = """this software is provided by <12> as is and any express or implied warranties including but not limited to the
+    implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <12> be liable for
+    any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of
+    substitute goods or services loss of use data or profits or business interruption however caused and on any theory of
+    liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of
+    this software even if advised of the possibility of such damage"""
+
+# Wordings of common licences and notices, by label. A "text" is the whole mandatory wording; where only its
+# opening sentence matches, conditions may be missing, changed or added, and the label says "partial".
 TEMPLATES = {
-    "mit-text": """permission is hereby granted free of charge to any person obtaining a copy of this software and
-        associated documentation files [the software] to deal in the software without restriction including without
-        limitation the rights to use copy modify merge publish distribute [sublicense] and or sell copies of the software""",
-    "isc-text": """permission to use copy modify and or distribute this software for any purpose with or without fee is
-        hereby granted provided that the above copyright notice and this permission notice appear in all copies""",
-    "bsd-text": """redistribution and use in source and binary forms with or without modification are permitted provided
-        that the following conditions are met""",
+    "mit-text": f"""{_MIT_OPENING} and to permit persons to whom the software is furnished to do so subject to the following
+        conditions the above copyright notice and this permission notice [including the next paragraph] shall be included in all
+        copies or substantial portions of the software the software is provided as is without warranty of any kind express or
+        implied including but not limited to the warranties of merchantability fitness for a particular purpose and [non]
+        [noninfringement] [infringement] in no event shall the authors or copyright holders be liable for any claim damages or
+        other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software
+        or the use or other dealings in the software""",
+    "isc-text": f"""{_ISC_OPENING} the software is provided as is and <8> disclaims all warranties with regard to this software
+        including all implied warranties of merchantability and fitness in no event shall <8> be liable for any special direct
+        indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an
+        action of contract negligence or other tortious action arising out of or in connection with the use or performance of
+        this software""",
+    "bsd-2-text": f"{_BSD_OPENING} {_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "bsd-3-text": f"""{_BSD_OPENING} {_BSD_CONDITIONS} [and] [3] [c] neither the [name] [names] of <12> nor the names of [its] [the]
+        [their] contributors may be used to endorse or promote products derived from this software without specific prior
+        written permission {_BSD_DISCLAIMER}""",
+    "mit-partial": _MIT_OPENING,
+    "isc-partial": _ISC_OPENING,
+    "bsd-partial": _BSD_OPENING,
     "apache-notice": """licensed under the apache license [version] <3> [the license] you may not use this <1> except in
         compliance with the license""",
     "gpl-notice": """<2> is free software you can redistribute it and or modify it under the terms of the gnu [<1>] general

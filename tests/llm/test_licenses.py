@@ -3,7 +3,7 @@
 import random
 import re
 
-from linetally.llm.licenses import NAMES, Template, find_licenses, scan_licenses, words_of
+from linetally.llm.licenses import NAMES, TEMPLATES, Template, find_licenses, scan_licenses, words_of
 
 
 def test_names_stand_where_their_words_are_consecutive():
@@ -41,6 +41,23 @@ def test_short_statements():
     assert [p[0] for p in find_licenses(notice)[1]] == ["apache-notice", "apache"]
 
 
+def labels(text):
+    return [label for label, by_name, _, _ in find_licenses(text)[1] if not by_name]
+
+
+def test_whole_texts_and_changed_ones():
+    for label in ("mit-text", "isc-text", "bsd-2-text", "bsd-3-text"):
+        text = re.sub(r"<\d+>", "the owners", re.sub(r"\[[^]]*\]", "", TEMPLATES[label]))
+        partial = [label.split("-")[0] + "-partial"]
+        assert labels(f"Copyright X. {text}. More") == [label]
+        assert labels(text.replace(" as is ", " as it is ")) == partial
+        assert labels(text[: len(text) // 2]) == partial
+    mit = re.sub(r"\[|\]", "", TEMPLATES["mit-text"])
+    assert labels(mit.replace("the software is provided", "the software shall be used for good not evil the software is provided")) == ["mit-partial"]
+    bsd = re.sub(r"\[[^]]*\]", "", TEMPLATES["bsd-2-text"])
+    assert labels(bsd.replace("this software is provided by", "no commercial use this software is provided by")) == ["bsd-partial"]
+
+
 def test_wordings_and_odd_rows(spark):
     grant = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
     free = "X. Frob is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
@@ -48,6 +65,6 @@ def test_wordings_and_odd_rows(spark):
             (4, None), (5, ""), (None, "MIT License"), (1, free), (6, "word " * 100_000)]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, places int")
     got = scan_licenses(docs).collect()
-    assert [sorted({p.label for p in r.places}) for r in got] == [["gpl", "gpl-statement"], ["bsd-text"], [], [], [], ["mit"], ["gpl", "gpl-notice"], []]
+    assert [sorted({p.label for p in r.places}) for r in got] == [["gpl", "gpl-statement"], ["bsd-partial"], [], [], [], ["mit"], ["gpl", "gpl-notice"], []]
     assert (got[0].n_words, got[0].covered, got[1].covered) == (12, 10, len(words_of(grant)))
     assert scan_licenses(docs.where("false")).count() == 0
