@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.decontamination import benchmark_matches
+from linetally.llm.divergence import source_divergence
 from linetally.llm.language import label_languages, learn_languages
 from linetally.llm.licenses import scan_licenses
 from linetally.llm.packing import pack_documents
@@ -17,6 +18,8 @@ from linetally.llm.secrets import KINDS, scan_secrets
 from linetally.llm.sharding import SHARDS, shard_documents
 from linetally.llm.simhash import near_duplicates
 from linetally.llm.tables import read_corpus
+from linetally.llm.warc import read_archives, write_archives
+from linetally.session import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -109,3 +112,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(kind) for kind in KINDS[:3]],
         F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it stands in the archives written for it, repeated content stored once."""
+    folder = new_work_dir(spark, "page-archives")
+    write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the wording of every source is from its language and from the other sources."""
+    return source_divergence(read_corpus(spark, data_dir, "documents"))
