@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,60 +80,44 @@ def top_k_per_group(df: DataFrame, group: str, score: str, key: str, n: int) ->
 
 
 STAT_ORDER = ("Mean", "Sum", "Min", "Max", "Var")
-_D = "decimal(38,0)"
-_LONG_MAX = 2**63 - 1
+_WHOLE = "decimal(38,0)"
+
+
+def _floored(x: Column, n: Column) -> Column:
+    """``x / n`` rounded down, exact for whole numbers of up to 38 digits and quotients of up to 32."""
+    return ((x - F.pmod(x, n)) / n).cast(_WHOLE)
 
 
 def integer_stats(df: DataFrame, col: str) -> DataFrame:
     """Five rows ``stat, value``: Mean, Sum, Min, Max and Var of an integer column.
 
-    Mean is ``Sum div n`` and Var is ``sum((c - Mean)^2) div n`` with that floored Mean.
-    One aggregation pass: with r = Sum - n*Mean, sum((c - Mean)^2) equals
-    sum(c^2) - Mean*(Sum + r), and every term stays within DECIMAL(38, 0) for 64-bit
-    counts whose total fits 64 bits. A variance too large for a 64-bit value raises an
-    error rather than wrapping around. Empty input gives no rows.
+    Mean is the sum over n, rounded down, and Var the sum of ``(c - Mean)^2`` over n,
+    rounded down, with that Mean. Values have up to 38 digits and are exact for any
+    64-bit numbers. Nulls are left out, and without numbers there are no rows.
+
+    The input is read once. The sum of squares may exceed 38 digits, so it is kept in
+    three parts, by the upper and lower half of each number, and each part is divided
+    by n before they are put together; what the divisions leave is divided at the end.
     """
-    c = F.col(col)
+    c = F.col(col).cast("bigint")
+    high, low = F.shiftright(c, 32), c.bitwiseAND(F.lit(2**32 - 1))
+    parts = {"high": high * high, "mixed": high * low, "low": low.cast("decimal(10,0)") * low.cast("decimal(10,0)")}
     agg = df.agg(
-        F.count(c).alias("n"),
-        F.sum(c).alias("s"),
-        F.min(c).alias("lo"),
-        F.max(c).alias("hi"),
-        F.sum(c.cast("decimal(38,0)") * c.cast("decimal(38,0)")).alias("sq"),
+        F.count(c).cast(_WHOLE).alias("n"),
+        F.sum(c.cast("decimal(20,0)")).cast(_WHOLE).alias("sum"),
+        F.min(c).alias("min"),
+        F.max(c).alias("max"),
+        *[F.sum(square.cast("decimal(20,0)")).cast(_WHOLE).alias(part) for part, square in parts.items()],
     ).where(F.col("n") > 0)
-    mean = F.expr("s div n")
-    stats = agg.select(
-        mean.alias("mean"),
-        F.col("s").alias("sum"),
-        F.col("lo").alias("min"),
-        F.col("hi").alias("max"),
-        F.col("sq"),
-        F.col("n"),
-        (F.col("s") - mean * F.col("n")).alias("r"),
-    ).select(
-        "mean",
-        "sum",
-        "min",
-        "max",
-        "n",
-        (F.col("sq") - F.col("mean").cast(_D) * (F.col("sum").cast(_D) + F.col("r"))).alias("dev"),
-    ).select(
-        "mean",
-        "sum",
-        "min",
-        "max",
-        F.when(
-            F.col("dev") > F.col("n").cast(_D) * F.lit(_LONG_MAX).cast(_D),
-            F.raise_error(F.lit("the variance of these counts does not fit a 64-bit integer")),
-        )
-        .otherwise(((F.col("dev") - F.pmod("dev", F.col("n").cast(_D))) / F.col("n").cast(_D)).cast("bigint"))
-        .alias("var"),
+    n, mean = F.col("n"), F.col("mean")
+    weights = {"high": Decimal(2**64), "mixed": Decimal(2**33), "low": Decimal(1)}
+    whole = sum((_floored(F.col(part), n) * weight for part, weight in weights.items()), F.lit(Decimal(0)))
+    left = sum((F.pmod(F.col(part), n) * weight for part, weight in weights.items()), F.lit(Decimal(0)))
+    stats = agg.withColumn("mean", _floored(F.col("sum"), n)).withColumn(
+        "var", whole - mean * mean + _floored(left - 2 * mean * F.pmod(F.col("sum"), n), n)
     )
-    return stats.select(
-        F.expr(
-            "stack(5, 'Mean', mean, 'Sum', sum, 'Min', min, 'Max', max, 'Var', var) as (stat, value)"
-        )
-    ).select("stat", F.col("value").cast("bigint").alias("value"))
+    named = [F.struct(F.lit(stat).alias("stat"), F.col(stat.lower()).cast(_WHOLE).alias("value")) for stat in STAT_ORDER]
+    return stats.select(F.inline(F.array(*named)))
 
 
 def stat_ordinal(stat: Column) -> Column:

@@ -22,8 +22,8 @@ top AS (SELECT word, count(*)::BIGINT AS c FROM kept GROUP BY word),
 agg AS (SELECT count(*) AS n, sum(c) AS s, min(c) AS lo, max(c) AS hi FROM top),
 m AS (SELECT n, s, lo, hi, s // n AS mean FROM agg WHERE n > 0),
 v AS (SELECT sum((t.c - m.mean)::HUGEINT * (t.c - m.mean)) // any_value(m.n) AS var FROM top t CROSS JOIN m)
-SELECT 'Mean' AS stat, mean::BIGINT AS value FROM m
-UNION ALL SELECT 'Sum', s::BIGINT FROM m
-UNION ALL SELECT 'Min', lo::BIGINT FROM m
-UNION ALL SELECT 'Max', hi::BIGINT FROM m
-UNION ALL SELECT 'Var', var::BIGINT FROM v WHERE var IS NOT NULL
+SELECT 'Mean' AS stat, mean::DECIMAL(38,0) AS value FROM m
+UNION ALL SELECT 'Sum', s::DECIMAL(38,0) FROM m
+UNION ALL SELECT 'Min', lo::DECIMAL(38,0) FROM m
+UNION ALL SELECT 'Max', hi::DECIMAL(38,0) FROM m
+UNION ALL SELECT 'Var', var::DECIMAL(38,0) FROM v WHERE var IS NOT NULL

@@ -77,10 +77,26 @@ def test_statistics_match_two_pass_arithmetic_on_large_counts(spark):
     assert got == {"Mean": mean, "Sum": sum(values), "Min": min(values), "Max": max(values), "Var": var}
 
 
-def test_statistics_refuse_a_variance_beyond_64_bits(spark):
-    df = spark.createDataFrame([(0,), (2**61,)], "count bigint")
-    with pytest.raises(Exception, match="does not fit"):
-        integer_stats(df, "count").collect()
+@pytest.mark.parametrize(
+    "values",
+    [
+        [1, 2**61 + 1],
+        [2**63 - 1, 2**63 - 1],
+        [0, 2**63 - 1],
+        [2**63 - 1] * 50 + [0] * 49,
+        [-(2**63), 2**63 - 1, -1],
+        [2**32 - 1, 2**32, 2**32 + 1, 2**31],
+        [-7, -8],
+    ],
+)
+def test_statistics_are_exact_for_any_64_bit_numbers(spark, values):
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "count bigint")
+    n, mean = len(values), sum(values) // len(values)
+    var = sum((v - mean) ** 2 for v in values) // n
+    stats = integer_stats(df, "count")
+    assert stats.dtypes == [("stat", "string"), ("value", "decimal(38,0)")]
+    expected = {"Mean": mean, "Sum": sum(values), "Min": min(values), "Max": max(values), "Var": var}
+    assert {r.stat: int(r.value) for r in stats.collect()} == expected
 
 
 def test_stop_words_match_trimmed_token_exactly_as_written(spark):
