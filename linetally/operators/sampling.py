@@ -1,28 +1,29 @@
 """Repeatable samples of a DataFrame keyed by a unique id column.
 
 ``exact_sample`` returns exactly ``floor(n * percentage / 100)`` rows: the rows with
-the smallest ``(md5('<seed>:<id>'), id)``. It never routes the input through one task:
-
-1. Hash every row; the first 15 hex digits are a uniform 60-bit key.
-2. Count rows in 65536 key ranges (a partial aggregation; the histogram is small).
-3. Walk the histogram to the one range holding the k-th row. Ranges before it are
-   taken whole; if the boundary range is still large, split it into 65536 again.
-4. Once the boundary range is small, number its rows in hash order and keep the
-   first ones; the result is the whole ranges before it plus those rows.
-
-The input must be deterministic (it is scanned a few times). For one seed, a smaller
-percentage gives a subset of a larger one, and the result does not depend on how the
-input is partitioned.
+the smallest ``(md5('<seed>:<id>'), id)``. The input is read twice, and no task sees all
+of it:
+
+1. Hash every id and store the hash's first 60 bits with it, two numbers for each row.
+2. Count the stored keys in 65536 ranges, and walk these to the one that holds the last
+   row of the sample. While that range is large, split it into 65536 again.
+3. Sort its few keys to find that row. Its hash and id are the threshold that one filter
+   over the input compares every row with.
+
+The input must be deterministic. For one seed, a smaller percentage gives a subset of a
+larger one, and the result does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linetally.session import written
+
 KEY_BITS = 60
 BUCKET_BITS = 16
-# A boundary range with at most this many rows is numbered by one task.
+# A range with at most this many keys is sorted to find the last row of the sample.
 EXACT_RANGE_ROWS = 200_000
 
 
@@ -42,51 +43,35 @@ def _key60(h: Column) -> Column:
 
 def exact_sample(df: DataFrame, percentage: int, seed: int = 42, id_col: str = "line_id") -> DataFrame:
     check_percentage(percentage)
-    keyed = df.select(F.col(id_col).alias("_id"), sample_hash(seed, id_col).alias("_h")).select(
-        "_id", "_h", _key60(F.col("_h")).alias("_k")
-    )
-    lo, shift = 0, KEY_BITS - BUCKET_BITS
-    in_range = keyed
-    hist = _histogram(in_range, lo, shift)
-    n = sum(hist.values())
-    k = n * percentage // 100
-    if k == 0:
+    if percentage in (0, 100):
+        return df if percentage else df.where(F.lit(False))
+    given = df.select(F.col(id_col).alias("id"), _key60(sample_hash(seed, id_col)).alias("key"))
+    keys = written(given, "sample-keys")
+    low, shift = 0, KEY_BITS - BUCKET_BITS
+    counts = _histogram(keys, low, shift)
+    need = sum(counts.values()) * percentage // 100
+    if need == 0:
         return df.where(F.lit(False))
-    if k == n:
-        return df
-    need = k
     while True:
-        before = 0
-        for bucket in sorted(hist):
-            if before + hist[bucket] >= need:
+        for bucket in sorted(counts):
+            if counts[bucket] >= need:
                 break
-            before += hist[bucket]
-        need -= before
-        rows = hist[bucket]
-        lo = lo + (bucket << shift)
-        hi = lo + (1 << shift)  # exclusive
-        in_range = keyed.where((F.col("_k") >= F.lit(lo)) & (F.col("_k") < F.lit(hi)))
-        if rows <= EXACT_RANGE_ROWS or shift == 0:
+            need -= counts[bucket]
+        low += bucket << shift
+        keys = keys.where(F.col("key").between(low, low + (1 << shift) - 1))
+        if counts[bucket] <= EXACT_RANGE_ROWS or shift == 0:
             break
         shift = max(shift - BUCKET_BITS, 0)
-        hist = _histogram(in_range, lo, shift)
-    h = sample_hash(seed, id_col)
-    k60 = _key60(h)
-    whole = df.where(k60 < F.lit(lo))
-    order = Window.orderBy(h, F.col(id_col))
-    boundary = (
-        df.where((k60 >= F.lit(lo)) & (k60 < F.lit(hi)))
-        .withColumn("_rn", F.row_number().over(order))
-        .where(F.col("_rn") <= F.lit(need))
-        .drop("_rn")
-    )
-    return whole.unionByName(boundary)
+        counts = _histogram(keys, low, shift)
+    last = keys.select(sample_hash(seed, "id").alias("hash"), "id").orderBy("hash", "id").offset(need - 1).first()
+    own = sample_hash(seed, id_col)
+    return df.where((own < last["hash"]) | (own == last["hash"]) & (F.col(id_col) <= F.lit(last["id"])))
 
 
-def _histogram(keyed: DataFrame, lo: int, shift: int) -> dict[int, int]:
+def _histogram(keys: DataFrame, low: int, shift: int) -> dict[int, int]:
     """Row counts per sub-range of width 2**shift starting at ``lo`` (at most 65536 rows collected)."""
     rows = (
-        keyed.groupBy(F.shiftright(F.col("_k") - F.lit(lo), shift).alias("b"))
+        keys.groupBy(F.shiftright(F.col("key") - F.lit(low), shift).alias("b"))
         .agg(F.count(F.lit(1)).alias("c"))
         .collect()
     )
