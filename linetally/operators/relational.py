@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from linetally.session import written
+
 # Side tables at or below this many rows and bytes are broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_BYTE_LIMIT = 100_000_000
@@ -125,19 +128,58 @@ def stat_ordinal(stat: Column) -> Column:
     return F.array_position(F.array(*[F.lit(s) for s in STAT_ORDER]), stat)
 
 
-def count_smaller(df: DataFrame, key: str, score: str, rank_col: str = "rank") -> DataFrame:
+def count_smaller(df: DataFrame, key: str, score: str, rank_col: str = "rank", few_scores: bool = False) -> DataFrame:
     """For each row, how many rows have a strictly smaller ``score`` (0-based competition rank).
 
-    Rather than comparing every pair, count rows per distinct score, take a running
-    total over the ordered distinct scores and join it back. With E links there are at
-    most sqrt(2E) distinct in-degrees, so the one unpartitioned window stays small.
+    Rather than comparing every pair, rows are counted for each distinct score, the counts
+    summed up in the order of the scores, and the sums joined back. Where almost every row
+    has a score of its own, the sums are as many as the rows, so they are made in two
+    levels: each range of scores is summed by itself, and starts from the total of the
+    ranges before it. ``few_scores`` promises that one task can hold all distinct scores,
+    and saves the extra step. Rows without a score are left out.
     """
-    hist = df.groupBy(score).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    smaller = hist.select(score, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias(rank_col))
+    counts = df.where(F.col(score).isNotNull()).groupBy(score).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(_up_to_here(score, None if few_scores else "_range")), F.lit(0))
+    if few_scores:
+        smaller = counts.select(score, before.alias(rank_col))
+    else:
+        ranged = written(counts.repartitionByRange(score).withColumn("_range", F.spark_partition_id()), "score-counts")
+        totals = sorted(ranged.groupBy("_range").agg(F.sum("_n")).collect())
+        starts = zip([r for r, _ in totals], accumulate((n for _, n in totals), initial=0), strict=False)
+        offsets = df.sparkSession.createDataFrame(list(starts), "_range int, _start long")
+        smaller = ranged.join(F.broadcast(offsets), "_range").select(score, (before + F.col("_start")).alias(rank_col))
     return df.join(smaller, score).select(key, F.col(rank_col).cast("bigint").alias(rank_col))
 
 
+def _up_to_here(score: str, within: str | None) -> WindowSpec:
+    ordered = Window.partitionBy(within).orderBy(score) if within else Window.orderBy(score)
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def restricted_to(
+    df: DataFrame, col: str, ids: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame | None:
+    """Rows of ``df`` whose ``col`` is among ``ids`` (one column of 64-bit numbers), without moving ``df``.
+
+    A short list is broadcast as it is. A long one is first packed into bitmaps, of which each
+    covers 32,768 neighbouring numbers with 4 KB. None if these are too large to
+    broadcast as well.
+    """
+    listed = ids.toDF("_id")
+    few = bounded_broadcast(listed, max_rows, max_bytes)
+    if few is not listed:
+        return df.join(few, df[col] == few["_id"], "left_semi")
+    number, place = F.bitmap_bucket_number("_id").alias("_map"), F.bitmap_bit_position("_id").alias("_bit")
+    maps = listed.where("_id is not null").select(number, place).groupBy("_map").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    packed = bounded_broadcast(maps, max_rows, max_bytes)
+    if packed is maps:
+        return None
+    at = F.bitmap_bit_position(df[col])
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = df.join(packed, F.bitmap_bucket_number(df[col]) == packed["_map"])
+    return met.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*[df[c] for c in df.columns])
+
+
 def repeats_per_group(df: DataFrame, group: str, value: str, order: str) -> DataFrame:
     """Per ``group``: rows whose ``value`` equals the value of a row with a smaller ``order`` anywhere.
 

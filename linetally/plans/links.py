@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from linetally.functions.ids import INT64_TOKEN, is_int64_token
 from linetally.operators.components import connected_components
-from linetally.operators.relational import bounded_broadcast, check_top_n, computed_once, count_smaller, top_k, top_k_per_group
+from linetally.operators.relational import (
+    bounded_broadcast,
+    check_top_n,
+    computed_once,
+    count_smaller,
+    restricted_to,
+    top_k,
+    top_k_per_group,
+)
 from linetally.operators.sketches import distinct_estimate, heavy_hitters
 from linetally.session import ensure_checkpoint_dir
 from linetally.sources.tables import read_table
@@ -128,22 +136,37 @@ def league_pages(league_lines: DataFrame) -> DataFrame:
 
 def league_edges(edges: DataFrame, league: DataFrame) -> DataFrame:
     """Edges whose target is a league page (a semi-join, so repeated league ids add nothing)."""
-    side = bounded_broadcast(league.select(F.col("page_id").alias("_league")))
-    return edges.join(side, edges["dst"] == side["_league"], "left_semi")
+    kept = restricted_to(edges, "dst", league.select("page_id"))
+    if kept is None:
+        side = league.select(F.col("page_id").alias("_league"))
+        kept = edges.join(side, edges["dst"] == side["_league"], "left_semi")
+    return kept
+
+
+def linked_league_pages(edges: DataFrame, league: DataFrame) -> DataFrame:
+    """page_id, in_degree of every league page with a link.
+
+    Links are left where they were read: either the league is broadcast and only links
+    into it are counted, or all links are counted first and the counts joined.
+    """
+    kept = restricted_to(edges, "dst", league.select("page_id"))
+    return in_degree(edges).join(league, "page_id", "left_semi") if kept is None else in_degree(kept)
 
 
 def league_in_degree(edges: DataFrame, league: DataFrame) -> DataFrame:
     """Every league page with its in-degree, 0 included: page_id, in_degree."""
-    deg = in_degree(league_edges(edges, league))
+    deg = linked_league_pages(edges, league)
     return league.join(deg, "page_id", "left").select(
         "page_id", F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree")
     )
 
 
 def popularity_league(edges: DataFrame, league: DataFrame) -> DataFrame:
-    """Linked league pages ranked by how many linked league pages have strictly fewer links."""
-    deg = in_degree(league_edges(edges, league))
-    return count_smaller(deg, "page_id", "in_degree", "rank")
+    """Linked league pages ranked by how many linked league pages have strictly fewer links.
+
+    The counts add up to the number of links, so with E links no more than sqrt(2E) differ.
+    """
+    return count_smaller(linked_league_pages(edges, league), "page_id", "in_degree", "rank", few_scores=True)
 
 
 def related_pages(edges: DataFrame, league: DataFrame, n: int = 10) -> DataFrame:

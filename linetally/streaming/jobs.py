@@ -255,7 +255,7 @@ def run_league_rank_stream(
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         degrees.write(changed, batch_id)
-        ranked = count_smaller(degrees.current(spark, before=batch_id + 1), "page_id", "in_degree")
+        ranked = count_smaller(degrees.current(spark, before=batch_id + 1), "page_id", "in_degree", few_scores=True)
         # The ranks published before this batch (a replayed batch sees the same ones).
         published = ranks.current(spark, LEAGUE_RANK_SCHEMA, before=batch_id)
         ranks.write(ranked.join(published, ["page_id", "rank"], "left_anti"), batch_id)

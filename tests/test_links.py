@@ -1,11 +1,17 @@
 """Link graph: parsing, in-degrees, orphans, top pages, league ranks and PageRank."""
 
+import random
+from bisect import bisect_left
+from collections import Counter
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linetally.operators.relational import count_smaller, top_k
+from linetally.operators.relational import count_smaller, restricted_to, top_k
 from linetally.operators.sketches import distinct_estimate, heavy_hitters
 from linetally.plans import links as L
 
@@ -79,6 +85,42 @@ def test_count_smaller_equals_zero_based_rank(spark):
     assert rows(count_smaller(df, "key", "score")) == rows(ranked)
 
 
+@pytest.mark.parametrize("few_scores", [True, False])
+def test_count_smaller_with_scores_that_all_differ(spark, few_scores):
+    rng = random.Random(4)
+    scores = [(i, rng.choice([None, 0.5, rng.random(), rng.random()])) for i in range(3000)]
+    df = spark.createDataFrame(scores, "key bigint, score double")
+    in_order = sorted(s for _, s in scores if s is not None)
+    expected = sorted((k, bisect_left(in_order, s)) for k, s in scores if s is not None)
+    assert rows(count_smaller(df, "key", "score", few_scores=few_scores)) == expected
+
+
+def test_differing_scores_are_not_summed_in_one_task(spark, capsys):
+    df = spark.range(1000).select(F.col("id").alias("key"), F.rand(1).alias("score"))
+    capsys.readouterr()
+    count_smaller(df, "key", "score").explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+
+
+IDS = [0, 1, -1, 32768, 32769, -32768, -32769, 7, 2**63 - 1, -(2**63) + 1, 7]
+
+
+# The broadcast limits make the league short, long with small bitmaps, and too large for both.
+@pytest.mark.parametrize(("max_rows", "max_bytes"), [(100, 10**6), (8, 10**6), (8, 5000)])
+def test_league_of_any_size_gives_the_same_links(spark, monkeypatch, capsys, max_rows, max_bytes):
+    monkeypatch.setattr(L, "restricted_to", partial(restricted_to, max_rows=max_rows, max_bytes=max_bytes))
+    league = spark.createDataFrame([(i,) for i in IDS], "page_id bigint")
+    targets = [i + d for i in IDS[:9] for d in (-1, 0, 1) if abs(i + d) < 2**63] + [7, None]
+    edges = spark.createDataFrame([(n, n, 1, t) for n, t in enumerate(targets)], "line_id bigint, pos int, src bigint, dst bigint")
+    assert rows(L.league_edges(edges, league)) == [(n, n, 1, t) for n, t in enumerate(targets) if t in IDS]
+    assert dict(rows(L.linked_league_pages(edges, league))) == Counter(t for t in targets if t in IDS)
+    capsys.readouterr()
+    L.linked_league_pages(edges, league).explain()
+    plan = capsys.readouterr().out.splitlines()
+    after_exchange = [below for line, below in pairwise(plan) if "Exchange hashpartitioning(dst" in line]
+    assert after_exchange and all("HashAggregate" in line and "partial_count" in line for line in after_exchange)
+
+
 def test_malformed_lines_are_quarantined_whole(spark):
     # Made-up malformed lines: letters, a tab, a comma and an id beyond 64 bits.
     lines = ["1: 2", "3: 4x", "5:\t6", "7, 8", "9: 99999999999999999999", "0042:0007  0042", "  ", "-3: -4"]
