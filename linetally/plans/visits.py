@@ -57,9 +57,14 @@ def parse_visit_lines(lines: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def is_complete() -> Column:
+    """Whether a parsed record has both its required mark and its visit time."""
+    return (F.col("required_mark") != F.lit("")) & (F.col("visit_time") != F.lit(""))
+
+
 def complete_visits(parsed: DataFrame) -> DataFrame:
     """Records whose required mark and visit time are both non-empty."""
-    return parsed.where((F.col("required_mark") != F.lit("")) & (F.col("visit_time") != F.lit("")))
+    return parsed.where(is_complete())
 
 
 def with_labels(records: DataFrame) -> DataFrame:

@@ -377,16 +377,20 @@ def run_daily_visits_stream(
 
     A record is late when it arrives more than ``late_after_days`` after the end of
     its visit day; the rule depends only on the record, so the result does not
-    depend on arrival order. Late records are counted per (host, day) too, and
-    every group carries the latest arrival time it has seen, which tells when a day
-    is final (see ``daily_visits_final``).
+    depend on arrival order. Late records are counted per (host, day) too.
+
+    Every group carries the latest arrival that it has seen. Lines that count for no day
+    (cancelled, undated, incomplete or blank) share one group without a host, so the latest
+    arrival of all lines tells which days are final (see ``daily_visits_final``).
     """
-    records = _visit_records(spark, source, max_files_per_trigger)
-    dated = records.where(~F.col("cancelled") & F.col("visit_ts_hm").isNotNull())
+    lines = _read_stream(spark, source, "visit_lines", max_files_per_trigger)
+    records = V.with_times(V.with_labels(V.parse_visit_lines(lines, "ingest_ts")))
     day = F.to_date("visit_ts_hm")
     deadline = F.to_timestamp_ntz(F.date_add(day, late_after_days + 1))
+    counts = V.is_complete() & ~F.col("cancelled") & F.col("visit_ts_hm").isNotNull()
+    keys = {"visitee": F.col("visitee"), "day": day, "late": F.col("ingest_ts") > deadline}
     grouped = (
-        dated.select("visitee", day.alias("day"), (F.col("ingest_ts") > deadline).alias("late"), "ingest_ts")
+        records.select(*[F.when(counts, value).alias(key) for key, value in keys.items()], "ingest_ts")
         .groupBy("visitee", "day", "late")
         .agg(F.count(F.lit(1)).alias("visits"), F.max("ingest_ts").alias("last_arrival"))
     )
@@ -407,7 +411,7 @@ def daily_visits_late(log: ChangeLog, spark: SparkSession) -> DataFrame:
 
 
 def daily_visits_final(log: ChangeLog, spark: SparkSession, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """visitee, day, visits, final: a day is final once the feed has moved past its deadline."""
+    """visitee, day, visits, final: a day is final once any line has arrived after its deadline."""
     current = log.current(spark)
     # As text, the time passes through the driver without meeting a time zone.
     seen = current.agg(F.max("last_arrival").cast("string")).first()[0]

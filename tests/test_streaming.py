@@ -7,7 +7,6 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
 from pyspark.sql import functions as F
 
 from linetally.functions.text import LINE_ENDS
@@ -135,6 +134,19 @@ def test_daily_visits_drop_late_records(spark, scratch_dir):
     assert final == {dt.date(2010, 1, 2): True, dt.date(2010, 1, 15): False}
 
 
+@pytest.mark.parametrize("line", [visit_line("LEE", "3/1/2010 9:00", cancel="3/1/2010"), visit_line("LEE", "TBD"), "cut,short", ""])
+def test_any_line_that_arrives_makes_earlier_days_final(spark, scratch_dir, line):
+    inbox, source = f"{scratch_dir}/in", S.StreamSource(f"{scratch_dir}/in", "*.parquet")
+    drop_file(spark, inbox, "w1", [(1, "w1", dt.datetime(2010, 1, 3), visit_line("KIM", "1/1/2010 9:00"))], VISIT_SCHEMA)
+    log = S.run_daily_visits_stream(spark, source, f"{scratch_dir}/s")
+    assert [r.final for r in S.daily_visits_final(log, spark).collect()] == [False]
+    # The stream goes on from where it stopped and meets one line that counts for no day.
+    drop_file(spark, inbox, "w2", [(2, "w2", dt.datetime(2010, 3, 2), line)], VISIT_SCHEMA)
+    log = S.run_daily_visits_stream(spark, source, f"{scratch_dir}/s")
+    assert rows(S.daily_visits_final(log, spark)) == [("HOST ONE", dt.date(2010, 1, 1), 1, True)]
+    assert S.daily_visits_late(log, spark).count() == 0
+
+
 def test_visit_streams_match_batch(spark, scratch_dir):
     inbox = f"{scratch_dir}/in"
     t = dt.datetime(2010, 2, 1)
