@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.session import new_work_dir
 from linetally.sources.tables import table_path
 
 # The white space that separates words: space and the control characters from tab to carriage return.
@@ -17,13 +16,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared folder and read again, so that later steps and retries don't repeat it."""
-    folder = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def without_ids(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id is not among the ids of ``rejected``, with the columns of ``docs``.
 
