@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.tables import without_ids
+from linetally.llm.tables import text_mark, without_rows
 from linetally.session import written
 
 ERROR_SHARE = 0.05
@@ -158,7 +158,7 @@ def filter_hits(text: str, bits: np.ndarray, sizes: set[int]) -> tuple[np.ndarra
 
 
 def _documents_with_hits(docs: DataFrame, id_col: str, text_col: str, bits: np.ndarray, sizes: set[int]) -> DataFrame:
-    """``doc_id, key, text, hits`` for documents that may hold a piece; key is a digest of the text."""
+    """``doc_id, text_mark, key, text, hits`` for documents that may hold a piece; key is a digest of the plain text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,13 +181,13 @@ def _documents_with_hits(docs: DataFrame, id_col: str, text_col: str, bits: np.n
                 ]
                 own = [texts[at + r] for r in rows]
                 keys = [hashlib.md5(t.encode("utf-8", "surrogatepass")).digest() for t in own]
-                columns = [batch.column(0).take(pa.array(rows + at)), pa.array(keys, pa.binary()), pa.array(own, pa.string()), pa.array(hits, hit_type)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "text", "hits"])
+                columns = [*batch.select([0, 2]).take(pa.array(rows + at)).columns, pa.array(keys, pa.binary()), pa.array(own, pa.string()), pa.array(hits, hit_type)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_mark", "key", "text", "hits"])
                 at = to
 
     hit_type = pa.list_(pa.struct([("place", pa.int32()), ("hash", pa.int64())]))
-    schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, key binary, text string, hits array<struct<place int, hash long>>"
-    return written(docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema), "documents-with-hits")
+    schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, text_mark long, key binary, text string, hits array<struct<place int, hash long>>"
+    return written(docs.select(F.col(id_col), F.col(text_col).cast("string"), text_mark(text_col)).mapInArrow(run, schema), "documents-with-hits")
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,12 +223,18 @@ def benchmark_matches(
     Items without text are in no document, and documents without text contain nothing.
     Repeated documents are reported each, repeated items once.
     """
+    return _matches(docs, items, id_col, text_col, item_col, item_text_col, error_share, short_item).drop("text_mark")
+
+
+def _matches(
+    docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str, error_share: float, short_item: int
+) -> DataFrame:
     listed = _listed_items(items, item_col, item_text_col, error_share, short_item)
     cut = _item_pieces(listed)
     sizes = {r["size"] for r in cut.select("size").distinct().collect()}
     if not sizes:
         kinds = docs.schema[id_col].dataType.simpleString(), items.schema[item_col].dataType.simpleString()
-        return docs.sparkSession.createDataFrame([], "doc_id {}, item_id {}, distance int, passage string".format(*kinds))
+        return docs.sparkSession.createDataFrame([], "doc_id {}, text_mark long, item_id {}, distance int, passage string".format(*kinds))
     found = _documents_with_hits(docs, id_col, text_col, _piece_filter(cut), sizes)
 
     # Where the item would begin, by each of its pieces; those of one passage differ by its errors.
@@ -246,10 +252,19 @@ def benchmark_matches(
     matches = compared.mapInArrow(_compared, "key binary, item long, start int, distance int, passage string")
     best = matches.groupBy("key", "item").agg(F.min(F.struct("distance", "start", "passage")).alias("best"))
     named = best.join(listed.select("item", "item_id"), "item").select("key", "item_id", "best.distance", "best.passage")
-    return found.select("doc_id", "key").join(named, "key").select("doc_id", "item_id", "distance", "passage")
+    return found.select("doc_id", "text_mark", "key").join(named, "key").drop("key")
 
 
-def without_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; rows without an id stay."""
-    found = benchmark_matches(docs, items, id_col, **how).select(F.col("doc_id").alias(id_col))
-    return without_ids(docs, found, id_col)
+def without_benchmark_items(
+    docs: DataFrame,
+    items: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    error_share: float = ERROR_SHARE,
+    short_item: int = SHORT_ITEM,
+) -> DataFrame:
+    """``docs`` without the rows whose text contains a benchmark item."""
+    found = _matches(docs, items, id_col, text_col, item_col, item_text_col, error_share, short_item)
+    return without_rows(docs, found, id_col, text_col)

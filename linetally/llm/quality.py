@@ -21,7 +21,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.llm.tables import SPACE, without_ids
+from linetally.llm.tables import SPACE, text_mark, without_rows
 from linetally.operators.relational import bounded_broadcast, computed_once
 from linetally.session import ensure_checkpoint_dir
 
@@ -176,10 +176,16 @@ def judge_quality(
     an id labelled both ways is not good, and null labels are ignored. Documents without a
     stratum form one of their own.
     """
+    return _judged(docs, labels, id_col, text_col, stratum_col, quality_col, false_rejections, risk).drop("text_mark")
+
+
+def _judged(
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, stratum_col: str, quality_col: str, false_rejections: float, risk: float
+) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit(""))
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = docs.select(F.col(id_col).alias("doc_id"), stratum.alias("stratum"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), stratum.alias("stratum"), F.col(text_col).alias("text"), text_mark(text_col).alias("text_mark"))
     counts = text_counts(rows).withColumn("base_failed", base).checkpoint()
     good = labels.groupBy(F.col(id_col).alias("doc_id")).agg(F.min(quality_col).alias("quality")).where("quality = 1")
     judged = counts.where(~F.col("base_failed")).join(good, "doc_id", "left_semi")
@@ -190,11 +196,20 @@ def judge_quality(
     out = counts.join(cutoffs, "stratum", "left").withColumn("broken_rules", broken)
     return out.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept"), "broken_rules",
+        (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept"), "broken_rules", "text_mark",
     )
 
 
-def with_good_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
-    """``docs`` without the documents that ``judge_quality`` rejects; rows without an id stay."""
-    judged = judge_quality(docs, labels, id_col, **how).where(~F.col("kept"))
-    return without_ids(docs, judged.select(F.col("doc_id").alias(id_col)), id_col)
+def with_good_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    stratum_col: str = "lang",
+    quality_col: str = "quality",
+    false_rejections: float = FALSE_REJECTIONS,
+    risk: float = RISK,
+) -> DataFrame:
+    """``docs`` without the rows that ``judge_quality`` rejects, each judged by its own text."""
+    judged = _judged(docs, labels, id_col, text_col, stratum_col, quality_col, false_rejections, risk)
+    return without_rows(docs, judged.where(~F.col("kept")), id_col, text_col)

@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.llm.tables import text_mark, without_rows
 from linetally.operators.components import connected_components
 from linetally.session import ensure_checkpoint_dir
 
@@ -63,15 +64,16 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``doc_id, bits`` for every row; bits is the fingerprint as a signed long, 0 for a null text."""
+    """``doc_id, text_mark, bits`` for every row; bits is the fingerprint as a signed long, 0 for a null text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py() or "", shingle_words) for t in batch.column(1)), "<u8", len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view("<i8"))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found.view("<i8"))], ["doc_id", "text_mark", "bits"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, f"doc_id {kind}, bits long")
+    given = docs.select(F.col(id_col), F.col(text_col).cast("string"), text_mark(text_col))
+    return given.mapInArrow(run, f"doc_id {kind}, text_mark long, bits long")
 
 
 def bit_planes(values: np.ndarray) -> np.ndarray:
@@ -184,6 +186,10 @@ def near_duplicates(
     without an id gets a fingerprint, but no component, and links nothing. Rows that
     repeat an id are compared each with its own text.
     """
+    return _grouped(docs, id_col, text_col, shingle_words, radius).drop("text_mark")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     distinct = marked.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("node")).checkpoint()
@@ -192,18 +198,31 @@ def near_duplicates(
     out = marked.join(named, "bits", "left")
     return out.select(
         "doc_id",
+        "text_mark",
         F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
     )
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+def without_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 2
+) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, one with the smallest id.
 
-    All columns stay as they are. Rows without an id stay; rows that repeat the id of a
-    group's first document stay with it.
+    All columns stay as they are. Rows without an id belong to no group and stay. Of rows that agree
+    in id and text any one may stay; another text under the same id is judged by itself.
     """
-    from linetally.llm.tables import without_ids
-
-    found = near_duplicates(docs, id_col, text_col, **how)
-    return without_ids(docs, found.where("doc_id != component_id").withColumnRenamed("doc_id", id_col), id_col)
+    grouped = _grouped(docs, id_col, text_col, shingle_words, radius).where("doc_id is not null").select(
+        "component_id", F.struct("doc_id", "text_mark").alias("row")
+    )
+    first = grouped.groupBy("component_id").agg(F.min("row").alias("first"))
+    others = grouped.join(first, "component_id").where("row != first").select("row.*")
+    kept = without_rows(docs, others, id_col, text_col)
+    again = grouped.groupBy("row").agg(F.count("component_id").alias("n")).where("n > 1").select("row.*")
+    if again.isEmpty():
+        return kept
+    found = again.select(F.col("doc_id").alias("_found_id"), F.col("text_mark").alias("_found_mark"))
+    marked = kept.withColumn("_mark", text_mark(text_col))
+    same = (marked[id_col] == found["_found_id"]) & marked["_mark"].eqNullSafe(found["_found_mark"])
+    once = marked.join(found, same, "left_semi").dropDuplicates([id_col, "_mark"]).drop("_mark")
+    return without_rows(kept, again, id_col, text_col).unionByName(once)

@@ -72,7 +72,9 @@ def test_items_within_the_budget_are_found(spark, filter_size):
         assert least_distance(r.passage, plain(wanted[r.item_id]))[0] <= r.distance and r.passage in plain(texts[r.doc_id] if r.doc_id is not None else items[1][1])
     kept = without_benchmark_items(docs, bench)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {None, *range(len(texts))} - {i for i, _, _ in expected}
+    assert {r.doc_id for r in kept.collect()} == {*range(len(texts))} - {i for i, _, _ in expected}
+    shared = spark.createDataFrame([(1, items[1][1], 0), (1, "clean", 0), (1, None, 0)], "doc_id long, text string, item_id int")
+    assert [r.text for r in without_benchmark_items(shared, bench).collect()] == ["clean", None]
     assert benchmark_matches(docs, bench.where("false")).count() == 0
     assert benchmark_matches(docs.where("false"), bench).count() == 0
 

@@ -80,7 +80,9 @@ def test_judgement_and_odd_rows(spark):
         (9005, True, False), (9006, False, True), (9006, False, True),
     ]
     kept = with_good_quality(docs, labels)
-    assert kept.columns == docs.columns and kept.where("doc_id is null").count() == 1
-    assert kept.where("doc_id > 9000").count() == 3 and kept.count() == 2504
+    assert kept.columns == docs.columns and kept.where("doc_id is null").count() == 0
+    assert kept.where("doc_id > 9000").count() == 3 and kept.count() == 2503
+    shared = with_good_quality(docs.union(spark.createDataFrame([(9004, prose, None, True), (9003, "", "a", True)], docs.schema)), labels)
+    assert [r.text for r in shared.where("doc_id in (9003, 9004)").collect()] == [prose]
     assert judge_quality(docs.where("false"), labels).count() == 0
     assert judge_quality(docs, labels.where("false")).where("kept").count() == 2504

@@ -77,5 +77,14 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(groups.values()))
 
 
+def test_rows_that_share_an_id_are_kept_by_their_text(spark):
+    one, other = random_texts(60, 8)[4:60:5][:2]
+    one, other = one + " one two three four", other + " five six seven eight"
+    rows = [(1, one, "a"), (2, one, "b"), (2, other, "c"), (3, other, "d"), (1, one, "a"), (4, None, "e"), (4, None, "e"), (None, one, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_mark string")
+    kept = [tuple(r) for r in without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[5], rows[7]], key=str)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
