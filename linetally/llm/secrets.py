@@ -31,13 +31,18 @@ SHORTEST_ASSIGNED, SHORTEST_ACCESS_KEY = 6, 20
 
 # Words that announce a credential, and what may join them to it. What follows the word is only
 # looked at, so that the search goes on right behind it: "secret passphrase: ..." has two such words.
+# Group 1 is the quotation mark before a quoted value, group 2 or 3 the value's beginning.
 CREDENTIAL = re.compile(
-    r"""(?<![A-Za-z])(?:pwd|pass(?:word|wd|phrase|code)?|credentials?|(?:authorization["']?\x20*[:=]\x20*["']?)?bearer|secret|token|private_?key|access_?key|api_?key)"""
-    r"""(?=["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?([^\s"'<>]{6}))""",
+    r"""(?:pwd|pass(?:word|wd|phrase|code)?|credentials?|(?:authorization["']?\x20*[:=]\x20*["']?)?bearer|secret|token|private_?key|access_?key|api_?key)"""
+    r"""(?=["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)(?:(["'])([^"'<>\n]{6})|([^\s"'<>]{6})))""",
     re.ASCII | re.IGNORECASE,
 )
+ASSIGNED_NEXT = re.compile(r"""["']?\x20*[:=]""")
 ASSIGNMENT = re.compile("[:=]")
 CREDENTIAL_VALUE = re.compile(r"""[^\s"'<>]+""", re.ASCII)
+QUOTED_VALUE = {mark: re.compile(f"[^{mark}\n]+(?={mark})") for mark in "\"'"}
+PASSPHRASE_WORDS = 8  # a longer quotation is prose
+JOINED_WORDS = re.compile(r"[^\W\d_]+(?:[-/][^\W\d_]+)*")
 CREDENTIAL_HINTS = ("pwd", "pass", "credential", "bearer", "secret", "token", "key")
 
 # A value is a secret from this many guesses on, as a power of ten.
@@ -102,6 +107,28 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
+def _begins_a_name(text: str, start: int, end: int) -> bool:
+    """Whether the credential word at ``start`` is a word of its own, or part of a name like clientSecret or dbpassword.
+
+    A capital after a small letter begins a new word. In a name without one, only ":" or "="
+    behind it tells a credential from an ordinary word, such as "compass".
+    """
+    before, first = text[start - 1 : start], text[start]
+    inside = before.isascii() and before.isalpha() and not (before.islower() and first.isupper())
+    return not inside or ASSIGNED_NEXT.match(text, end) is not None
+
+
+def _credential_value(text: str, found: re.Match) -> str:
+    """The value that ``found`` announces; a quoted one behind ":" or "=" may be a phrase."""
+    start = found.start(2 if found[1] else 3)
+    if found[1] and ASSIGNMENT.search(text, found.start(), start):
+        phrase = QUOTED_VALUE[found[1]].match(text, start)
+        if phrase and len(phrase[0].split()) <= PASSPHRASE_WORDS:
+            return phrase[0]
+    plain = CREDENTIAL_VALUE.match(text, start)
+    return plain[0].rstrip(".,;:!?)") if plain else ""
+
+
 def find_secrets(text: str, hard_to_guess: float = HARD_TO_GUESS) -> list[tuple[int, str, int, int, float]]:
     """All spans as (start, kind, end, value_start, guess cost), in order of start, then kind.
 
@@ -121,14 +148,14 @@ def find_secrets(text: str, hard_to_guess: float = HARD_TO_GUESS) -> list[tuple[
     if any(word in lower for word in CREDENTIAL_HINTS):
         reached = 0
         for m in CREDENTIAL.finditer(text):
-            start = m.start(1)
+            start = m.start(2 if m[1] else 3)
             # No names inside a secret, and no value that is itself the name of the next one.
-            if m.start() < reached or CREDENTIAL.match(text, start):
+            if m.start() < reached or not _begins_a_name(text, m.start(), m.end()) or CREDENTIAL.match(text, start):
                 continue
-            value = CREDENTIAL_VALUE.match(text, start)[0].rstrip(".,;:!?)")
+            value = _credential_value(text, m)
             end = start + len(value)
-            # Without a colon or equals sign, letters alone after "token" or "secret" are prose.
-            prose = value.isalpha() and not ASSIGNMENT.search(text, m.start(), start)
+            # Without a colon or equals sign, mere words after "token" or "secret" are prose.
+            prose = JOINED_WORDS.fullmatch(value) and not ASSIGNMENT.search(text, m.start(), start)
             if len(value) < 6 or prose or any(a <= start and end <= b for a, b in known):
                 continue
             cost = guess_cost(value)

@@ -2,8 +2,9 @@
 
 import itertools
 import math
+import re
 
-from linetally.llm.secrets import find_secrets, guess_cost, redact_secrets, redacted, scan_secrets
+from linetally.llm.secrets import WORD_COST, find_secrets, guess_cost, redact_secrets, redacted, scan_secrets
 
 HEX = "0123456789abcdef01234567"
 
@@ -52,13 +53,59 @@ def test_letters_alone():
         assert kinds(prose) == [], prose
 
 
+def test_names_of_several_words():
+    assert kinds('clientSecret: "k$9Qz!vT2zR#m"') == [("password", "k$9Qz!vT2zR#m")]
+    assert kinds("dbPassword = ab$Kq!vT2zR9x") == [("password", "ab$Kq!vT2zR9x")]
+    assert kinds("dbpwd=ab$Kq!vT2zR9x and DBPWD: ab$Kq!vT2zR9x") == [("password", "ab$Kq!vT2zR9x")] * 2
+    assert redacted("userPassword: Summer9$Kq!vT2zR") == "userPassword: [SECRET]"
+    assert kinds("the compass x9$Kq!vT2zR points") == []
+
+
+def test_quoted_phrases():
+    phrase = "correct horse battery staple"
+    assert redacted(f'"password": "{phrase}", x') == '"password": "[SECRET]", x'
+    assert redacted(f"pwd = '{phrase}'") == "pwd = '[SECRET]'"
+    for prose in [f'the secret is "{phrase}"', 'token: "' + "we never knew what became of them " * 3 + '"', f'pwd: "{phrase}\n"']:
+        assert kinds(prose) == [], prose
+
+
+def test_hyphenated_prose():
+    for prose in ["secret is something-else-entirely here", "a token non-international/multilateral one"]:
+        assert kinds(prose) == [], prose
+
+
+def plain_cost(value):
+    """The cheapest way to build ``value``, trying every segmentation and every kind of each piece."""
+    keys = "1234567890 qwertyuiop asdfghjkl zxcvbnm"
+    neighbours = {a + b for row in keys.split() for a, b in itertools.pairwise(row)}
+    neighbours |= {b + a for a, b in neighbours}
+
+    def char(c):
+        return 1.0 if c.isdigit() else math.log10(26 if c.isascii() and c.isalpha() else 33 if c.isascii() else 1000)
+
+    def piece(p):
+        low, two = p.lower(), math.log10(2)
+        costs = [char(low) + two * (p != low)] if len(p) == 1 else []
+        if low in WORD_COST and len(p) > 2:
+            costs.append(two + WORD_COST[low] + two * sum(a != b for a, b in zip(p, low, strict=True)))
+        if re.fullmatch(r"(19|20)\d\d", p):
+            costs.append(two + math.log10(200))
+        if len(p) > 2 and len(set(p)) == 1:
+            costs.append(two + char(low[0]) + math.log10(len(p)))
+        if len(p) > 2 and all(a + b in neighbours for a, b in itertools.pairwise(low)):
+            costs.append(two + math.log10(len(neighbours)) + math.log10(len(p)))
+        return min(costs, default=math.inf)
+
+    best = math.inf
+    for cuts in itertools.product([0, 1], repeat=len(value) - 1):
+        places = [0, *(i + 1 for i, c in enumerate(cuts) if c), len(value)]
+        best = min(best, sum(piece(value[a:b]) for a, b in itertools.pairwise(places)))
+    return best
+
+
 def test_cost_is_the_least_over_all_segmentations():
-    for value in ["aaab", "pass12", "the1and", "qwe2010", "zz1999z"]:
-        best = math.inf
-        for cuts in itertools.product([0, 1], repeat=len(value) - 1):
-            places = [0, *(i + 1 for i, c in enumerate(cuts) if c), len(value)]
-            best = min(best, sum(guess_cost(value[a:b]) for a, b in itertools.pairwise(places)))
-        assert math.isclose(best, guess_cost(value))
+    for value in ["aaab", "pass12", "the1And", "qwe2010", "zz1999z", "AAAA", "Sunshine77", "éé#fdsa", "trewq", "x$9Kq"]:
+        assert math.isclose(guess_cost(value), plain_cost(value)), value
 
 
 def test_tables(spark):
