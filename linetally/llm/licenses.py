@@ -1,9 +1,9 @@
 """Finding licences in texts, by name and by their wording.
 
 Names ("mit license") are found wherever their words stand side by side. Wordings are
-given as templates in a small markup: plain words are mandatory, ``[...]`` is optional
-(and may be nested) and ``<n>`` stands for up to n words of any kind, such as the name
-of an owner. A template becomes an automaton over words, and a passage is accepted when
+given as templates in a small markup: plain words are mandatory, ``[...]`` is optional,
+``(...|...)`` is one of several wordings (both may be nested) and ``<n>`` stands for up to
+n words of any kind, such as the name of an owner. A template becomes an automaton over words, and a passage is accepted when
 all mandatory words match exactly.
 """
 
@@ -35,6 +35,7 @@ _BSD_DISCLAIMER = """this software is provided by <12> as is and any express or
     substitute goods or services loss of use data or profits or business interruption however caused and on any theory of
     liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of
     this software even if advised of the possibility of such damage"""
+_UNLICENSE_OPENING = "this is free and unencumbered software released into the public domain"
 
 # Wordings of common licences and notices, by label. A "text" is the whole mandatory wording; where only its
 # opening sentence matches, conditions may be missing, changed or added, and the label says "partial".
@@ -55,9 +56,20 @@ TEMPLATES = {
     "bsd-3-text": f"""{_BSD_OPENING} {_BSD_CONDITIONS} [and] [3] [c] neither the [name] [names] of <12> nor the names of [its] [the]
         [their] contributors may be used to endorse or promote products derived from this software without specific prior
         written permission {_BSD_DISCLAIMER}""",
+    "unlicense-text": f"""{_UNLICENSE_OPENING} anyone is free to copy modify publish use compile sell or distribute this software
+        either in source code form or as a compiled binary for any purpose commercial or (non commercial|noncommercial) and by any
+        means in jurisdictions that recognize copyright laws the author or authors of this software dedicate any and all copyright
+        interest in the software to the public domain we make this dedication for the benefit of the public at large and to the
+        detriment of our heirs and successors we intend this dedication to be an overt act of relinquishment in perpetuity of all
+        present and future rights to this software under copyright law the software is provided as is without warranty of any kind
+        express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and
+        (non infringement|noninfringement) in no event shall the authors be liable for any claim damages or other liability
+        whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or
+        other dealings in the software""",
     "mit-partial": _MIT_OPENING,
     "isc-partial": _ISC_OPENING,
     "bsd-partial": _BSD_OPENING,
+    "unlicense-partial": _UNLICENSE_OPENING,
     "apache-notice": """licensed under the apache license [version] <3> [the license] you may not use this <1> except in
         compliance with the license""",
     "gpl-notice": """<2> is free software you can redistribute it and or modify it under the terms of the gnu [<1>] general
@@ -73,13 +85,46 @@ TEMPLATES = {
     "epl-statement": "[is] licensed under the [terms of the] eclipse public license [version <2>]",
 }
 
-# The Creative Commons family, by short name, full name or address, in words with a space before each.
-CREATIVE_COMMONS = re.compile(
-    rb"((?: is)? licensed under(?: an?| the)?)?(?: (?:cc|creative commons|creativecommons org licenses)"
-    rb" (?:by|attribution)( nc| non ?commercial)?(?:( sa| share ?alike)|( nd| no ?deriv(?:ative)?s))?"
-    rb"|( cc0| cc zero| creative commons zero| creativecommons org publicdomain zero))"
-    rb"(?:(?: international| unported| generic)?(?: public)?(?: licen[sc]e)?(?: version| v)? v?([1-4]) ([05]))?(?= )"
-)
+_STATEMENT = "[is] licensed under [a|an|the] [terms of the]"
+
+# Short names of licences in words, as notices for programs write them ("SPDX-License-Identifier: MPL-2.0").
+SHORT_NAMES = {
+    "mit": "mit", "isc": "isc", "zlib": "zlib", "unlicense": "unlicense", "0bsd": "0bsd", "bsl-1.0": "bsl 1 0",
+    "bsd-2-clause": "bsd 2 clause", "bsd-3-clause": "bsd 3 clause", "apache-2.0": "apache 2 0", "artistic-2.0": "artistic 2 0",
+    "mpl-2.0": "mpl 2 0", "epl-1.0": "epl 1 0", "epl-2.0": "epl 2 0", "gpl-2.0": "gpl 2 0", "gpl-3.0": "gpl 3 0",
+    "lgpl-2.1": "lgpl 2 1", "lgpl-3.0": "lgpl 3 0", "agpl-3.0": "agpl 3 0",
+}
+
+# The conditions of the Creative Commons family, by short name and in full.
+CREATIVE_COMMONS = {
+    "by": ("by", "attribution"),
+    "nc": ("nc", "(noncommercial|non commercial)"),
+    "sa": ("sa", "(sharealike|share alike)"),
+    "nd": ("nd", "(noderivatives|noderivs|no derivatives|no derivs)"),
+}
+CREATIVE_COMMONS_LICENSES = ("by", "by nc", "by sa", "by nd", "by nc sa", "by nc nd")
+CREATIVE_COMMONS_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+_BEFORE_VERSION = "[international|unported|generic] [public] [license|licence] [version|v]"
+
+
+def short_notices() -> Iterator[tuple[str, str]]:
+    """Label and template of notices that give a licence by its short name or belong to a family of licences."""
+    for label, name in SHORT_NAMES.items():
+        # "Licensed under the MIT license" is a statement above; with a version, only the short name looks like this.
+        before = f"(spdx license identifier|{_STATEMENT})" if name[-1].isdigit() else "spdx license identifier"
+        yield label, f"{before} {name} [only|or later] [license]"
+    versions = {"": "", **{f"-{v.replace(' ', '.')}": f"{_BEFORE_VERSION} ({v}|v{v})" for v in CREATIVE_COMMONS_VERSIONS}}
+    for suffix, version in versions.items():
+        for conditions in CREATIVE_COMMONS_LICENSES:
+            short, full = (" ".join(CREATIVE_COMMONS[c][form] for c in conditions.split()) for form in (0, 1))
+            label = f"cc-{conditions.replace(' ', '-')}{suffix}"
+            # Without more, "cc by" may be about a copied letter.
+            yield label, f"{_STATEMENT if conditions == 'by' and not version else f'[{_STATEMENT}]'} cc {short} {version}"
+            yield label, f"[{_STATEMENT}] creative commons (attribution|by) {full.removeprefix('attribution')} {version}"
+            yield label, f"[{_STATEMENT}] creativecommons org licenses {short} {version}"
+        for name in ("cc0", "cc zero", "creative commons zero", "creativecommons org publicdomain zero"):
+            yield f"cc0{suffix}", f"[{_STATEMENT}] {name} {version}"
+
 
 # Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -90,18 +135,28 @@ def words_of(text: str) -> list[bytes]:
 
 
 class Template:
-    """A word automaton. State ``i`` goes to ``i + 1`` on its word, or on any word where it is None."""
+    """A word automaton. State ``i`` goes to ``i + 1`` on its word, or on any word where it is None.
+
+    ``skips`` are steps without a word. The empty word, which no text has, stands between alternatives.
+    """
 
     def __init__(self, markup: str):
         self.words: list[bytes | None] = []
         self.skips: dict[int, set[int]] = {}
-        opened = []
-        for part in re.findall(r"\[|\]|<\d+>|[^\s\[\]<>]+", markup):
+        opened: list[tuple[int, list[int]]] = []
+        for part in re.findall(r"[\[\]()|]|<\d+>|[^\s\[\]()|<>]+", markup):
             here = len(self.words)
-            if part == "[":
-                opened.append(here)
-            elif part == "]":
-                self.skips.setdefault(opened.pop(), set()).add(here)
+            if part in "[(":
+                opened.append((here, []))
+            elif part == "|":
+                start, ends = opened[-1]
+                ends.append(here)
+                self.words.append(b"")
+                self.skips.setdefault(start, set()).add(here + 1)
+            elif part in "])":
+                start, ends = opened.pop()
+                for end in [*ends, *[start] * (part == "]")]:
+                    self.skips.setdefault(end, set()).add(here)
             elif part[0] == "<":
                 count = int(part[1:-1])
                 self.words += [None] * count
@@ -109,9 +164,10 @@ class Template:
                     self.skips.setdefault(here + k, set()).add(here + count)
             else:
                 self.words += words_of(part)
-        # The first run of mandatory words, by which passages are looked up, and what may stand before it.
+        # The first run of mandatory words, by which passages are looked up (a template without any is
+        # never looked up), and what may stand before it.
         optional = {i for a, ends in self.skips.items() for b in ends for i in range(a, b)}
-        first = next(i for i in range(len(self.words)) if i not in optional)
+        first = next((i for i in range(len(self.words)) if i not in optional), len(self.words))
         last = next((i for i in range(first, len(self.words)) if i in optional), len(self.words))
         self.anchor, self.lead = self.words[first:last], first
 
@@ -146,27 +202,14 @@ def phrase_places(joined: bytes, phrase: bytes) -> Iterator[int]:
         passed, at = at, joined.find(wanted, at + 1)
 
 
-def creative_commons(joined: bytes) -> Iterator[tuple[str, bool, int, int]]:
-    """The places of Creative Commons licences in ``joined``, labelled like "cc-by-nc-4.0"."""
-    if b" cc" not in joined and b" creative" not in joined:
-        return
-    passed = number = 0
-    for m in CREATIVE_COMMONS.finditer(joined):
-        statement, nc, sa, nd, zero, major, minor = m.groups()
-        if m[0] == b" cc by" and not statement:
-            continue  # may be about a copied letter
-        label = "cc0" if zero else "cc-by" + "-nc" * bool(nc) + "-sa" * bool(sa) + "-nd" * bool(nd)
-        if major:
-            label += f"-{major.decode()}.{minor.decode()}"
-        number += joined.count(b" ", passed, m.start())
-        passed = m.start()
-        yield label, False, number, m[0].count(b" ")
-
-
 @lru_cache(1)
-def _compiled() -> list[tuple[str, bytes, Template]]:
-    made = {label: Template(markup) for label, markup in TEMPLATES.items()}
-    return [(label, b" ".join(t.anchor), t) for label, t in made.items()]
+def _compiled() -> dict[bytes, list[tuple[str, Template]]]:
+    """All templates by the words that they are looked up by."""
+    found: dict[bytes, list[tuple[str, Template]]] = {}
+    for label, markup in [*TEMPLATES.items(), *short_notices()]:
+        template = Template(markup)
+        found.setdefault(b" ".join(template.anchor), []).append((label, template))
+    return found
 
 
 def _within(place: tuple[str, bool, int, int], other: tuple[str, bool, int, int]) -> bool:
@@ -182,14 +225,14 @@ def find_licenses(text: str) -> tuple[int, list[tuple[str, bool, int, int]]]:
     for name, label in NAMES.items():
         phrase = name.encode()
         found += [(label, True, at, phrase.count(b" ") + 1) for at in phrase_places(joined, phrase)]
-    found += creative_commons(joined)
-    for label, phrase, template in _compiled():
+    for phrase, templates in _compiled().items():
         for at in phrase_places(joined, phrase):
-            for start in range(max(0, at - template.lead), at + 1):
-                end = template.match(words, start)
-                if end is not None:
-                    found.append((label, False, start, end - start))
-                    break
+            for label, template in templates:
+                for start in range(max(0, at - template.lead), at + 1):
+                    end = template.match(words, start)
+                    if end is not None and end > at:
+                        found.append((label, False, start, end - start))
+                        break
     found = [p for p in found if p[1] or not any(_within(p, q) for q in found)]
     return len(words), sorted(found, key=lambda p: (p[2], p[0]))
 

@@ -24,6 +24,54 @@ def test_template_markup():
         assert template.match(words_of(text), 0) == end, text
 
 
+def expansions(markup):
+    """Every word sequence that a template stands for; "x" is any word."""
+    parts = re.findall(r"[\[\]()|]|<\d+>|\w+", markup)
+
+    def sequence(at):
+        found, choices = [()], []
+        while at < len(parts) and parts[at] not in "])":
+            part = parts[at]
+            if part == "|":
+                choices += found
+                found = [()]
+            elif part in "[(":
+                inner, at = sequence(at + 1)
+                found = [a + b for a in found for b in inner + [()] * (part == "[")]
+            elif part[0] == "<":
+                found = [a + ("x",) * n for a in found for n in range(int(part[1:-1]) + 1)]
+            else:
+                found = [(*a, part) for a in found]
+            at += 1
+        return choices + found, at
+
+    return set(sequence(0)[0])
+
+
+def test_automaton_agrees_with_all_expansions():
+    rng = random.Random(11)
+    for markup in ["a [b|c d] a", "(a|b [c]) d <2> a", "[a [b]] (c|d|a b) [c]", "b (a (b|c)|d) [<1> d]"]:
+        template, known = Template(markup), expansions(markup)
+        for _ in range(3000):
+            text = rng.choices("abcd", k=rng.randrange(1, 8))
+            ends = [len(e) for e in known if len(e) <= len(text) and all(a in ("x", b) for a, b in zip(e, text, strict=False))]
+            assert template.match(words_of(" ".join(text)), 0) == max(ends, default=None), (markup, text)
+
+
+def test_short_names_and_dedications():
+    for text, places in [
+        ("# SPDX-License-Identifier: Apache-2.0", [("apache-2.0", 0, 6)]),
+        ("SPDX-License-Identifier: GPL-3.0-or-later\nimport os", [("gpl-3.0", 0, 8)]),
+        ("It is licensed under the Apache-2.0 license.", [("apache-2.0", 1, 8)]),
+        ("SPDX-License-Identifier: CC-BY-SA-4.0", [("cc-by-sa-4.0", 3, 5)]),
+        ("an Apache 2.0 server", []),
+    ]:
+        assert [(label, at, n) for label, by_name, at, n in find_licenses(text)[1] if not by_name] == places, text
+    unlicense = re.sub(r"\(([^|]*)\|[^)]*\)", r"\1", TEMPLATES["unlicense-text"])
+    assert labels(f"{unlicense}. For more information, see the site.") == ["unlicense-text"]
+    assert labels(unlicense[:200]) == ["unlicense-partial"]
+
+
 def test_short_statements():
     for text, places in [
         ("Licensed under CC BY-NC 4.0.", [("cc-by-nc-4.0", 0, 7)]),
