@@ -1,8 +1,9 @@
 """Conversations in reply order, rebuilt from what the messages quote.
 
 Messages that quote others in mail style, with a ">" for each level, are split into their
-own text and the quoted passages. Passages are normalised and hashed, and a join finds
-the earliest message of the conversation that wrote the same words itself. A message
+own text and the quoted passages. Passages are normalised and hashed, and the latest message
+before that wrote the same words itself is found by these hashes. Runs of eight words are
+hashed as well, so that a part of a message is found however its lines were broken. A message
 answers the one that it quotes most directly, and messages connected by answers form a
 thread. What remains is a conversation without quotes, each reply after its original.
 """
@@ -13,14 +14,19 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.operators.components import connected_components
 from linetally.session import ensure_checkpoint_dir
 
 QUOTE = re.compile(r"[ \t]*((?:>[ \t]?)+)")
-ATTRIBUTION = re.compile(r".*\b(?:wrote|said|writes)[ \t]*:[ \t]*$")
+# The line above a quotation that names its author, and how such a header begins if it takes several lines.
+ATTRIBUTION = re.compile(r".*\b(?:wrote|said|writes|schrieb(?: [^:]*)?|a écrit|escribió)[ \t]*:[ \t]*$")
+HEADER_START = re.compile(r"[ \t]*(?:On|At|Am|Le|El)\b")
+HEADER_LINES = 3
+
+RUN_WORDS = 8
 
 PASSAGE = "array<struct<level int, hash long, words int>>"
 
@@ -34,10 +40,27 @@ def passage_hash(text: str) -> tuple[int, int]:
     return value - (1 << 64) * (value >> 63), len(words)
 
 
+def _drop_header(lines: list[str]) -> None:
+    """Take the header of a quotation off the end of ``lines``, with blank lines below it."""
+    last = len(lines) - 1
+    while last >= 0 and not lines[last].strip():
+        last -= 1
+    if last < 0 or not ATTRIBUTION.match(lines[last]):
+        return
+    first = last
+    for at in range(last, max(last - HEADER_LINES, -1), -1):
+        if not lines[at].strip():
+            break
+        if HEADER_START.match(lines[at]):
+            first = at
+            break
+    del lines[first:]
+
+
 def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
     """The message's own text, and its quoted passages with their level of quotation.
 
-    A line that only names the author of the quotation below it belongs to neither.
+    A header that only names the author of the quotation below it belongs to neither.
     """
     own: list[str] = []
     quoted: list[tuple[int, list[str]]] = []
@@ -46,8 +69,8 @@ def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
         mark = QUOTE.match(line)
         level = mark[1].count(">") if mark else 0
         if level:
-            if not before and own and ATTRIBUTION.match(own[-1]):
-                own.pop()
+            if not before:
+                _drop_header(own)
             if level != before:
                 quoted.append((level, []))
             quoted[-1][1].append(line[mark.end() :])
@@ -58,9 +81,11 @@ def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
 
 
 def _passages(text: str, level: int) -> set[tuple[int, int, int]]:
-    """The whole text and each line of it, so that a quotation of either is found."""
-    hashed = {passage_hash(part) for part in [text, *text.split("\n")]}
-    return {(level, value, words) for value, words in hashed if words}
+    """Hashes of the whole text, of each line and of runs of words: all runs of an own text, every eighth of a quoted one."""
+    words = text.split()
+    runs = range(0, len(words) - RUN_WORDS + 1, RUN_WORDS if level else 1)
+    parts = [text, *text.split("\n"), *(" ".join(words[i : i + RUN_WORDS]) for i in runs)]
+    return {(level, value, n) for value, n in map(passage_hash, parts) if n}
 
 
 def parse_messages(messages: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
@@ -93,20 +118,24 @@ def reply_conversations(
     """One row for each message, sorted by conversation, thread and turn.
 
     Columns: conv_id, thread (the turn that began it), turn, reply_to (the turn answered, or
-    null), role, and text without its quotations. A quoted passage belongs to the earliest
-    message of the conversation that contains it as its whole own text or as one line of
-    it; quotations of later or unknown messages are removed but link nothing. Rows without
-    conversation or turn are threads of their own. A null text is empty, and rows that
-    repeat a turn share its links.
+    null), role, and text without its quotations. A quoted passage belongs to the latest
+    message before that contains it as its whole own text, as one line or as a run of eight words;
+    the message with the most such words is answered, among the most direct quotations.
+    Quotations of unknown messages are removed but link nothing. Rows without conversation
+    or turn are threads of their own. A null text is empty, and rows that repeat a turn
+    share its links.
     """
     ensure_checkpoint_dir(messages.sparkSession)
     parsed = parse_messages(messages, conv_col, turn_col, role_col, text_col).checkpoint()
-    written = parsed.select("conv_id", "turn", F.explode("own").alias("p")).groupBy("conv_id", F.col("p.hash").alias("hash"))
-    written = written.agg(F.min("turn").alias("original"))
-    quoted = parsed.select("conv_id", "turn", F.explode("quoted").alias("p")).select("conv_id", "turn", "p.*")
-    linked = quoted.join(written, ["conv_id", "hash"]).where("original < turn")
-    # The most direct quotation counts first, then the longest, then the latest message.
-    answered = linked.groupBy("conv_id", "turn").agg(
+    own = parsed.select("conv_id", "turn", F.explode("own").alias("p"), F.col("turn").alias("writer"))
+    quoted = parsed.select("conv_id", "turn", F.explode("quoted").alias("p"))
+    passages = own.unionByName(quoted, allowMissingColumns=True).where("conv_id is not null and turn is not null")
+    passages = passages.select("conv_id", "turn", "p.*", "writer").distinct()
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    linked = passages.withColumn("original", F.max("writer").over(earlier)).where("level > 0 and original is not null")
+    # The most direct quotation counts first, then the one of most words, then the latest message.
+    answers = linked.groupBy("conv_id", "turn", "level", "original").agg(F.sum("words").alias("words"))
+    answered = answers.groupBy("conv_id", "turn").agg(
         F.max(F.struct(-F.col("level"), "words", "original"))["original"].alias("reply_to")
     ).checkpoint()
     ends = {"a": F.struct("conv_id", "turn"), "b": F.struct("conv_id", F.col("reply_to").alias("turn"))}
