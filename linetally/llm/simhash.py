@@ -212,13 +212,16 @@ def without_near_duplicates(
     All columns stay as they are. Rows without an id belong to no group and stay. Of rows that agree
     in id and text any one may stay; another text under the same id is judged by itself.
     """
-    grouped = _grouped(docs, id_col, text_col, shingle_words, radius).where("doc_id is not null").select(
-        "component_id", F.struct("doc_id", "text_mark").alias("row")
-    )
-    first = grouped.groupBy("component_id").agg(F.min("row").alias("first"))
-    others = grouped.join(first, "component_id").where("row != first").select("row.*")
+    grouped = _grouped(docs, id_col, text_col, shingle_words, radius).where("doc_id is not null")
+    grouped = grouped.select("doc_id", "text_mark", "component_id")
+    # Where several texts share a group's smallest id, one of them is enough.
+    mark = F.struct("text_mark").alias("mark")
+    own = grouped.where("doc_id = component_id").select("doc_id", mark)
+    shared = own.groupBy("doc_id").agg(F.min("mark").alias("first"), F.max("mark").alias("last")).where("first != last")
+    extra = own.join(shared, "doc_id").where("mark != first").select("doc_id", "mark.text_mark")
+    others = grouped.where("doc_id != component_id").select("doc_id", "text_mark").unionByName(extra)
     kept = without_rows(docs, others, id_col, text_col)
-    again = grouped.groupBy("row").agg(F.count("component_id").alias("n")).where("n > 1").select("row.*")
+    again = grouped.groupBy("doc_id", "text_mark").agg(F.count("component_id").alias("n")).where("n > 1").drop("n")
     if again.isEmpty():
         return kept
     found = again.select(F.col("doc_id").alias("_found_id"), F.col("text_mark").alias("_found_mark"))
