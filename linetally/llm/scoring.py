@@ -2,7 +2,7 @@
 
 Both models are word-pair models in which the word before speaks through its class: the
 probability of a word is that of its class after the class before, times its share of
-its class. A word's class follows from its ending, so the pairs of classes form a table of
+its class, where one place is kept for words never met. A word's class follows from its ending, so the pairs of classes form a table of
 fixed size that every task can hold. The words themselves are one shared vocabulary that
 grows with the corpus: their counts stay in a distributed table, and each block of
 documents fetches the counts of just the words that occur in it.
@@ -22,15 +22,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.tables import SPACE
 from linetally.operators.relational import bounded_broadcast
+from linetally.session import written
 
 # Classes of words; class 0 stands for the beginning of a text.
 CLASSES = 256
 ENDING = 3  # bytes of a word that decide its class
+HASH_SEED = 42  # that of Spark's xxhash64
 
 MARKS = b".,;:!?()\"'"
 
@@ -44,7 +46,13 @@ BLOCK_WORDS = 1_000_000
 def word_class(word: bytes) -> int:
     import xxhash
 
-    return 1 + xxhash.xxh64_intdigest(word[-ENDING:]) % (CLASSES - 1)
+    return 1 + (xxhash.xxh64_intdigest(word[-ENDING:], HASH_SEED) >> 1) % (CLASSES - 1)
+
+
+def _class_of(word: Column) -> Column:
+    """``word_class`` of a string column."""
+    ending = F.substring(word.cast("binary"), -ENDING, ENDING)
+    return (1 + F.shiftrightunsigned(F.xxhash64(ending), 1) % (CLASSES - 1)).cast("int")
 
 
 class _Numbers(dict):
@@ -101,12 +109,12 @@ def thinned(counts: np.ndarray, keys: np.ndarray, share: float) -> np.ndarray:
 class ClassModel:
     """How often each class follows each other one, and the ``share`` of all counts that the model keeps.
 
-    ``vocabulary`` is the number of distinct words that both models share.
+    ``vocabulary`` has the number of distinct words in each class, which both models share.
     """
 
     pairs: np.ndarray
     share: float
-    vocabulary: int
+    vocabulary: np.ndarray
 
     def losses(self, words: Words, counts: np.ndarray, keys: np.ndarray, own: dict[str, np.ndarray], counted: np.ndarray) -> np.ndarray:
         """The loss of each word. ``counts`` has how often the model saw each distinct word.
@@ -120,8 +128,8 @@ class ClassModel:
         alike = self.share * (table.sum(axis=0)[words.own] - counted * own["own"])
         total = self.share * (self.pairs.sum() - counted * words.lengths[words.text])
         word = thinned(counts[words.word] - counted * own["word"], keys[words.word], self.share)
-        of_class = (pair + SMOOTHING * (alike + 1) / (total + CLASSES)) / (before + SMOOTHING)
-        in_class = (word + 1) / ((np.maximum(alike, word) + 1) * (1 + self.vocabulary / max(self.share * self.pairs.sum(), 1)))
+        of_class = (pair + SMOOTHING * (alike + 1) / (total + CLASSES - 1)) / (before + SMOOTHING)
+        in_class = (word + 1) / (np.maximum(alike, word) + self.vocabulary[words.own] + 1)
         return -np.log(of_class * in_class)
 
 
@@ -154,7 +162,12 @@ def matched_models(marked: DataFrame) -> tuple[ClassModel, ClassModel]:
     every, target = np.zeros((2, CLASSES * CLASSES))
     every[table["pair"].to_numpy()], target[table["pair"].to_numpy()] = table["everything"].to_numpy(), table["target"].to_numpy()
     words = marked.select(F.explode(F.split(F.lower("text"), SPACE + "+")).alias("word"))
-    vocabulary = words.agg(F.approx_count_distinct(F.btrim("word", F.lit(MARKS.decode())))).first()[0]
+    bare = F.btrim("word", F.lit(MARKS.decode()))
+    bare = words.select(F.when(bare != "", bare).otherwise(F.col("word")).alias("word")).where("word != ''")
+    sizes = bare.groupBy(_class_of(F.col("word")).alias("class")).agg(F.approx_count_distinct("word", 0.02).alias("n")).collect()
+    vocabulary = np.zeros(CLASSES)
+    for row in sizes:
+        vocabulary[row["class"]] = row["n"]
     return ClassModel(target, 1.0, vocabulary), ClassModel(every, target.sum() / max(every.sum(), 1), vocabulary)
 
 
@@ -179,9 +192,9 @@ def score_documents(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id",
     target, background = matched_models(marked)
     blocks = math.ceil(background.pairs.sum() / BLOCK_WORDS) or 1
     dealt = marked.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    counted = dealt.groupBy("block").applyInArrow(_count_block, "block long, word long, everything long, target long")
-    same = Window.partitionBy("word")
-    known = counted.select("block", "word", *[F.sum(c).over(same).alias(c) for c in ("everything", "target")])
+    counted = written(dealt.groupBy("block").applyInArrow(_count_block, "block long, word long, everything long, target long"), "word-counts")
+    totals = counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("everything", "target")])
+    known = counted.select("block", "word").join(totals, "word").select("block", "word", "everything", "target")
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         words, chosen = Words(block["text"].to_pylist()), np.array(block["chosen"].to_pylist(), bool)

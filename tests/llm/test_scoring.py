@@ -1,11 +1,13 @@
 """Loss differences against the same models counted word by word in plain dictionaries."""
 
+import itertools
 import math
+import string
 from collections import Counter
 
 import numpy as np
 
-from linetally.llm.scoring import CLASSES, SMOOTHING, score_documents, thinned, word_class
+from linetally.llm.scoring import CLASSES, SMOOTHING, ClassModel, Words, score_documents, thinned, word_class
 from linetally.llm.tables import read_corpus
 
 
@@ -18,14 +20,14 @@ def plain_losses(texts, counted):
         return Counter(here), Counter(classes), Counter(before), Counter(zip(before, classes, strict=True))
 
     model = [sum((counts(texts[i])[k] for i in counted), Counter()) for k in range(4)]
-    vocabulary, size, out = len({w for t in texts for w in t.split()}), model[0].total(), []
+    vocabulary, out = Counter(word_class(w.encode()) for w in {w for t in texts for w in t.split()}), []
     for i, text in enumerate(texts):
         words, classes, before, pairs = (m - o if i in counted else m for m, o in zip(model, counts(text), strict=True))
         total, last = 0, 0
         for w in text.split():
             c = word_class(w.encode())
-            of_class = (pairs[last, c] + SMOOTHING * (classes[c] + 1) / (words.total() + CLASSES)) / (before[last] + SMOOTHING)
-            total -= math.log(of_class * (words[w] + 1) / ((classes[c] + 1) * (1 + vocabulary / size)))
+            of_class = (pairs[last, c] + SMOOTHING * (classes[c] + 1) / (words.total() + CLASSES - 1)) / (before[last] + SMOOTHING)
+            total -= math.log(of_class * (words[w] + 1) / (classes[c] + vocabulary[c] + 1))
             last = c
         out.append(total / len(text.split()))
     return out
@@ -42,6 +44,24 @@ def test_losses_match_plain_counts(spark):
     assert all(r.loss_difference == 0 for r in got.values())
 
 
+def test_probabilities_after_any_word_sum_to_one():
+    text = "the cat sat on the mat and the other cat ran to a dog that sat there"
+    seen = Words([text])
+    vocabulary = np.bincount([word_class(w) for w in seen.distinct], minlength=CLASSES)
+    model = ClassModel(np.bincount(seen.pair, minlength=CLASSES * CLASSES), 1.0, vocabulary)
+    known, unseen = Counter(text.split()), {}
+    for ending in itertools.product(string.ascii_lowercase, repeat=3):
+        word = "qq" + "".join(ending)
+        unseen.setdefault(word_class(word.encode()), word)
+    assert len(unseen) == CLASSES - 1
+    for before in ["the", "sat", "dog", "zebra"]:
+        words = Words([f"{before} {after}" for after in [*known, *unseen.values()]])
+        counts = np.array([known[w.decode()] for w in words.distinct])
+        none = dict.fromkeys(("word", "pair", "before", "own"), np.zeros(len(words.word), np.int64))
+        losses = model.losses(words, counts, words.hashes(), none, np.asarray(0))
+        assert math.isclose(np.exp(-losses[1::2]).sum(), 1)
+
+
 def test_thinning_keeps_the_share():
     slot = np.arange(100_000)
     for count, share in [(1, 0.07), (10, 0.33), (3, 1.0), (0, 0.5)]:
