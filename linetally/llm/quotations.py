@@ -89,7 +89,10 @@ def _passages(text: str, level: int) -> set[tuple[int, int, int]]:
 
 
 def parse_messages(messages: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
-    """``conv_id, turn, role, text, own, quoted``: texts without quotes, and the passages' hashes."""
+    """``conv_id, turn, role, text, own, quoted``: texts without quotes, and the passages' hashes.
+
+    Passages of an own text are many and only looked up, so they are hashes alone.
+    """
     schema = messages.schema
     kinds = [schema[c].dataType.simpleString() for c in (conv_col, turn_col, role_col)]
     passages = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("words", pa.int32())]))
@@ -100,15 +103,15 @@ def parse_messages(messages: DataFrame, conv_col: str, turn_col: str, role_col:
             for value in batch.column(3):
                 text, quotes = split_quotes(value.as_py() or "")
                 texts.append(text)
-                own.append(sorted(_passages(text, 0)))
+                own.append(sorted({value for _, value, _ in _passages(text, 0)}))
                 quoted.append(sorted(set().union(*(_passages(q, level) for level, q in quotes))))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(texts, pa.string()), pa.array(own, passages), pa.array(quoted, passages)],
+                [*batch.columns[:3], pa.array(texts, pa.string()), pa.array(own, pa.list_(pa.int64())), pa.array(quoted, passages)],
                 ["conv_id", "turn", "role", "text", "own", "quoted"],
             )
 
     return messages.select(conv_col, turn_col, role_col, F.col(text_col).cast("string")).mapInArrow(
-        run, f"conv_id {kinds[0]}, turn {kinds[1]}, role {kinds[2]}, text string, own {PASSAGE}, quoted {PASSAGE}"
+        run, f"conv_id {kinds[0]}, turn {kinds[1]}, role {kinds[2]}, text string, own array<long>, quoted {PASSAGE}"
     )
 
 
@@ -127,12 +130,12 @@ def reply_conversations(
     """
     ensure_checkpoint_dir(messages.sparkSession)
     parsed = parse_messages(messages, conv_col, turn_col, role_col, text_col).checkpoint()
-    own = parsed.select("conv_id", "turn", F.explode("own").alias("p"), F.col("turn").alias("writer"))
-    quoted = parsed.select("conv_id", "turn", F.explode("quoted").alias("p"))
-    passages = own.unionByName(quoted, allowMissingColumns=True).where("conv_id is not null and turn is not null")
-    passages = passages.select("conv_id", "turn", "p.*", "writer").distinct()
+    placed = parsed.where("conv_id is not null and turn is not null")
+    own = placed.select("conv_id", "turn", F.explode("own").alias("hash"), F.col("turn").alias("writer"))
+    quoted = placed.select("conv_id", "turn", F.inline("quoted"))
     earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    linked = passages.withColumn("original", F.max("writer").over(earlier)).where("level > 0 and original is not null")
+    passages = quoted.unionByName(own, allowMissingColumns=True).withColumn("original", F.max("writer").over(earlier))
+    linked = passages.where("level is not null and original is not null").drop("writer").distinct()
     # The most direct quotation counts first, then the one of most words, then the latest message.
     answers = linked.groupBy("conv_id", "turn", "level", "original").agg(F.sum("words").alias("words"))
     answered = answers.groupBy("conv_id", "turn").agg(
