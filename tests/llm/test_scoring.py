@@ -1,45 +1,46 @@
 """Loss differences against the same models counted word by word in plain dictionaries."""
 
-import itertools
 import math
-import string
+import random
 from collections import Counter
 
 import numpy as np
 
-from linetally.llm.scoring import CLASSES, SMOOTHING, ClassModel, Words, score_documents, thinned, word_class
+from linetally.llm import scoring
+from linetally.llm.scoring import SMOOTHING, PairModel, Words, packed, score_documents, thinned, unpacked
 from linetally.llm.tables import read_corpus
 
 
 def plain_losses(texts, counted):
     """Mean loss of each text by the texts numbered ``counted``, its own words left out."""
     def counts(text):
-        here = text.split()
-        classes = [word_class(w.encode()) for w in here]
-        before = [0, *classes[:-1]]
-        return Counter(here), Counter(classes), Counter(before), Counter(zip(before, classes, strict=True))
+        here = [*text.split(), "END"]
+        before = ["END", *here[:-1]]
+        return Counter(here), Counter(zip(before, here, strict=True))
 
-    model = [sum((counts(texts[i])[k] for i in counted), Counter()) for k in range(4)]
-    vocabulary, out = Counter(word_class(w.encode()) for w in {w for t in texts for w in t.split()}), []
+    model = [sum((counts(texts[i])[k] for i in counted), Counter()) for k in range(2)]
+    vocabulary, out = len({w for t in texts for w in t.split()}) + 1, []
     for i, text in enumerate(texts):
-        words, classes, before, pairs = (m - o if i in counted else m for m, o in zip(model, counts(text), strict=True))
-        total, last = 0, 0
-        for w in text.split():
-            c = word_class(w.encode())
-            of_class = (pairs[last, c] + SMOOTHING * (classes[c] + 1) / (words.total() + CLASSES - 1)) / (before[last] + SMOOTHING)
-            total -= math.log(of_class * (words[w] + 1) / (classes[c] + vocabulary[c] + 1))
-            last = c
-        out.append(total / len(text.split()))
+        words, pairs = (m - o if i in counted else m for m, o in zip(model, counts(text), strict=True))
+        loss, last = 0, "END"
+        for w in [*text.split(), "END"]:
+            anywhere = (words[w] + 1) / (words.total() + vocabulary + 1)
+            loss -= math.log((pairs[last, w] + SMOOTHING * anywhere) / (words[last] + SMOOTHING))
+            last = w
+        out.append(loss / (len(text.split()) + 1))
     return out
 
 
-def test_losses_match_plain_counts(spark):
-    texts = ["the cat sat on the mat", "the dog sat", "un chat noir", "the cat ran on", "a"]
+def test_losses_match_plain_counts(spark, monkeypatch):
+    # Small blocks and ranges, so that counts of several tasks have to be added up.
+    monkeypatch.setattr(scoring, "BLOCK_WORDS", 6)
+    monkeypatch.setattr(scoring, "RANGE_WORDS", 4)
+    texts = ["the cat sat on the mat", "the dog sat", "un chat noir", "the cat ran on", "a", "the cat sat on the mat"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_words int").repartition(3)
-    for counted in ([0, 1], [0, 1, 2, 3, 4]):
+    for counted in ([0, 1], [0, 1, 2, 3, 4, 5]):
         got = {r.doc_id: r for r in score_documents(docs, docs.where(docs.doc_id.isin(counted))).collect()}
         for i, loss in enumerate(plain_losses(texts, counted)):
-            assert math.isclose(got[i].target_loss, loss, rel_tol=1e-5)
+            assert math.isclose(got[i].target_loss, loss)
     # With every document a target, both models are the same.
     assert all(r.loss_difference == 0 for r in got.values())
 
@@ -47,25 +48,37 @@ def test_losses_match_plain_counts(spark):
 def test_probabilities_after_any_word_sum_to_one():
     text = "the cat sat on the mat and the other cat ran to a dog that sat there"
     seen = Words([text])
-    vocabulary = np.bincount([word_class(w) for w in seen.distinct], minlength=CLASSES)
-    model = ClassModel(np.bincount(seen.pair, minlength=CLASSES * CLASSES), 1.0, vocabulary)
-    known, unseen = Counter(text.split()), {}
-    for ending in itertools.product(string.ascii_lowercase, repeat=3):
-        word = "qq" + "".join(ending)
-        unseen.setdefault(word_class(word.encode()), word)
-    assert len(unseen) == CLASSES - 1
-    for before in ["the", "sat", "dog", "zebra"]:
-        words = Words([f"{before} {after}" for after in [*known, *unseen.values()]])
-        counts = np.array([known[w.decode()] for w in words.distinct])
-        none = dict.fromkeys(("word", "pair", "before", "own"), np.zeros(len(words.word), np.int64))
-        losses = model.losses(words, counts, words.hashes(), none, np.asarray(0))
-        assert math.isclose(np.exp(-losses[1::2]).sum(), 1)
+    known = dict(zip(seen.keys().tolist(), seen.counts().tolist(), strict=True))
+    model = PairModel(len(seen.word), 1.0, len(seen.distinct))
+    for before in ["the", "sat", "there", "zebra"]:
+        # After ``before`` comes each known word, an unknown one, or the end of the text.
+        words = Words([f"{before} {after}" for after in [*sorted(set(text.split())), "unknown", ""]])
+        keys = words.keys()
+        losses = model.losses(words, keys, np.array([known.get(key, 0) for key in keys.tolist()]), 0)
+        starts = np.cumsum(words.lengths) - words.lengths
+        assert math.isclose(np.exp(-losses[starts + 1]).sum(), 1)
 
 
 def test_thinning_keeps_the_share():
-    slot = np.arange(100_000)
+    keys = np.arange(100_000).astype(np.uint64)
     for count, share in [(1, 0.07), (10, 0.33), (3, 1.0), (0, 0.5)]:
-        assert abs(thinned(np.full(len(slot), count), slot, share).mean() - count * share) < 0.01
+        assert abs(thinned(np.full(len(keys), count), keys, share).mean() - count * share) < 0.01
+
+
+def test_numbers_survive_packing():
+    values = np.array([0, 1, 255, 256, 2**40 + 3, 2**64 - 1], np.uint64)
+    assert (unpacked(packed(values)) == values).all() and len(unpacked(packed(values[:0]))) == 0
+
+
+def test_known_words_in_senseless_order_score_worse(spark):
+    draw = random.Random(5)
+    phrases = ["the cat sat on the mat", "a dog ran to the old house", "she reads a long book at night"]
+    texts = [" ".join(draw.choices(phrases, k=4)) for _ in range(60)]
+    mixed = [" ".join(draw.sample(t.split(), len(t.split()))) for t in texts[:20]]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, t) for i, t in enumerate(mixed)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    losses = {r.doc_id: r.target_loss for r in score_documents(docs, docs.where("doc_id < 60")).collect()}
+    assert all(losses[100 + i] > losses[i] + 1 for i in range(20))
 
 
 def test_documents_like_the_target_score_lower(spark, data_root):
