@@ -53,3 +53,52 @@ def _towards_smaller(links: DataFrame) -> DataFrame:
     least = links.groupBy("hi").agg(F.min("lo").alias("least"))
     others = links.join(least, "hi").where("lo != least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
     return others.union(least.select("hi", F.col("least").alias("lo")))
+
+
+def least_reaching(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, label`` with the least label of all nodes that lead to each one, itself included.
+
+    ``links`` has distinct links from ``src`` to ``dst``; a NULL label tells nothing. Each
+    round sends on only the labels that the round before improved, and checkpoints them to
+    the shared folder. There are as many rounds as links on the longest of the shortest paths.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    now = nodes.select("node", "label", F.col("label").isNotNull().alias("fresh")).checkpoint()
+    while not now.where("fresh").isEmpty():
+        sent = links.join(now.where("fresh").select(F.col("node").alias("src"), F.col("label").alias("sent")), "src")
+        least = sent.groupBy(F.col("dst").alias("node")).agg(F.min("sent").alias("sent"))
+        better = F.col("sent").isNotNull() & (F.col("label").isNull() | (F.col("sent") < F.col("label")))
+        now = now.join(least, "node", "left").select("node", F.least("label", "sent").alias("label"), better.alias("fresh")).checkpoint()
+    return now.select("node", "label")
+
+
+def strong_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for the nodes that links from ``src`` to ``dst`` lead away from and back to.
+
+    A component holds nodes that all lead to each other and is named by its smallest one;
+    nodes without such a partner may be missing. Links at dead ends are dropped first.
+    Then each node learns the smallest node that leads to it. A node that is its own
+    smallest names a component, made up of those that it named and that lead back to it.
+    What is left falls apart into the areas of the names, and is searched again.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    left = links.select("src", "dst").where("src != dst").distinct().checkpoint()
+    found, size = None, left.count()
+    while size:
+        before = size + size // 50 + 1
+        while size and before - size > size // 100:  # a few last dead ends do no harm
+            entered, left_again = left.select(F.col("dst").alias("src")).distinct(), left.select(F.col("src").alias("dst")).distinct()
+            left = left.join(entered, "src", "left_semi").join(left_again, "dst", "left_semi").checkpoint()
+            before, size = size, left.count()
+        nodes = left.select(F.col("src").alias("node")).union(left.select("dst")).distinct()
+        areas = least_reaching(left, nodes.withColumn("label", F.col("node")))
+        ends = [areas.select(F.col("node").alias(end), F.col("label").alias(f"area_{end}")) for end in ("src", "dst")]
+        inside = left.join(ends[0], "src").join(ends[1], "dst").where("area_src = area_dst").select("src", "dst").checkpoint()
+        names = areas.select("node", F.when(F.col("node") == F.col("label"), F.col("node")).alias("label"))
+        back = least_reaching(inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")), names)
+        members = back.where("label is not null").select("node", F.col("label").alias("component"))
+        found = members if found is None else found.union(members).checkpoint()
+        gone = [members.select(F.col("node").alias(end)) for end in ("src", "dst")]
+        left = inside.join(gone[0], "src", "left_anti").join(gone[1], "dst", "left_anti").select("src", "dst").checkpoint()
+        size = left.count()
+    return found if found is not None else left.select(F.col("src").alias("node"), F.col("dst").alias("component"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.ids import INT64_TOKEN, is_int64_token
-from linetally.operators.components import connected_components
+from linetally.operators.components import connected_components, least_reaching, strong_components
 from linetally.operators.relational import (
     bounded_broadcast,
     check_top_n,
@@ -376,6 +376,30 @@ def page_components(parsed: DataFrame) -> DataFrame:
     return found.join(sizes, "component").select(F.col("node").alias("page_id"), F.col("component").alias("component_id"), "pages")
 
 
+def page_bow_tie(parsed: DataFrame) -> DataFrame:
+    """``page_id, group_id, group_pages, place``: each page's group and where it stands to the core.
+
+    A group holds pages that all lead to each other; most pages form one alone. The core
+    is the largest group (of equals, the one with the smallest page). Other pages lead to
+    it ('in'), are reached from it ('out'), or neither ('apart').
+    """
+    ensure_checkpoint_dir(parsed.sparkSession)
+    links = link_edges(parsed).where("src != dst").select("src", "dst").distinct().checkpoint()
+    groups = strong_components(links).withColumnRenamed("node", "page_id")
+    pages = page_roles(parsed).select("page_id").distinct().join(groups, "page_id", "left")
+    pages = pages.select("page_id", F.coalesce("component", "page_id").alias("group_id")).checkpoint()
+    sizes = pages.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_pages"))
+    largest = sizes.orderBy(F.desc("group_pages"), "group_id").first()
+    core = F.col("group_id") == F.lit(largest["group_id"] if largest else None).cast("bigint")
+    start = pages.select(F.col("page_id").alias("node"), F.when(core, F.lit(1)).alias("label"))
+    after = least_reaching(links, start).select(F.col("node").alias("page_id"), F.col("label").alias("after"))
+    turned = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    before = least_reaching(turned, start).select(F.col("node").alias("page_id"), F.col("label").alias("before"))
+    place = F.when(core, "core").when(F.col("before") == 1, "in").when(F.col("after") == 1, "out").otherwise("apart")
+    placed = pages.join(after, "page_id").join(before, "page_id").join(sizes, "group_id")
+    return placed.select("page_id", "group_id", "group_pages", place.alias("place"))
+
+
 def click_distance(parsed: DataFrame, league: DataFrame) -> DataFrame:
     """``page_id, clicks``: the fewest links that lead from any league page to each page.
 
@@ -524,6 +548,11 @@ def page_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_components(_parsed(spark, data_dir))
 
 
+def page_bow_tie_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page in the core of the link graph, leading to it, reached from it, or apart."""
+    return page_bow_tie(_parsed(spark, data_dir))
+
+
 def league_related_pages(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each league page, the ``n`` pages most often linked by the same sources."""
     check_top_n(n)
