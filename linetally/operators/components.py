@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,59 @@ def _towards_smaller(links: DataFrame) -> DataFrame:
     return others.union(least.select("hi", F.col("least").alias("lo")))
 
 
+# The links of one node are kept in parts of about this many.
+LINKS_PER_PART = 1_000_000
+
+
+class PlacedLinks:
+    """Links that stay in the executors' cache by source, so that following them moves only nodes.
+
+    ``links`` has a source ``src`` and whatever it leads to, ``counts`` how many links each
+    ``src`` has (column ``n``). A source with more than ``links_per_part`` is split by
+    column ``other`` into parts that lie in different partitions.
+    """
+
+    def __init__(self, links: DataFrame, counts: DataFrame, other: str = "dst", links_per_part: int = LINKS_PER_PART):
+        busy = counts.where(F.col("n") > links_per_part)
+        self.busy = F.broadcast(busy.select("src", F.ceil(F.col("n") / links_per_part).cast("int").alias("parts")).checkpoint())
+        self.keys = ["src"] if self.busy.isEmpty() else ["src", "part"]
+        if "part" in self.keys:
+            part = F.pmod(F.hash(other), F.coalesce("parts", F.lit(1)))
+            links = links.join(self.busy, "src", "left").withColumn("part", part).drop("parts")
+        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = links.repartition(partitions, *self.keys).sortWithinPartitions(*self.keys)
+        self.links = placed.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def followed(self, nodes: DataFrame) -> DataFrame:
+        """The links of ``nodes``, which has each ``src`` once, with its other columns."""
+        if "part" in self.keys:
+            parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+            nodes = nodes.join(self.busy, "src", "left").withColumn("part", F.explode(parts)).drop("parts")
+        return nodes.join(self.links, self.keys)
+
+    def release(self) -> None:
+        """Free the cache."""
+        self.links.unpersist()
+
+
+def steps_from(placed: PlacedLinks, start: DataFrame) -> DataFrame:
+    """``node, steps``: the fewest links that lead from any node of ``start`` to each node; no row where none do.
+
+    Each round follows the links of the nodes found in the round before, so every link is
+    followed once. What a round finds is checkpointed to the shared folder.
+    """
+    found = start.select("node", F.lit(0).cast("bigint").alias("steps")).distinct().checkpoint()
+    reached, steps = found, 0
+    while not found.isEmpty():
+        steps += 1
+        near = placed.followed(found.select(F.col("node").alias("src"))).select(F.col("dst").alias("node")).distinct()
+        found = near.join(reached, "node", "left_anti").withColumn("steps", F.lit(steps).cast("bigint")).checkpoint()
+        reached = reached.union(found)
+        if steps % 20 == 0:  # long paths would make a long plan
+            reached = reached.checkpoint()
+    return reached
+
+
 def least_reaching(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, label`` with the least label of all nodes that lead to each one, itself included.
 
@@ -63,12 +117,14 @@ def least_reaching(links: DataFrame, nodes: DataFrame) -> DataFrame:
     the shared folder. There are as many rounds as links on the longest of the shortest paths.
     """
     ensure_checkpoint_dir(links.sparkSession)
+    placed = PlacedLinks(links, links.groupBy("src").agg(F.count("*").alias("n")))
     now = nodes.select("node", "label", F.col("label").isNotNull().alias("fresh")).checkpoint()
     while not now.where("fresh").isEmpty():
-        sent = links.join(now.where("fresh").select(F.col("node").alias("src"), F.col("label").alias("sent")), "src")
+        sent = placed.followed(now.where("fresh").select(F.col("node").alias("src"), F.col("label").alias("sent")))
         least = sent.groupBy(F.col("dst").alias("node")).agg(F.min("sent").alias("sent"))
         better = F.col("sent").isNotNull() & (F.col("label").isNull() | (F.col("sent") < F.col("label")))
         now = now.join(least, "node", "left").select("node", F.least("label", "sent").alias("label"), better.alias("fresh")).checkpoint()
+    placed.release()
     return now.select("node", "label")
 
 

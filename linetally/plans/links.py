@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.ids import INT64_TOKEN, is_int64_token
-from linetally.operators.components import connected_components, least_reaching, strong_components
+from linetally.operators.components import PlacedLinks, connected_components, steps_from, strong_components
 from linetally.operators.relational import (
     bounded_broadcast,
     check_top_n,
@@ -29,7 +29,7 @@ from linetally.operators.relational import (
     top_k_per_group,
 )
 from linetally.operators.sketches import distinct_estimate, heavy_hitters
-from linetally.session import ensure_checkpoint_dir
+from linetally.session import ensure_checkpoint_dir, written
 from linetally.sources.tables import read_table
 from linetally.sources.textio import write_tsv
 
@@ -79,16 +79,18 @@ def link_edges(parsed: DataFrame) -> DataFrame:
 
 
 def page_roles(parsed: DataFrame) -> DataFrame:
-    """Per page seen as a source or target: page_id, is_source, in_degree (0 if never a target)."""
-    roles = F.concat(
-        F.array(F.struct(F.col("src").alias("page_id"), F.lit(1).alias("s"), F.lit(0).alias("t"))),
-        F.transform("dsts", lambda d: F.struct(d.alias("page_id"), F.lit(0).alias("s"), F.lit(1).alias("t"))),
-    )
+    """Per page seen as a source or target: page_id, is_source, in_degree and out_degree (0 without links)."""
+    source = F.struct(F.col("src").alias("page_id"), F.lit(1).alias("s"), F.lit(0).alias("t"), F.size("dsts").alias("o"))
+    target = F.transform("dsts", lambda d: F.struct(d.alias("page_id"), F.lit(0).alias("s"), F.lit(1).alias("t"), F.lit(0).alias("o")))
     return (
-        parsed.select(F.explode(roles).alias("r"))
-        .select("r.page_id", "r.s", "r.t")
+        parsed.select(F.explode(F.concat(F.array(source), target)).alias("r"))
+        .select("r.page_id", "r.s", "r.t", "r.o")
         .groupBy("page_id")
-        .agg((F.max("s") == 1).alias("is_source"), F.sum("t").cast("bigint").alias("in_degree"))
+        .agg(
+            (F.max("s") == 1).alias("is_source"),
+            F.sum("t").cast("bigint").alias("in_degree"),
+            F.sum("o").cast("bigint").alias("out_degree"),
+        )
     )
 
 
@@ -382,22 +384,47 @@ def page_bow_tie(parsed: DataFrame) -> DataFrame:
     A group holds pages that all lead to each other; most pages form one alone. The core
     is the largest group (of equals, the one with the smallest page). Other pages lead to
     it ('in'), are reached from it ('out'), or neither ('apart').
+
+    The search starts at a page with many links both ways, which mostly lies in the core:
+    the pages before and after it are its group. Other groups lie wholly before, after or
+    beside it, so only links within one of these are searched for them.
     """
     ensure_checkpoint_dir(parsed.sparkSession)
-    links = link_edges(parsed).where("src != dst").select("src", "dst").distinct().checkpoint()
-    groups = strong_components(links).withColumnRenamed("node", "page_id")
-    pages = page_roles(parsed).select("page_id").distinct().join(groups, "page_id", "left")
-    pages = pages.select("page_id", F.coalesce("component", "page_id").alias("group_id")).checkpoint()
-    sizes = pages.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_pages"))
-    largest = sizes.orderBy(F.desc("group_pages"), "group_id").first()
-    core = F.col("group_id") == F.lit(largest["group_id"] if largest else None).cast("bigint")
-    start = pages.select(F.col("page_id").alias("node"), F.when(core, F.lit(1)).alias("label"))
-    after = least_reaching(links, start).select(F.col("node").alias("page_id"), F.col("label").alias("after"))
+    lists = written(parsed.select("src", "dsts"), "link-lists")
+    pages = page_roles(lists).select("page_id", "in_degree", "out_degree").checkpoint()
+    links = lists.select("src", F.explode("dsts").alias("dst"))
+    onward = PlacedLinks(links, pages.select(F.col("page_id").alias("src"), F.col("out_degree").alias("n")))
     turned = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    before = least_reaching(turned, start).select(F.col("node").alias("page_id"), F.col("label").alias("before"))
-    place = F.when(core, "core").when(F.col("before") == 1, "in").when(F.col("after") == 1, "out").otherwise("apart")
-    placed = pages.join(after, "page_id").join(before, "page_id").join(sizes, "group_id")
-    return placed.select("page_id", "group_id", "group_pages", place.alias("place"))
+    backward = PlacedLinks(turned, pages.select(F.col("page_id").alias("src"), F.col("in_degree").alias("n")))
+
+    def seen_from(start: DataFrame) -> DataFrame:
+        after, before = (
+            steps_from(way, start.select(F.col("page_id").alias("node"))).select(F.col("node").alias("page_id"), F.lit(True).alias(name))
+            for way, name in ((onward, "after"), (backward, "before"))
+        )
+        seen = pages.join(after, "page_id", "left").join(before, "page_id", "left")
+        return seen.na.fill(False, ["after", "before"]).checkpoint()
+
+    hub = pages.orderBy(F.least("in_degree", "out_degree").desc(), "page_id").limit(1)
+    seen = seen_from(hub)
+    around = F.col("after") & F.col("before")
+    first = seen.where(around).agg(F.min("page_id")).first()[0]
+    others = seen.where(~around & (F.col("in_degree") > 0) & (F.col("out_degree") > 0))
+    from_side, to_side = (others.select(F.col("page_id").alias(end), F.struct("after", "before").alias(f"{end}_side")) for end in ("src", "dst"))
+    within = onward.followed(from_side).where("src != dst").join(to_side, "dst").where("src_side = dst_side").select("src", "dst")
+    groups = strong_components(within).withColumnRenamed("node", "page_id")
+    group = F.when(around, F.lit(first).cast("bigint")).otherwise(F.coalesce("component", "page_id"))
+    grouped = seen.join(groups, "page_id", "left").select("page_id", group.alias("group_id"), "after", "before").checkpoint()
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_pages"))
+    largest = sizes.orderBy(F.desc("group_pages"), "group_id").first()
+    if largest and largest["group_id"] != first:
+        core = grouped.where(F.col("group_id") == largest["group_id"])
+        grouped = grouped.select("page_id", "group_id").join(seen_from(core), "page_id")
+    place = F.when(around, "core").when(F.col("before"), "in").when(F.col("after"), "out").otherwise("apart")
+    result = grouped.join(sizes, "group_id").select("page_id", "group_id", "group_pages", place.alias("place")).checkpoint()
+    onward.release()
+    backward.release()
+    return result
 
 
 def click_distance(parsed: DataFrame, league: DataFrame) -> DataFrame:

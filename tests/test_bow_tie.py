@@ -50,3 +50,8 @@ def test_small_shapes(spark):
     assert found(spark, graph) == plain_bow_tie(graph)
     assert found(spark, {1: [2], 2: [3]}) == {(1, 1, 1, "core"), (2, 2, 1, "out"), (3, 3, 1, "out")}
     assert found(spark, {}) == set()
+
+
+def test_busiest_page_outside_the_largest_group(spark):
+    graph = {1: [2] * 5, 2: [1] * 5 + [20], 20: [10], 10: [11], 11: [12, 30], 12: [10], 40: [1]}
+    assert found(spark, graph) == plain_bow_tie(graph)
