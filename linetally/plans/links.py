@@ -430,24 +430,17 @@ def page_bow_tie(parsed: DataFrame) -> DataFrame:
 def click_distance(parsed: DataFrame, league: DataFrame) -> DataFrame:
     """``page_id, clicks``: the fewest links that lead from any league page to each page.
 
-    League pages of the graph have 0 clicks; pages that no path reaches have no row. Each
-    round follows the links of the pages found in the round before, so every link is
-    followed once. What a round finds is checkpointed to the shared folder.
+    League pages of the graph have 0 clicks; pages that no path reaches have no row.
     """
     ensure_checkpoint_dir(parsed.sparkSession)
-    links = link_edges(parsed).where("src != dst").select("src", "dst").distinct().checkpoint()
-    start = page_roles(parsed).select("page_id").join(league, "page_id", "left_semi")
-    found = start.distinct().withColumn("clicks", F.lit(0).cast("bigint")).checkpoint()
-    reached, clicks = found, 0
-    while not found.isEmpty():
-        clicks += 1
-        near = links.join(found.select(F.col("page_id").alias("src")), "src", "left_semi")
-        fresh = near.select(F.col("dst").alias("page_id")).distinct().join(reached, "page_id", "left_anti")
-        found = fresh.withColumn("clicks", F.lit(clicks).cast("bigint")).checkpoint()
-        reached = reached.union(found)
-        if clicks % 20 == 0:  # long paths would make a long plan
-            reached = reached.checkpoint()
-    return reached
+    lists = written(parsed.select("src", "dsts"), "link-lists")
+    pages = page_roles(lists).select("page_id", "out_degree").checkpoint()
+    links = lists.select("src", F.explode("dsts").alias("dst"))
+    placed = PlacedLinks(links, pages.select(F.col("page_id").alias("src"), F.col("out_degree").alias("n")))
+    start = pages.join(league, "page_id", "left_semi").select(F.col("page_id").alias("node"))
+    reached = steps_from(placed, start)
+    placed.release()
+    return reached.select(F.col("node").alias("page_id"), F.col("steps").alias("clicks"))
 
 
 # ---------------------------------------------------------------- jobs
