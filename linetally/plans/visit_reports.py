@@ -52,19 +52,15 @@ def _swapped(name: Column, i: Column) -> Column:
 def one_error_apart(names: DataFrame) -> DataFrame:
     """``one, two``: pairs of the distinct texts in column ``name`` that a single typing error turns into each other.
 
-    An error inserts, deletes or replaces a character, or swaps two neighbours. Each name
-    lists the names that one deletion or swap makes of it, and for each place the rest of
-    the name without it: names that share a rest at the same place differ in one character.
-    Equal hashes are found by a join, which thus meets hardly any pair but true ones.
+    An error inserts, deletes or replaces a character, or swaps two neighbours. Such names
+    become equal when one character, or none, is left out of each. So each name lists the
+    hashes of what it then becomes, and a join finds those that are equal.
     """
     name = F.col("name")
     places = F.when(F.length(name) > 0, F.sequence(F.lit(1), F.length(name))).otherwise(F.array().cast("array<int>"))
-    rests = F.transform(places, lambda i: F.xxhash64(i, _left_out(name, i)))
-    deleted = F.transform(places, lambda i: F.xxhash64(_left_out(name, i)))
-    swaps = F.transform(F.filter(places, lambda i: i < F.length(name)), lambda i: F.xxhash64(_swapped(name, i)))
-    seeking = names.select(name.alias("one"), F.explode(F.array_distinct(F.concat(rests, deleted, swaps))).alias("key"))
-    met = names.select(name.alias("two"), F.explode(F.concat(rests, F.array(F.xxhash64(name)))).alias("key"))
-    pairs = seeking.join(met, "key").where("one != two").select(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two"))
+    rests = F.transform(places, lambda i: F.xxhash64(_left_out(name, i)))
+    keyed = names.select(name, F.explode(F.array_distinct(F.concat(rests, F.array(F.xxhash64(name))))).alias("key"))
+    pairs = keyed.withColumnRenamed("name", "one").join(keyed.withColumnRenamed("name", "two"), "key").where("one < two").select("one", "two")
     # Different names may share a hash by chance.
     one, two = F.col("one"), F.col("two")
     swap = F.exists(F.sequence(F.lit(1), F.greatest(F.length(one) - 1, F.lit(1))), lambda i: _swapped(one, i) == two)
@@ -75,7 +71,8 @@ def visitor_name_typos(visits: DataFrame) -> DataFrame:
     """name_a, name_b, records_a, records_b, shared_visitees of visitor names that differ by one typing error or in case.
 
     Names are compared in lower case. How often each occurs, and how many hosts have
-    received both, tells which pairs are one person.
+    received both, tells which pairs are one person. Each name's hosts are put into one list
+    of numbers, so that a pair moves two short lists and not a row for each host.
     """
     hosts = visits.where(F.btrim("visitor", F.lit(" ")) != "").groupBy("visitor", "visitee").agg(F.count("*").alias("n"))
     hosts = written(hosts, "visitor-hosts")
@@ -86,12 +83,12 @@ def visitor_name_typos(visits: DataFrame) -> DataFrame:
     pairs = alike.join(a, "one").join(b, "two").where((F.col("one") != F.col("two")) | (F.col("a.visitor") < F.col("b.visitor")))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     found = written(pairs.select(*[F.col(f"{s}.{c}").alias(f"{to}_{s}") for c, to in (("visitor", "name"), ("records", "records")) for s in "ab"]), "name-pairs")
-    host_a, host_b = (hosts.select(F.col("visitor").alias(f"name_{s}"), "visitee") for s in "ab")
-    shared = found.select("name_a", "name_b").join(host_a, "name_a").join(host_b, ["name_b", "visitee"])
-    shared = shared.groupBy("name_a", "name_b").agg(F.count("*").alias("shared_visitees"))
-    return found.join(shared, ["name_a", "name_b"], "left").select(
-        "name_a", "name_b", "records_a", "records_b", F.coalesce("shared_visitees", F.lit(0)).cast("bigint").alias("shared_visitees")
-    )
+    numbered = written(hosts.select("visitee").distinct().withColumn("host", F.monotonically_increasing_id()), "host-numbers")
+    lists = hosts.join(numbered, "visitee").groupBy("visitor").agg(F.collect_list("host").alias("hosts"))
+    for s in "ab":
+        found = found.join(lists.select(F.col("visitor").alias(f"name_{s}"), F.col("hosts").alias(f"hosts_{s}")), f"name_{s}", "left")
+    shared = F.coalesce(F.array_size(F.array_intersect("hosts_a", "hosts_b")), F.lit(0)).cast("bigint")
+    return found.select("name_a", "name_b", "records_a", "records_b", shared.alias("shared_visitees"))
 
 
 def visit_forecast(daily: DataFrame, as_of: dt.date, days: int = 28) -> DataFrame:

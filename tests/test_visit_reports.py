@@ -49,6 +49,8 @@ def test_typos_with_evidence(spark):
     got = sorted(map(tuple, R.visitor_name_typos(table).collect()))
     assert got == [("ANN LE", "ANN LEE", 1, 3, 1), ("ANN LE", "Ann Lee", 1, 1, 0), ("ANN LEE", "Ann Lee", 3, 1, 0)]
     assert R.visitor_name_typos(table.where("false")).count() == 0
+    # A pair stays one row: its hosts aren't listed row by row and grouped again.
+    assert "keys=[name_a" not in R.visitor_name_typos(table)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_forecast_finds_weekly_patterns(spark):
