@@ -13,12 +13,15 @@ graph is shuffled once.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.ids import INT64_TOKEN, is_int64_token
-from linetally.operators.components import PlacedLinks, connected_components, steps_from, strong_components
+from linetally.operators.components import LINKS_PER_PART, PlacedLinks, connected_components, steps_from, strong_components
 from linetally.operators.relational import (
     bounded_broadcast,
     check_top_n,
@@ -242,8 +245,8 @@ def link_graph_summary(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- PageRank
 
-# A page's outgoing links are kept in parts of about this many.
-LINKS_PER_PART = 1_000_000
+# So many rounds are mixed into the scores that the next one starts from.
+MIXED_ROUNDS = 3
 
 
 def page_rank(
@@ -251,88 +254,49 @@ def page_rank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
-    checkpoint_every: int = 10,
+    checkpoint_every: int = 5,
     links_per_part: int = LINKS_PER_PART,
 ) -> DataFrame:
     """PageRank of every page id in the graph: page_id, score.
 
     Nodes are all ids on valid lines; each link is an edge (repeats weigh more,
-    self-links count). Dangling nodes spread their score evenly. Iterates the power
-    method until no score moves by ``tolerance`` or more between rounds, and fails if
-    that is not reached in ``max_iterations`` rounds.
-
-    Each round is one join of the current scores with the weighted edge list, which
-    stays partitioned by source in the executors' cache, and one aggregation by page.
-    The links of a source with more than ``links_per_part`` are split into parts that lie
-    in different partitions, and its score is sent to each of them.
+    self-links count). Dangling nodes spread their score evenly. Iterates until a round
+    moves no score by ``tolerance`` or more, and fails if that is not reached in
+    ``max_iterations`` rounds.
+
+    A round starts from the mixture of the last rounds' scores whose changes cancel out
+    best (Anderson acceleration), which takes far fewer rounds than starting from the last
+    scores alone. Where a mixture has not helped, plain rounds follow until the changes
+    are as small as they would have been without it.
+
+    The lines' lists of targets stay in the executors' cache by source, and the scores by
+    page, so each round shuffles only what pages receive. The lists of a source with more
+    than ``links_per_part`` links lie in different partitions.
     Scores are cached between rounds and written to the shared checkpoint folder
-    every ``checkpoint_every`` rounds, so the lineage never grows past that many
-    rounds and a lost executor is recomputed from the last written round.
+    every ``checkpoint_every`` rounds, since each round doubles the plan.
     """
     spark = parsed.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = link_edges(parsed)
-    weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    roles = page_roles(parsed)
-    out = edges.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).cast("double").alias("out"))
-    nodes = roles.select("page_id").join(out, "page_id", "left").select(
-        "page_id", F.coalesce("out", F.lit(0.0)).alias("out")
-    )
-    nodes = nodes.checkpoint()
-    v, most = nodes.agg(F.count(F.lit(1)), F.max("out")).first()
+    lists = written(parsed, "link-lists")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nodes = page_roles(lists).select("page_id", F.col("out_degree").alias("out")).repartition(partitions, "page_id").checkpoint()
+    v, unlinked = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("out") == 0)).first()
     if v == 0:
         return nodes.select("page_id", F.lit(0.0).alias("score"))
-    # Edge weights pre-divided by the source's out-degree. The list is written once to
-    # the shared folder, then hash-partitioned by source and part and cached, so every round's
-    # join reads it in place: only the scores and the contributions are shuffled.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = F.greatest(F.ceil(F.col("out") / links_per_part), F.lit(1)).cast("int")
-    # Without such a source, the scores lie where the join needs them and aren't sent at all.
-    keys = ["src", "part"] if most > links_per_part else ["src"]
-    links = (
-        weighted.join(nodes.select(F.col("page_id").alias("src"), "out"), "src")
-        .select("src", F.pmod(F.hash("dst"), parts).alias("part"), "dst", (F.col("w") / F.col("out")).alias("share"))
-        .checkpoint()
-        .repartition(partitions, *keys)
-        .sortWithinPartitions(*keys)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    ranks = nodes.select("page_id", "out", F.lit(1.0 / v).alias("score")).checkpoint()
-    dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    base = (1.0 - damping) / v
+    placed = PlacedLinks(lists.where(F.size("dsts") > 0), nodes.select(F.col("page_id").alias("src"), F.col("out").alias("n")), "line_id", links_per_part)
+    # Of the last rounds, the latest first: the scores they ended with, how far these had moved,
+    # and how much of them lies on dangling nodes.
+    rounds, dangling = nodes, []
+    score, spread, goal = F.lit(1.0 / v), unlinked / v, float("inf")
     cached: list[DataFrame] = []
     for i in range(1, max_iterations + 1):
-        # One pass over the scores: every node emits itself (keeping its previous score
-        # and out-degree) and one contribution per outgoing link; grouping by page adds
-        # them up. The scores are referenced once, so the plan grows by one step per round.
-        sent = ranks.withColumnRenamed("page_id", "src")
-        if "part" in keys:
-            sent = sent.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        joined = sent.join(links, keys, "left")
-        emitted = F.explode(
-            F.array(
-                F.struct(F.col("src").alias("id"), F.lit(0.0).alias("c"), F.col("score").alias("prev"), F.col("out").alias("o")),
-                F.struct(
-                    F.col("dst").alias("id"),
-                    (F.col("share") * F.col("score")).alias("c"),
-                    F.lit(None).cast("double").alias("prev"),
-                    F.lit(None).cast("double").alias("o"),
-                ),
-            )
-        )
-        spread = damping * dangling / v
-        new = (
-            joined.select(emitted.alias("e"))
-            .where(F.col("e.id").isNotNull())
-            .groupBy(F.col("e.id").alias("page_id"))
-            .agg(F.sum("e.c").alias("c"), F.max("e.prev").alias("prev"), F.max("e.o").alias("out"))
-            .select(
-                "page_id",
-                "out",
-                (F.lit(base + spread) + F.lit(damping) * F.col("c")).alias("score"),
-                "prev",
-            )
-        )
+        older = [(f"{name}{k}", f"{name}{k + 1}") for k in range(len(dangling))[: MIXED_ROUNDS - 1] for name in ("ended", "moved")]
+        now = rounds.select("page_id", "out", score.alias("score"), *[F.col(old).alias(new) for old, new in older])
+        sent = now.where("out > 0").select(F.col("page_id").alias("src"), (F.col("score") / F.col("out")).alias("share"))
+        received = placed.followed(sent).select(F.explode("dsts").alias("page_id"), "share").groupBy("page_id").agg(F.sum("share").alias("c"))
+        ended = F.lit((1.0 - damping + damping * spread) / v) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
+        moved = (ended - F.col("score")).alias("moved0")
+        new = now.join(received, "page_id", "left").select("page_id", "out", ended.alias("ended0"), moved, *[name for _, name in older])
         if i % checkpoint_every == 0:
             new = new.checkpoint()
             for df in cached:
@@ -341,22 +305,38 @@ def page_rank(
         else:
             new = new.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(new)
-        check = new.agg(
-            F.max(F.abs(F.col("score") - F.col("prev"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("score"))), F.lit(0.0)).alias("dangling"),
+        kept = range(len(older) // 2 + 1)
+        most, total, left, *products = new.agg(
+            F.max(F.abs("moved0")),
+            F.sum(F.abs("moved0")),
+            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("ended0"))), F.lit(0.0)),
+            *[F.sum(F.col(f"moved{a}") * F.col(f"moved{b}")) for a in kept for b in kept],
         ).first()
-        ranks = new.select("page_id", "out", "score")
-        dangling = check["dangling"]
-        if check["delta"] < tolerance:
+        rounds, dangling = new, [left, *dangling][: len(kept)]
+        if most < tolerance:
             break
+        weights = [1.0] + [0.0] * (len(kept) - 1)
+        if total <= goal:
+            weights, goal = _cancelling(products), damping * total
+        score = sum((F.col(f"ended{k}") * w for k, w in enumerate(weights)), F.lit(0.0))
+        spread = sum(w * d for w, d in zip(weights, dangling, strict=True))
     else:
         raise RuntimeError(f"PageRank has not converged to {tolerance} in {max_iterations} rounds")
-    result = ranks.select("page_id", "score").checkpoint()
-    for df in (*cached, links):
+    result = rounds.select("page_id", F.col("ended0").alias("score")).checkpoint()
+    for df in cached:
         df.unpersist()
+    placed.release()
     return result
 
 
+def _cancelling(products: list[float]) -> list[float]:
+    """Weights that add up to 1 and make the weighted sum of some vectors shortest, given all their dot products."""
+    n = math.isqrt(len(products))
+    dots = np.array(products).reshape(n, n)
+    weights = np.linalg.solve(dots / np.trace(dots) + 1e-15 * np.eye(n), np.ones(n))
+    return (weights / weights.sum()).tolist()
+
+
 def page_rank_top(scores: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` highest scores, pages of equal rank by falling id: score, page_id.
 

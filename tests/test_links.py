@@ -175,6 +175,15 @@ def test_page_rank_matches_power_iteration(spark, parsed, links_per_part):
         assert abs(got[p] - s) < 1e-8
 
 
+def test_page_rank_needs_few_rounds(spark):
+    # Pages that only link to themselves or each other keep plain rounds going for more than 100.
+    lines = ["1: 1", "2: 3", "3: 2 2", "4: 1 5", "5: 6 2", "6: 4 7", "8: 8"]
+    parsed = L.parse_link_lines(link_lines(spark, lines))
+    expected = brute_force_page_rank([(r.src, r.dst) for r in L.link_edges(parsed).collect()], range(1, 9))
+    got = {r.page_id: r.score for r in L.page_rank(parsed, max_iterations=40).collect()}
+    assert got.keys() == expected.keys() and all(abs(got[p] - s) < 1e-8 for p, s in expected.items())
+
+
 def test_page_rank_that_does_not_converge_fails(parsed):
     with pytest.raises(RuntimeError, match="not converged"):
         L.page_rank(parsed, max_iterations=2)
