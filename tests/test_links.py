@@ -194,6 +194,13 @@ def test_top_pages_by_rank_put_the_greater_of_equals_first(spark):
     assert [r.page_id for r in L.page_rank_top(scores, 3).collect()] == [3, 2, 1]
 
 
+def test_top_pages_by_rank_need_few_rounds(spark):
+    # Page 1 keeps what it gets, which plain rounds follow for more than 100.
+    parsed = L.parse_link_lines(link_lines(spark, ["1: 1", "2: 3 1", "3: 2", "4: 2"]))
+    top = L.page_rank_top(L.page_rank(parsed, max_iterations=40), 2).collect()
+    assert [r.page_id for r in top] == [1, 2] and top[0].score > top[1].score
+
+
 def test_components_join_links_either_way(spark):
     parsed = L.parse_link_lines(link_lines(spark, ["5: 2", "-1: 2", "7:", "8: 8 9", "x: 7 8"]))
     assert rows(L.page_components(parsed)) == [(-1, -1, 3), (2, -1, 3), (5, -1, 3), (7, 7, 1), (8, 8, 2), (9, 8, 2)]
