@@ -216,7 +216,7 @@ def run_orphan_pages_stream(
 ) -> ChangeLog:
     """Keep the orphan set current: a page enters when it heads a line, leaves once linked."""
     lines = _read_stream(spark, source, "link_lines", max_files_per_trigger)
-    roles = L.page_roles(L.parse_link_lines(lines))
+    roles = L.page_roles(L.parse_link_lines(lines)).select("page_id", "is_source", "in_degree")
     log = ChangeLog(f"{root}/orphans", ["page_id"], [])
 
     def publish(changed: DataFrame, batch_id: int) -> None:
