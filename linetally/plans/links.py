@@ -14,9 +14,9 @@ graph is shuffled once.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from linetally.operators.relational import (
     top_k_per_group,
 )
 from linetally.operators.sketches import distinct_estimate, heavy_hitters
+from linetally.operators.spreading import LinkedPages
 from linetally.session import ensure_checkpoint_dir, written
 from linetally.sources.tables import read_table
 from linetally.sources.textio import write_tsv
@@ -269,66 +270,62 @@ def page_rank(
     scores alone. Where a mixture has not helped, plain rounds follow until the changes
     are as small as they would have been without it.
 
-    The lines' lists of targets stay in the executors' cache by source, and the scores by
-    page, so each round shuffles only what pages receive. The lists of a source with more
-    than ``links_per_part`` links lie in different partitions.
-    Scores are cached between rounds and written to the shared checkpoint folder
-    every ``checkpoint_every`` rounds, since each round doubles the plan.
+    The links stay in the executors' cache in parts of about ``links_per_part``, and the
+    scores by page. A round is one job that moves a number for each page that a part links
+    from or to. Scores are written to the shared checkpoint folder every
+    ``checkpoint_every`` rounds, so that little is repeated when an executor is lost.
     """
-    spark = parsed.sparkSession
-    ensure_checkpoint_dir(spark)
-    lists = written(parsed, "link-lists")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = page_roles(lists).select("page_id", F.col("out_degree").alias("out")).repartition(partitions, "page_id").checkpoint()
-    v, unlinked = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("out") == 0)).first()
-    if v == 0:
-        return nodes.select("page_id", F.lit(0.0).alias("score"))
-    placed = PlacedLinks(lists.where(F.size("dsts") > 0), nodes.select(F.col("page_id").alias("src"), F.col("out").alias("n")), "line_id", links_per_part)
-    # Of the last rounds, the latest first: the scores they ended with, how far these had moved,
-    # and how much of them lies on dangling nodes.
-    rounds, dangling = nodes, []
-    score, spread, goal = F.lit(1.0 / v), unlinked / v, float("inf")
-    cached: list[DataFrame] = []
+    pages = LinkedPages(parsed, links_per_part)
+    counts = pages.figures(lambda block: [len(block["out"]), np.count_nonzero(block["out"] == 0)])
+    if not len(counts):
+        pages.release()
+        return parsed.sparkSession.createDataFrame([], "page_id long, score double")
+    v, unlinked = counts.sum(axis=0).tolist()
+    # Of the last rounds, the latest first: how much of the scores lies on dangling nodes. The
+    # blocks hold the scores that these rounds ended with, and how far these had moved.
+    dangling, weights, spread, goal = [], [], unlinked / v, float("inf")
     for i in range(1, max_iterations + 1):
-        older = [(f"{name}{k}", f"{name}{k + 1}") for k in range(len(dangling))[: MIXED_ROUNDS - 1] for name in ("ended", "moved")]
-        now = rounds.select("page_id", "out", score.alias("score"), *[F.col(old).alias(new) for old, new in older])
-        sent = now.where("out > 0").select(F.col("page_id").alias("src"), (F.col("score") / F.col("out")).alias("share"))
-        received = placed.followed(sent).select(F.explode("dsts").alias("page_id"), "share").groupBy("page_id").agg(F.sum("share").alias("c"))
-        ended = F.lit((1.0 - damping + damping * spread) / v) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
-        moved = (ended - F.col("score")).alias("moved0")
-        new = now.join(received, "page_id", "left").select("page_id", "out", ended.alias("ended0"), moved, *[name for _, name in older])
-        if i % checkpoint_every == 0:
-            new = new.checkpoint()
-            for df in cached:
-                df.unpersist()
-            cached = []
-        else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(new)
-        kept = range(len(older) // 2 + 1)
-        most, total, left, *products = new.agg(
-            F.max(F.abs("moved0")),
-            F.sum(F.abs("moved0")),
-            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("ended0"))), F.lit(0.0)),
-            *[F.sum(F.col(f"moved{a}") * F.col(f"moved{b}")) for a in kept for b in kept],
-        ).first()
-        rounds, dangling = new, [left, *dangling][: len(kept)]
+        share, received = _rank_round(weights, v, damping, (1.0 - damping + damping * spread) / v)
+        found = pages.spread(share, received, _rank_figures, checkpoint=i % checkpoint_every == 0)
+        most, (total, left, *products) = found[:, 0].max(), found[:, 1:].sum(axis=0).tolist()
         if most < tolerance:
             break
-        weights = [1.0] + [0.0] * (len(kept) - 1)
+        dangling = [left, *dangling][:MIXED_ROUNDS]
+        weights = [1.0] + [0.0] * (len(dangling) - 1)
         if total <= goal:
             weights, goal = _cancelling(products), damping * total
-        score = sum((F.col(f"ended{k}") * w for k, w in enumerate(weights)), F.lit(0.0))
         spread = sum(w * d for w, d in zip(weights, dangling, strict=True))
     else:
         raise RuntimeError(f"PageRank has not converged to {tolerance} in {max_iterations} rounds")
-    result = rounds.select("page_id", F.col("ended0").alias("score")).checkpoint()
-    for df in cached:
-        df.unpersist()
-    placed.release()
+    result = pages.table("score").checkpoint()
+    pages.release()
     return result
 
 
+def _rank_round(weights: list[float], v: int, damping: float, least: float) -> tuple[Callable, Callable]:
+    """What pages send along each link in a round that starts from a mixture of earlier scores, and what they make of the sums."""
+
+    def start(block: dict) -> np.ndarray:
+        return sum(w * ended for w, ended in zip(weights, block["ended"], strict=True)) if weights else np.full(len(block["out"]), 1.0 / v)
+
+    def share(block: dict) -> np.ndarray:
+        return start(block) / np.maximum(block["out"], 1)
+
+    def received(block: dict, sums: np.ndarray) -> dict:
+        score = least + damping * sums
+        ended, moved = [score, *block.get("ended", [])], [score - start(block), *block.get("moved", [])]
+        return block | {"score": score, "ended": ended[:MIXED_ROUNDS], "moved": moved[:MIXED_ROUNDS]}
+
+    return share, received
+
+
+def _rank_figures(block: dict) -> list[float]:
+    """The largest and the whole movement of a block's scores, the scores of dangling nodes, and the dot products of the last movements."""
+    moved = block["moved"]
+    size = np.abs(moved[0])
+    return [size.max(), size.sum(), block["score"][block["out"] == 0].sum(), *[a @ b for a in moved for b in moved]]
+
+
 def _cancelling(products: list[float]) -> list[float]:
     """Weights that add up to 1 and make the weighted sum of some vectors shortest, given all their dot products."""
     n = math.isqrt(len(products))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.relational import count_smaller, restricted_to, top_k
 from linetally.operators.sketches import distinct_estimate, heavy_hitters
+from linetally.operators.spreading import LinkedPages
 from linetally.plans import links as L
 
 EXAMPLE = ["1: 2 3 3", "2: 3 4", "3: 4", "5: 5", "6:", "7: 2 9", "", "1: 4"]
@@ -184,6 +185,36 @@ def test_page_rank_needs_few_rounds(spark):
     assert got.keys() == expected.keys() and all(abs(got[p] - s) < 1e-8 for p, s in expected.items())
 
 
+def test_page_rank_takes_one_job_a_round(spark):
+    parsed = L.parse_link_lines(link_lines(spark, ["1: 1", "2: 3", "3: 2 2", "4: 1 5", "5: 6 2", "6: 4 7", "8: 8"]))
+    spark.sparkContext.setJobGroup("rank-rounds", "")
+    L.page_rank(parsed, max_iterations=5, checkpoint_every=100)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("rank-rounds")
+    spark.sparkContext.setJobGroup("", "")
+    assert 0 < len(jobs) < 18
+
+
+@pytest.mark.parametrize("links_per_part", [1, 40, 10**6])
+def test_shares_arrive_along_every_link(spark, links_per_part):
+    rng = random.Random(7)
+    ids = [-(2**63) + 1, -8, 0, 8, 16, 2**40, 2**63 - 1, *range(100, 120)]
+    lists = [(rng.choice(ids), rng.choices(ids, k=rng.randrange(5))) for _ in range(60)]
+    pages = LinkedPages(spark.createDataFrame(lists, "src long, dsts array<long>"), links_per_part)
+    share = {p: float(n) for n, p in enumerate(ids)}
+    expected = dict.fromkeys({p for src, dsts in lists for p in (src, *dsts)}, 0.0)
+    for src, dsts in lists:
+        for dst in dsts:
+            expected[dst] += share[src]
+    counts = pages.spread(
+        lambda block: np.array([share[p] for p in block["page_id"].tolist()]),
+        lambda block, sums: block | {"sums": sums},
+        lambda block: [len(block["sums"]), block["out"].sum()],
+    )
+    assert counts.sum(axis=0).tolist() == [len(expected), sum(len(dsts) for _, dsts in lists)]
+    assert dict(rows(pages.table("sums"))) == expected
+    pages.release()
+
+
 def test_page_rank_that_does_not_converge_fails(parsed):
     with pytest.raises(RuntimeError, match="not converged"):
         L.page_rank(parsed, max_iterations=2)
